@@ -30,10 +30,19 @@ from cellscope.operators.traffic import TRAFFIC_COLUMNS, traffic_features
 RADIO_COLUMNS = ("rsrp_good_pct", "rsrp_fair_pct", "rsrp_poor_pct", "avg_rsrp", "avg_rsrq",
                  "indoor_pct")
 
+# Traffic features in profile order: download rate, the web and TCP
+# experience measures, the slow-download share, then the category counts.
+PROFILE_TRAFFIC_COLUMNS = (
+    "download_rate",
+    *[c for c in TRAFFIC_COLUMNS if c.startswith(("pay_", "im_"))],
+    "slow_download_pct",
+    *[c for c in TRAFFIC_COLUMNS if c.endswith("_count")],
+)
+
 PROFILE_COLUMNS = (
     *ATTRIBUTE_COLUMNS,
     "spend_tier", "total_revenue", "service_types",
-    *TRAFFIC_COLUMNS[1:],
+    *PROFILE_TRAFFIC_COLUMNS,
     "imsi", "drop_count",
     *RADIO_COLUMNS,
 )

@@ -36,8 +36,9 @@ def _weighted(df: DataFrame, sites: DataFrame) -> DataFrame:
 
 
 def _wsum(cond: Column | None, value: Column | None = None) -> Column:
+    """Sum of the sample weights (times value) over rows where cond holds; 0 when none."""
     v = F.col("w") if value is None else F.col("w") * value
-    return F.sum(v if cond is None else F.when(cond, v))
+    return F.coalesce(F.sum(v if cond is None else F.when(cond, v)), F.lit(0))
 
 
 def _wmean(c: str) -> Column:
