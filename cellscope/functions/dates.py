@@ -72,7 +72,7 @@ def utc_wall_clock(c: Column | str, dtype: DataType | None = None) -> Column:
     """
     c = _col(c)
     if isinstance(dtype, TimestampType):
-        return F.convert_timezone(F.lit("UTC"), c.cast("timestamp_ntz"))
+        return F.convert_timezone(None, F.lit("UTC"), c.cast("timestamp_ntz"))
     return c
 
 
@@ -114,3 +114,13 @@ def age_years(birth: Column, as_of: str | _dt.date | None = None) -> Column:
     """floor(days from birth to as_of / 365) as bigint; as_of defaults to today."""
     ref = F.current_date() if as_of is None else F.lit(_dt.date.fromisoformat(str(as_of)))
     return F.floor(F.datediff(ref, birth) / F.lit(365)).cast("bigint")
+
+
+def epoch_seconds(c: Column | str) -> Column:
+    """Seconds since the epoch of a UTC wall-clock (timestamp_ntz) value, fraction dropped."""
+    return F.unix_timestamp(_col(c))
+
+
+def ntz_from_epoch_seconds(sec: Column) -> Column:
+    """UTC wall-clock timestamp_ntz for a count of seconds since the epoch."""
+    return F.convert_timezone(None, F.lit("UTC"), F.timestamp_seconds(sec).cast("timestamp_ntz"))
