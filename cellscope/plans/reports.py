@@ -26,7 +26,7 @@ from pyspark.sql.types import (
 from cellscope.operators.network import gsm_kpis, lte_kpis, wcdma_kpis
 from cellscope.operators.profile import PROFILE_COLUMNS, subscriber_profile
 from cellscope.operators.subscribers import AS_OF
-from cellscope.sources.readers import read_table, table_path
+from cellscope.sources.readers import NEVER_NULL, read_table, table_path
 from cellscope.sources.writers import write_report
 
 S, D, L, I, B = StringType(), DoubleType(), LongType(), IntegerType(), BooleanType()
@@ -56,7 +56,9 @@ NIGHTLY_INPUTS = ("gsm_counters", "wcdma_counters", "lte_counters", "contracts",
 
 
 def read_report(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """A written report with its declared schema; '' and NULL stay distinct."""
     return (spark.read.schema(schema).option("header", True)
+            .option("nullValue", NEVER_NULL).option("emptyValue", "")
             .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
             .csv(path))
 

@@ -30,8 +30,8 @@ from cellscope.functions.dates import text_timestamp
 from cellscope.sources.layouts import EXPORT_HEADERS, RECORD_FEEDS, REQUIRED, SCHEMAS
 
 
-# A null marker that never occurs in a feed: blank fields stay '' as exported,
-# and only fields missing from a short row are NULL.
+# A null marker that never occurs in text: with it, a quoted empty field reads
+# as '' while an empty unquoted field (how NULL is written) reads as NULL.
 NEVER_NULL = "\ue000"
 
 
@@ -112,21 +112,17 @@ def read_export(spark: SparkSession, path: str, name: str,
 
 
 def read_records(spark: SparkSession, path: str, name: str) -> DataFrame:
-    """Read a headerless tab-separated record feed into the declared schema."""
+    """Read a headerless tab-separated record feed into the declared schema.
+
+    Lines are split on tabs by position with no quoting, so a stray quote is
+    ordinary text; an empty field is '' (as exported) and a field missing
+    from a short row is NULL; fields beyond the schema are ignored.
+    """
     if name not in RECORD_FEEDS:
         raise ValueError(f"{name} is not a record feed")
     schema = SCHEMAS[name]
-    text_schema = StructType([StructField(f.name, StringType(), True) for f in schema.fields])
-    raw = (
-        spark.read.schema(text_schema)
-        .option("sep", "\t")
-        .option("header", False)
-        .option("quote", "")
-        .option("mode", "PERMISSIVE")
-        .option("nullValue", NEVER_NULL)
-        .option("emptyValue", "")
-        .option("ignoreLeadingWhiteSpace", False)
-        .option("ignoreTrailingWhiteSpace", False)
-        .csv(path)
-    )
+    fields = F.split(F.col("value"), "\t", -1)
+    raw = spark.read.text(path).select(*[
+        F.try_element_at(fields, F.lit(i + 1)).alias(f.name) for i, f in enumerate(schema.fields)
+    ])
     return raw.select(*[_typed(F.col(f.name), f.dataType).alias(f.name) for f in schema.fields])
