@@ -174,9 +174,13 @@ def final_windows(rows: DataFrame, event_time: Column, window_seconds: int, late
         value.cast("bigint").alias("value"), ident.alias("ident"),
         F.coalesce(F.lit(True) if keep is None else keep, F.lit(False)).alias("_keep"),
     ).where(F.col("arrival_ts").isNotNull())
+    # One predicate that references the event-time column: Catalyst pushes
+    # filters that do not below the watermark, and then uncounted rows would
+    # no longer move arrival time forward.
+    counted_rows = F.col("arrival_ts").isNotNull() & F.col("_keep") \
+        & F.col("window_start").isNotNull() & (F.col("arrival_sec") <= F.col("final_sec"))
     counted = shaped.withWatermark("arrival_ts", "1 hour").where(
-        F.col("_keep") & F.col("window_start").isNotNull()
-        & (F.col("arrival_sec") <= F.col("final_sec")))
+        F.coalesce(counted_rows, F.lit(False)))
     return (
         counted.drop("_keep")
         .groupBy("eci", "window_start")
