@@ -21,9 +21,15 @@ def _col(c: Column | str) -> Column:
 
 
 def code_int(c: Column | str) -> Column:
-    """Integer value of a text code, or NULL when the text is not a whole number."""
-    c = _col(c)
-    return F.when(c.rlike(WHOLE_NUMBER), F.regexp_replace(c, r"\s", "").try_cast("int"))
+    """Integer value of a text code, or NULL when the text is not a whole number.
+
+    Spark's text-to-integer ``try_cast`` trims surrounding white space,
+    accepts a sign and leading zeros, and gives NULL for fractions,
+    exponents, other text and out-of-range values, which is exactly this
+    rule; it needs no regular expression per row.  ``WHOLE_NUMBER`` states
+    the same rule as a pattern, for validity checks.
+    """
+    return _col(c).try_cast("int")
 
 
 def is_blank(c: Column | str) -> Column:
