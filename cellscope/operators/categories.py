@@ -54,27 +54,29 @@ def expand_codes(spec: str) -> list[int]:
     return out
 
 
-def category_predicate(rules: Mapping[int, str], t: Column, st: Column) -> Column:
+def _codes_sql(codes: list[int] | set[int]) -> str:
+    return ", ".join(str(c) for c in sorted(codes))
+
+
+def category_sql(rules: Mapping[int, str], t: str = "t", st: str = "st") -> str:
+    """SQL predicate for one category over type column ``t`` and subtype ``st``."""
     terms = [
-        (t == k) if spec == ALL else ((t == k) & st.isin(*expand_codes(spec)))
+        f"({t} = {k})" if spec == ALL else f"({t} = {k} AND {st} IN ({_codes_sql(expand_codes(spec))}))"
         for k, spec in rules.items()
     ]
-    out = terms[0]
-    for term in terms[1:]:
-        out = out | term
-    return out
+    return " OR ".join(terms)
 
 
-def other_predicate(t: Column, st: Column, exclusive: bool = False,
-                    null_subtype_is_other: bool = False,
-                    categories: Mapping[str, Mapping[int, str]] = CATEGORIES) -> Column:
-    """Records of the 'other' category.
+def other_sql(t: str = "t", st: str = "st", exclusive: bool = False,
+              null_subtype_is_other: bool = False,
+              categories: Mapping[str, Mapping[int, str]] = CATEGORIES) -> str:
+    """SQL predicate for the 'other' category.
 
     ``null_subtype_is_other`` makes a missing subtype fall outside every
     list (so it counts as other for the subtyped types); by default a NULL
     subtype matches no subtype rule and counts nowhere.
     """
-    terms = [t.isin(*OTHER_TYPES)]
+    terms = [f"({t} IN ({_codes_sql(set(OTHER_TYPES))}))"]
     for k in OTHER_SUBTYPED:
         listed: set[int] = set()
         for rules in categories.values():
@@ -82,24 +84,22 @@ def other_predicate(t: Column, st: Column, exclusive: bool = False,
                 listed.update(expand_codes(rules[k]))
         if not exclusive and k in ALSO_OTHER:
             listed -= set(expand_codes(ALSO_OTHER[k]))
-        outside = ~st.isin(*sorted(listed))
+        outside = f"{st} NOT IN ({_codes_sql(listed)})"
         if null_subtype_is_other:
-            outside = F.coalesce(outside, F.lit(True))
-        terms.append((t == k) & outside)
-    out = terms[0]
-    for term in terms[1:]:
-        out = out | term
-    return out
+            outside = f"coalesce({outside}, true)"
+        terms.append(f"({t} = {k} AND {outside})")
+    return " OR ".join(terms)
 
 
-def category_counts(t: Column, st: Column, exclusive: bool = False,
-                    null_subtype_is_other: bool = False) -> list[Column]:
-    """Six record-count aggregates named ``<category>_count``."""
+def category_flags(t: str = "t", st: str = "st", exclusive: bool = False,
+                   null_subtype_is_other: bool = False) -> list[Column]:
+    """Six non-NULL boolean columns ``is_<category>`` over integer code columns
+    named ``t`` (type) and ``st`` (subtype).  Each predicate is one SQL
+    expression, so the long code lists cost one call to build."""
     cols = [
-        F.count_if(F.coalesce(category_predicate(CATEGORIES[c], t, st), F.lit(False)))
-        .alias(f"{c}_count")
+        F.expr(f"coalesce({category_sql(CATEGORIES[c], t, st)}, false)").alias(f"is_{c}")
         for c in CATEGORY_ORDER[:-1]
     ]
-    other = other_predicate(t, st, exclusive, null_subtype_is_other)
-    cols.append(F.count_if(F.coalesce(other, F.lit(False))).alias("other_count"))
+    other = other_sql(t, st, exclusive, null_subtype_is_other)
+    cols.append(F.expr(f"coalesce({other}, false)").alias("is_other"))
     return cols

@@ -25,7 +25,7 @@ from cellscope.functions import (
     utc_hour,
     whole_hours_between,
 )
-from cellscope.operators.categories import category_counts
+from cellscope.operators.categories import CATEGORY_ORDER, category_flags
 from cellscope.operators.lookup import broadcast_if_small
 from cellscope.operators.signalling import HOSPITAL
 
@@ -65,16 +65,60 @@ def parsed_records(http: DataFrame) -> DataFrame:
     )
 
 
-def _download_measures() -> list[Column]:
-    dl, lcl = F.col("data_dl"), F.col("last_content_latency")
-    large = (dl >= LARGE_BYTES) & (lcl > 0)
+def _flag(c: Column) -> Column:
+    """A predicate as a non-NULL boolean (NULL comparisons are false)."""
+    return F.coalesce(c, F.lit(False))
+
+
+def record_flags(http: DataFrame, exclusive_other: bool = False, missing: str = "null") -> DataFrame:
+    """One row per record with every predicate and latency term the features use.
+
+    Each predicate is evaluated once per record here, so the aggregate that
+    follows only counts and sums plain columns.
+    """
+    if missing not in ("null", "blank"):
+        raise ValueError("missing must be 'null' or 'blank'")
+    blank = missing == "blank"
+    p = parsed_records(http)
+    dl, lcl, fpl = F.col("data_dl"), F.col("last_content_latency"), F.col("first_packet_latency")
+    syn, ack, frq = F.col("synack_latency"), F.col("ack_latency"), F.col("first_req_delay")
+    status = F.col("status")
+    if blank:
+        handshake = syn + ack
+        setup = syn + ack + frq
+    else:
+        handshake = F.coalesce(syn, F.lit(0)) + F.coalesce(ack, F.lit(0))
+        setup = handshake + F.coalesce(frq, F.lit(0))
+    large = _flag((dl >= LARGE_BYTES) & (lcl > 0))
     rate = F.round(F.try_divide(dl.cast("double"), lcl / F.lit(1000.0)), 2)
-    slow = large & (rate < SLOW_RATE)
+    tcp = _flag(F.col("l4") == TCP)
+    cats = category_flags(exclusive=exclusive_other, null_subtype_is_other=blank)
+    return p.select(
+        "msisdn", "eci",
+        large.alias("large"),
+        (large & _flag(rate < SLOW_RATE)).alias("slow"),
+        F.when(large, dl).alias("dl_large"),
+        F.when(large, lcl).alias("lcl_large"),
+        _flag(F.col("t") == PAY_APP).alias("pay"),
+        _flag(F.col("t") == IM_APP).alias("im"),
+        _flag((status < OK_STATUS) & (fpl > 0)).alias("responded"),
+        _flag((status < OK_STATUS) & (lcl > 0)).alias("displayed"),
+        tcp.alias("tcp"),
+        (tcp & _flag(F.col("tcf") == CONNECTED)).alias("connected"),
+        (setup + fpl).alias("response_time"),
+        (setup + lcl).alias("display_time"),
+        handshake.alias("handshake"),
+        *cats,
+    )
+
+
+def _download_measures() -> list[Column]:
+    large = F.col("large")
     n_large = F.count_if(large)
     return [
-        F.coalesce(F.round(ratio(F.sum(F.when(large, dl)), F.sum(F.when(large, lcl))), 2),
-                   F.lit(0.0)).alias("download_rate"),
-        F.coalesce(pct_points(ratio(F.count_if(slow), n_large)), F.lit(0.0))
+        F.coalesce(F.round(ratio(F.sum("dl_large"), F.sum("lcl_large")), 2), F.lit(0.0))
+        .alias("download_rate"),
+        F.coalesce(pct_points(ratio(F.count_if(F.col("slow")), n_large)), F.lit(0.0))
         .alias("slow_download_pct"),
         n_large.alias("large_records"),
     ]
@@ -93,35 +137,30 @@ def _latency_mean(cond: Column, value: Column, blank: bool) -> Column:
 
 def _experience_measures(missing: str) -> list[Column]:
     blank = missing == "blank"
-    t, status = F.col("t"), F.col("status")
-    fpl, lcl = F.col("first_packet_latency"), F.col("last_content_latency")
-    syn, ack, frq = F.col("synack_latency"), F.col("ack_latency"), F.col("first_req_delay")
-    if blank:
-        handshake = syn + ack
-        setup = syn + ack + frq
-    else:
-        handshake = F.coalesce(syn, F.lit(0)) + F.coalesce(ack, F.lit(0))
-        setup = handshake + F.coalesce(frq, F.lit(0))
-    responded = F.coalesce((status < OK_STATUS) & (fpl > 0), F.lit(False))
-    displayed = F.coalesce((status < OK_STATUS) & (lcl > 0), F.lit(False))
-    tcp = F.coalesce(F.col("l4") == TCP, F.lit(False))
-    connected = tcp & F.coalesce(F.col("tcf") == CONNECTED, F.lit(False))
+    responded, displayed = F.col("responded"), F.col("displayed")
+    tcp, connected = F.col("tcp"), F.col("connected")
     http_cols, tcp_cols = [], []
-    for name, code in (("pay", PAY_APP), ("im", IM_APP)):
-        x = F.coalesce(t == code, F.lit(False))
+    for name in ("pay", "im"):
+        x = F.col(name)
         http_cols += [
             share_pct(F.count_if(x & responded), F.count_if(x)).alias(f"{name}_response_pct"),
             share_pct(F.count_if(x & displayed), F.count_if(x)).alias(f"{name}_display_pct"),
-            _latency_mean(x & responded, setup + fpl, blank).alias(f"{name}_response_latency"),
-            _latency_mean(x & displayed, setup + lcl, blank).alias(f"{name}_display_latency"),
+            _latency_mean(x & responded, F.col("response_time"), blank)
+            .alias(f"{name}_response_latency"),
+            _latency_mean(x & displayed, F.col("display_time"), blank)
+            .alias(f"{name}_display_latency"),
         ]
         tcp_cols += [
             share_pct(F.count_if(x & connected), F.count_if(x & tcp)).alias(f"{name}_tcp_pct"),
-            _latency_mean(x & connected, handshake, blank).alias(f"{name}_tcp_latency"),
+            _latency_mean(x & connected, F.col("handshake"), blank).alias(f"{name}_tcp_latency"),
         ]
     return http_cols + tcp_cols
 
 
+def _category_measures() -> list[Column]:
+    return [F.count_if(F.col(f"is_{c}")).alias(f"{c}_count") for c in CATEGORY_ORDER]
+
+
 def traffic_features(http: DataFrame, exclusive_other: bool = False, missing: str = "null") -> DataFrame:
     """All per-number web experience and app usage features (one scan, one shuffle).
 
@@ -131,15 +170,9 @@ def traffic_features(http: DataFrame, exclusive_other: bool = False, missing: st
     missing subtype falls outside every subtype list (so counts as other).
     ``exclusive_other`` removes the social subtypes of type 19 from other.
     """
-    if missing not in ("null", "blank"):
-        raise ValueError("missing must be 'null' or 'blank'")
-    p = parsed_records(http)
-    feats = p.groupBy("msisdn").agg(
-        *_download_measures(),
-        *_experience_measures(missing),
-        *category_counts(F.col("t"), F.col("st"), exclusive=exclusive_other,
-                         null_subtype_is_other=(missing == "blank")),
-    )
+    flags = record_flags(http, exclusive_other, missing)
+    feats = flags.groupBy("msisdn").agg(
+        *_download_measures(), *_experience_measures(missing), *_category_measures())
     return feats.select(*TRAFFIC_COLUMNS)
 
 
@@ -159,15 +192,16 @@ def tcp_experience(http: DataFrame) -> DataFrame:
 
 
 def app_category_usage(http: DataFrame, exclusive: bool = False) -> DataFrame:
-    p = parsed_records(http)
-    return p.groupBy("msisdn").agg(*category_counts(F.col("t"), F.col("st"), exclusive=exclusive))
+    codes = http.select("msisdn", code_int("app_type").alias("t"), code_int("app_subtype").alias("st"))
+    flags = codes.select("msisdn", *category_flags(exclusive=exclusive))
+    return flags.groupBy("msisdn").agg(*_category_measures())
 
 
 def app_category_by_hour(http: DataFrame) -> DataFrame:
     """Category record counts per UTC hour of day, all 24 hours present."""
     hour = utc_hour("starttime", http.schema["starttime"].dataType).alias("hour")
-    p = http.select(hour, code_int("app_type").alias("t"), code_int("app_subtype").alias("st"))
-    counts = p.groupBy("hour").agg(*category_counts(F.col("t"), F.col("st")))
+    codes = http.select(hour, code_int("app_type").alias("t"), code_int("app_subtype").alias("st"))
+    counts = codes.select("hour", *category_flags()).groupBy("hour").agg(*_category_measures())
     hours = http.sparkSession.range(24).select(F.col("id").cast("int").alias("hour"))
     cats = [c for c in counts.columns if c != "hour"]
     return hours.join(counts, "hour", "left").select(
@@ -304,6 +338,5 @@ def approx_daily_active_subscribers(http: DataFrame, rsd: float = 0.005) -> Data
 
 def slow_download_cells(http: DataFrame) -> DataFrame:
     """Per cell: large page loads, their download rate and share of slow loads."""
-    p = http.select("eci", "data_dl", "last_content_latency")
-    return p.groupBy("eci").agg(*_download_measures()).select(
+    return record_flags(http).groupBy("eci").agg(*_download_measures()).select(
         "eci", "large_records", "download_rate", "slow_download_pct")

@@ -17,13 +17,7 @@ from cellscope.functions import (
     text_timestamp,
     whole_hours_between,
 )
-from cellscope.operators.categories import (
-    CATEGORIES,
-    CATEGORY_ORDER,
-    category_predicate,
-    expand_codes,
-    other_predicate,
-)
+from cellscope.operators.categories import CATEGORY_ORDER, category_flags, expand_codes
 
 
 def one_col(spark, values, expr, dtype="string"):
@@ -86,26 +80,23 @@ def test_percentage_rounding_has_no_float_noise(spark):
 def test_categories_disjoint_except_social_other_overlap(spark):
     grid = spark.createDataFrame(list(itertools.product(range(0, 22), range(0, 130))),
                                  "t int, st int")
-    t, st = F.col("t"), F.col("st")
-    flags = [F.coalesce(category_predicate(CATEGORIES[c], t, st), F.lit(False)).cast("int")
-             for c in CATEGORY_ORDER[:-1]]
-    flags.append(F.coalesce(other_predicate(t, st), F.lit(False)).cast("int"))
-    total = sum(flags[1:], flags[0])
-    multi = grid.select("t", "st", total.alias("n")).where("n > 1").collect()
+    flags = grid.select("t", "st", *category_flags())
+    total = sum((F.col(f"is_{c}").cast("int") for c in CATEGORY_ORDER[1:]),
+                F.col(f"is_{CATEGORY_ORDER[0]}").cast("int"))
+    multi = flags.select("t", "st", total.alias("n")).where("n > 1").collect()
     assert sorted((r.t, r.st) for r in multi) == [(19, 18), (19, 119)]
-    excl = [F.coalesce(other_predicate(t, st, exclusive=True), F.lit(False)).cast("int")]
-    total_x = sum(flags[1:-1], flags[0]) + excl[0]
-    assert grid.select(total_x.alias("n")).where("n > 1").count() == 0
-    nowhere = grid.select("t", total.alias("n")).where("n = 0 and t between 1 and 19")
+    excl = grid.select(*category_flags(exclusive=True))
+    total_x = sum((F.col(f"is_{c}").cast("int") for c in CATEGORY_ORDER[1:]),
+                  F.col(f"is_{CATEGORY_ORDER[0]}").cast("int"))
+    assert excl.select(total_x.alias("n")).where("n > 1").count() == 0
+    nowhere = flags.select("t", total.alias("n")).where("n = 0 and t between 1 and 19")
     assert nowhere.count() == 0
 
 
 def test_null_subtype_counts_nowhere_unless_blank_reading(spark):
     df = spark.createDataFrame([(19, None), (2, None), (4, None)], "t int, st int")
-    t, st = F.col("t"), F.col("st")
-    default = [r[0] for r in df.select(F.coalesce(other_predicate(t, st), F.lit(False))).collect()]
-    blank = [r[0] for r in df.select(F.coalesce(other_predicate(t, st, null_subtype_is_other=True),
-                                                F.lit(False))).collect()]
+    default = [r[0] for r in df.select(category_flags()[-1]).collect()]
+    blank = [r[0] for r in df.select(category_flags(null_subtype_is_other=True)[-1]).collect()]
     assert default == [False, False, True]
     assert blank == [True, True, True]
 
