@@ -6,6 +6,9 @@ broadcast only after counting, with a bounded scan, that it holds at most
 ``max_rows`` rows; beyond that the join is left to Spark's planner, which
 picks a shuffle join (and adaptive execution may still broadcast it at
 run time from measured sizes).
+
+The bound defaults to ``DEFAULT_MAX_ROWS`` and can be set per session with
+the ``cellscope.lookup.broadcastMaxRows`` configuration key.
 """
 
 from __future__ import annotations
@@ -14,9 +17,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 DEFAULT_MAX_ROWS = 2_000_000
+MAX_ROWS_KEY = "cellscope.lookup.broadcastMaxRows"
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_MAX_ROWS) -> DataFrame:
+def broadcast_if_small(df: DataFrame, max_rows: int | None = None) -> DataFrame:
     """``F.broadcast(df)`` when df has at most ``max_rows`` rows, else df."""
+    if max_rows is None:
+        max_rows = int(df.sparkSession.conf.get(MAX_ROWS_KEY, str(DEFAULT_MAX_ROWS)))
     n = df.limit(max_rows + 1).count()
     return F.broadcast(df) if n <= max_rows else df

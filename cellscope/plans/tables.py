@@ -46,9 +46,16 @@ def month_summary(billing_month_rows: DataFrame) -> DataFrame:
     )
 
 
-def upsert_billing_month(billing: DataFrame, month: str, path: str) -> None:
-    """Replace month ``month`` of the summary table with a summary of its rows."""
-    rows = billing.where(F.col("billing_month") == month)
+def upsert_billing_months(billing: DataFrame, path: str, months: list[str] | None = None) -> None:
+    """Replace the given months (default: every month in ``billing``) of the
+    summary table with summaries of their rows, in one scan.
+
+    The table is partitioned by month and written with dynamic partition
+    overwrite, so each month present in the input replaces its own
+    partition and other months stay as they are; loading a month twice, or
+    months in any order, gives the same table.
+    """
+    rows = billing if months is None else billing.where(F.col("billing_month").isin(*months))
     write_table(month_summary(rows), path, partition_by=["billing_month"])
 
 
@@ -65,12 +72,10 @@ def read_billing_months(spark: SparkSession, path: str) -> DataFrame:
 
 
 def billing_month_upsert(spark: SparkSession, root: str) -> DataFrame:
-    """Upsert each month of the billing input into the monthly summary table."""
+    """Upsert every month of the billing input into the monthly summary table."""
     billing = read_table(spark, table_path(root, "billing"), "billing")
     path = work_path(spark, root, "tables", "billing_monthly")
-    months = sorted(r[0] for r in billing.select("billing_month").distinct().collect())
-    for m in months:
-        upsert_billing_month(billing, m, path)
+    upsert_billing_months(billing, path)
     return read_billing_months(spark, path)
 
 

@@ -9,6 +9,7 @@ from cellscope.sources.readers import (
     read_records,
     read_table,
     read_tables,
+    register_views,
     table_path,
 )
 from cellscope.sources.writers import write_report, write_table
@@ -24,6 +25,7 @@ __all__ = [
     "read_records",
     "read_table",
     "read_tables",
+    "register_views",
     "table_path",
     "write_report",
     "write_table",

@@ -59,6 +59,12 @@ def read_table(spark: SparkSession, path: str, name: str, fmt: str = "parquet")
     raise ValueError(f"unknown input format {fmt!r}")
 
 
+def register_views(tables: Mapping[str, DataFrame]) -> None:
+    """Make each input queryable by its name in ``spark.sql``."""
+    for name, df in tables.items():
+        df.createOrReplaceTempView(name)
+
+
 def read_tables(spark: SparkSession, root: str, *names: str) -> list[DataFrame]:
     """Read several typed tables from a folder of ``<name>.parquet`` files."""
     return [read_table(spark, table_path(root, n), n) for n in names]
@@ -91,14 +97,21 @@ def read_export(spark: SparkSession, path: str, name: str,
                 headers: Mapping[str, str] | None = None) -> DataFrame:
     """Read a comma-separated export with a header into the declared schema.
 
-    Columns of the schema that the export lacks (and that are not required)
-    are NULL; extra export columns are dropped.
+    Text is kept as exported: surrounding spaces stay (a number with a
+    trailing space is another number), a quoted empty field is '' and an
+    empty unquoted field is NULL.  Columns of the schema that the export
+    lacks (and that are not required) are NULL; extra export columns are
+    dropped.
     """
     raw = (
         spark.read.option("header", True)
         .option("encoding", "UTF-8")
         .option("inferSchema", False)
         .option("mode", "PERMISSIVE")
+        .option("nullValue", NEVER_NULL)
+        .option("emptyValue", "")
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
         .csv(path)
     )
     df = conform(raw, name, headers)

@@ -84,3 +84,20 @@ def test_measurement_load_flags_known_cells_without_duplicating(spark, sf01):
     typed = loads.measurements_load(spark, sf01)
     assert typed.count() == raw.count()
     assert typed.where("imsi = ''").count() == 0
+
+
+def test_reloading_a_month_replaces_only_that_month(spark, sf01):
+    import tempfile
+    from pyspark.sql import functions as F
+    path = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/billing_monthly"
+    billing = read_table(spark, table_path(sf01, "billing"), "billing")
+    tables.upsert_billing_months(billing, path)
+    before = {tuple(r) for r in tables.read_billing_months(spark, path).collect()}
+    subset = billing.where(F.col("msisdn").endswith("1"))
+    tables.upsert_billing_months(subset, path, months=["201803"])
+    after = {tuple(r) for r in tables.read_billing_months(spark, path).collect()}
+    assert {r for r in after if r[1] == "201802"} == {r for r in before if r[1] == "201802"}
+    march = {r for r in after if r[1] == "201803"}
+    assert march and all(r[0].endswith("1") for r in march)
+    assert march == {tuple(r) for r in tables.month_summary(
+        subset.where("billing_month = '201803'")).collect()}
