@@ -45,3 +45,8 @@ def sf001() -> str:
 @pytest.fixture(scope="session")
 def odd() -> str:
     return os.path.join(data_dir(), "odd")
+
+
+@pytest.fixture(scope="session")
+def data_dir_root() -> str:
+    return data_dir()
