@@ -36,12 +36,12 @@ def text_timestamp(c: Column | str) -> Column:
 
     ok = c.rlike(_DATE_TIME_MS)
     ts = F.try_make_timestamp_ntz(
-        part(1).cast("int"),
-        part(2).cast("int"),
-        part(3).cast("int"),
-        part(4).cast("int"),
-        part(5).cast("int"),
-        part(6).cast("decimal(8,6)"),
+        part(1).try_cast("int"),
+        part(2).try_cast("int"),
+        part(3).try_cast("int"),
+        part(4).try_cast("int"),
+        part(5).try_cast("int"),
+        part(6).try_cast("decimal(8,6)"),
     )
     return F.when(ok, ts)
 
@@ -54,14 +54,14 @@ def arrival_hour(ds: Column | str, hs: Column | str) -> Column:
     ds, hs = _col(ds), _col(hs)
     ok = ds.rlike(r"^[0-9]{8}$") & hs.rlike(r"^[0-9]{2}$")
     ts = F.try_make_timestamp_ntz(
-        F.substring(ds, 1, 4).cast("int"),
-        F.substring(ds, 5, 2).cast("int"),
-        F.substring(ds, 7, 2).cast("int"),
-        hs.cast("int"),
+        F.substring(ds, 1, 4).try_cast("int"),
+        F.substring(ds, 5, 2).try_cast("int"),
+        F.substring(ds, 7, 2).try_cast("int"),
+        hs.try_cast("int"),
         F.lit(0),
         F.lit(0).cast("decimal(8,6)"),
     )
-    return F.when(ok & (hs.cast("int") < 24), ts)
+    return F.when(ok & (hs.try_cast("int") < 24), ts)
 
 
 def utc_wall_clock(c: Column | str, dtype: DataType | None = None) -> Column:
