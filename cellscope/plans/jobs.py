@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from cellscope.operators import network, profile, quality, radio, signalling, subscribers, survey, traffic
 from cellscope.plans import reports
 from cellscope.plans.workspace import work_path
-from cellscope.sources.readers import read_table, table_path
+from cellscope.sources.readers import read_table, register_views, table_path
 
 
 def _t(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -286,6 +286,20 @@ def nightly_reports(spark: SparkSession, root: str) -> DataFrame:
     return reports.nightly_reports(spark, root, work_path(spark, root, "nightly"))
 
 
+def sql_over_views(spark: SparkSession, root: str) -> DataFrame:
+    """The inputs as named views, queried with SQL: per serving cell, the
+    measurement samples and how many cell-list rows each sample pairs with."""
+    register_views({n: _t(spark, root, n) for n in ("measurements", "sites")})
+    return spark.sql(CELL_PAIRING_SQL)
+
+
+CELL_PAIRING_SQL = """
+SELECT m.eci, count(*) AS paired_rows, count(s.eci) AS listed_pairs
+FROM measurements m LEFT JOIN sites s ON m.eci = s.eci
+GROUP BY m.eci
+"""
+
+
 # Survey and data quality -------------------------------------------------
 
 def promoter_score_by_plan(spark: SparkSession, root: str) -> DataFrame:
