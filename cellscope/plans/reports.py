@@ -78,9 +78,11 @@ def write_lte_report(counters: DataFrame, path: str) -> None:
     write_report(lte_kpis(counters), path, order_by=["enb_id", "cell_id"])
 
 
-def write_profile_report(profile: DataFrame, path: str) -> None:
-    """The profile is unordered; one writer task receives the shuffled rows."""
-    write_report(profile, path)
+def write_profile_report(profile: DataFrame, path: str, single_file: bool = True) -> None:
+    """The profile is unordered; by default one writer task receives the
+    shuffled rows, so the report is one file.  ``single_file=False`` lets
+    every task write its own part, for profiles too large for one writer."""
+    write_report(profile, path, single_file=single_file)
 
 
 def _input(spark: SparkSession, inputs: Mapping[str, object], name: str) -> DataFrame:
@@ -94,7 +96,8 @@ def _input(spark: SparkSession, inputs: Mapping[str, object], name: str) -> Data
 
 
 def nightly_reports(spark: SparkSession, inputs: Mapping[str, object] | str, output_dir: str,
-                    as_of: _dt.date | str | None = AS_OF, **profile_options: object) -> DataFrame:
+                    as_of: _dt.date | str | None = AS_OF, profile_single_file: bool = True,
+                    **profile_options: object) -> DataFrame:
     """Nine inputs to four CSV reports; returns (report, row_count) per report.
 
     ``inputs`` maps each input name to a Parquet path, a ``(format, path)``
@@ -117,7 +120,7 @@ def nightly_reports(spark: SparkSession, inputs: Mapping[str, object] | str, out
     profile = subscriber_profile(t["contracts"], t["billing"], t["http_records"],
                                  t["signalling"], t["measurements"], t["sites"], as_of=as_of,
                                  **profile_options)
-    write_profile_report(profile, paths["profile"][0])
+    write_profile_report(profile, paths["profile"][0], single_file=profile_single_file)
     counts = None
     for name, (path, schema) in paths.items():
         c = read_report(spark, path, schema).agg(F.count(F.lit(1)).alias("row_count")) \

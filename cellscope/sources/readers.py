@@ -17,14 +17,7 @@ from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import (
-    DataType,
-    StringType,
-    StructField,
-    StructType,
-    TimestampNTZType,
-    TimestampType,
-)
+from pyspark.sql.types import DataType, StringType, TimestampNTZType, TimestampType
 
 from cellscope.functions.dates import text_timestamp
 from cellscope.sources.layouts import EXPORT_HEADERS, RECORD_FEEDS, REQUIRED, SCHEMAS
