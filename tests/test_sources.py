@@ -21,6 +21,7 @@ def scratch_dir() -> str:
 def test_export_headers_are_mapped_and_extra_columns_ignored(spark):
     d = scratch_dir()
     path = os.path.join(d, "gsm.csv")
+    # counter rows made up for the test
     with open(path, "w", encoding="utf-8") as f:
         f.write("lac,ci,sd占用次数,sd请求,tch占用次数,tch请求,月份\n")
         f.write("1,07,90,100,45,50,201803\n1,7,80,100,40,50,201803\n2,x,bad,0,1,1,201803\n")
@@ -34,6 +35,7 @@ def test_export_headers_are_mapped_and_extra_columns_ignored(spark):
 def test_export_missing_required_column_is_named(spark):
     d = scratch_dir()
     path = os.path.join(d, "billing.csv")
+    # a billing line made up for the test
     with open(path, "w", encoding="utf-8") as f:
         f.write("电话号码,当月总收入\n13000000001,12.5\n")
     with pytest.raises(MissingColumnsError, match="service_type"):
@@ -43,6 +45,7 @@ def test_export_missing_required_column_is_named(spark):
 def test_record_feed_positions_blanks_quotes_and_short_rows(spark):
     d = scratch_dir()
     path = os.path.join(d, "sig.tsv")
+    # signalling records made up for the test, with stray quotes and a short row
     fields = ["25600257", "460010000000001", "13000000001", "8610", " 21", "", "023",
               "100.1", "25.1", "100.2", "25.2", "20180301", "10", "0371"]
     with open(path, "w", encoding="utf-8") as f:
