@@ -205,3 +205,26 @@ def counter_anomalies(gsm: DataFrame, wcdma: DataFrame, lte: DataFrame) -> DataF
     for p in parts[1:]:
         out = out.unionByName(p)
     return out.select("table", "cell", "period_start", "pair", "ok", "att")
+
+
+def cell_kpi_alarms(counters: DataFrame, threshold: float = 95.0, min_hours: int = 3) -> DataFrame:
+    """Runs of at least ``min_hours`` consecutive hourly periods in which a 4G
+    cell's radio setup success is below ``threshold`` percent.
+
+    Hours are the counter periods; a missing hour or a NULL value ends a run.
+    Consecutive low hours share ``hour_number - row_number`` (gaps and
+    islands), so the runs come from one window per cell over its low hours.
+    """
+    hourly = counters.groupBy("enb_id", "cell_id", "period_start").agg(lte_measures()[0])
+    low = hourly.where(F.col("radio_setup_pct") < threshold)
+    hour_no = F.floor(F.unix_timestamp("period_start") / 3600)
+    w = Window.partitionBy("enb_id", "cell_id").orderBy("period_start")
+    runs = low.withColumn("run", hour_no - F.row_number().over(w))
+    alarms = runs.groupBy("enb_id", "cell_id", "run").agg(
+        F.min("period_start").alias("alarm_start"),
+        F.max("period_start").alias("alarm_end"),
+        F.count(F.lit(1)).alias("hours"),
+        F.min("radio_setup_pct").alias("worst_pct"),
+    )
+    return alarms.where(F.col("hours") >= min_hours).select(
+        "enb_id", "cell_id", "alarm_start", "alarm_end", "hours", "worst_pct")

@@ -72,6 +72,10 @@ def worst_lte_cells(spark: SparkSession, root: str) -> DataFrame:
     return network.worst_lte_cells(_t(spark, root, "lte_counters"))
 
 
+def cell_kpi_alarms(spark: SparkSession, root: str) -> DataFrame:
+    return network.cell_kpi_alarms(_t(spark, root, "lte_counters"))
+
+
 def lte_kpis_by_scenario(spark: SparkSession, root: str) -> DataFrame:
     return network.lte_kpis_by_scenario(_t(spark, root, "lte_counters"), _t(spark, root, "sites"))
 
