@@ -200,3 +200,51 @@ def unprofiled_traffic(contracts: DataFrame, billing: DataFrame, http: DataFrame
     return flags.join(known, "msisdn", "left_anti").select(
         "msisdn", "in_billing", "in_http", "in_signalling", F.col("http_rows").cast("bigint")
     )
+
+
+def _latest_two(df: DataFrame, period: str) -> DataFrame:
+    """(period, rank) for the two latest distinct values of ``period``; rank 1 is the latest.
+
+    The window runs over the distinct periods only (a handful of months).
+    """
+    periods = df.select(period).where(F.col(period).isNotNull()).distinct()
+    ranked = periods.withColumn("rank", F.row_number().over(Window.orderBy(F.col(period).desc())))
+    return ranked.where(F.col("rank") <= 2)
+
+
+def subscriber_churn_signals(contracts: DataFrame, billing: DataFrame,
+                             spend_drop_pct: float = 30.0) -> DataFrame:
+    """Per number with a contract row in either of the two latest snapshots:
+    its plan in each snapshot, its spend in the two latest billing months, and
+    flags for a plan change and for spend falling by ``spend_drop_pct`` or more.
+
+    Snapshot rows are chosen as in the subscriber dimension (greatest contract
+    end, then contract start, then agreement id).  Revenue is summed exactly
+    and converted once.
+    """
+    snaps = F.broadcast(_latest_two(contracts, "billing_date"))
+    chosen = latest_per_key(contracts, ["msisdn", "billing_date"],
+                            contract_order("contract_end", "contract_start", "agreement_id"))
+    plans = chosen.join(snaps, "billing_date").groupBy("msisdn").agg(
+        F.max(F.when(F.col("rank") == 2, F.col("plan_name"))).alias("prev_plan"),
+        F.max(F.when(F.col("rank") == 1, F.col("plan_name"))).alias("cur_plan"),
+        F.max(F.col("rank") == 2).alias("in_prev"),
+        F.max(F.col("rank") == 1).alias("in_cur"),
+    )
+    months = F.broadcast(_latest_two(billing, "billing_month"))
+    spend = billing.join(months, "billing_month").groupBy("msisdn").agg(
+        F.sum(F.when(F.col("rank") == 2, F.col("revenue"))).alias("prev_rev"),
+        F.sum(F.when(F.col("rank") == 1, F.col("revenue"))).alias("cur_rev"),
+    )
+    j = plans.join(spend, "msisdn", "left")
+    changed = F.col("in_prev") & F.col("in_cur") & ~F.col("prev_plan").eqNullSafe(F.col("cur_plan"))
+    change = F.round(F.try_divide((F.col("cur_rev") - F.col("prev_rev")) * 100, F.col("prev_rev")), 2)
+    dropped = F.coalesce((F.col("prev_rev") > 0) & (change <= -spend_drop_pct), F.lit(False))
+    return j.select(
+        "msisdn", "prev_plan", "cur_plan",
+        F.coalesce(changed, F.lit(False)).alias("plan_changed"),
+        F.col("prev_rev").cast("double").alias("prev_revenue"),
+        F.col("cur_rev").cast("double").alias("cur_revenue"),
+        change.cast("double").alias("revenue_change_pct"),
+        dropped.alias("spend_dropped"),
+    )

@@ -113,6 +113,11 @@ def spend_tier_by_age_band(spark: SparkSession, root: str) -> DataFrame:
                                               _t(spark, root, "billing"))
 
 
+def subscriber_churn_signals(spark: SparkSession, root: str) -> DataFrame:
+    return subscribers.subscriber_churn_signals(_t(spark, root, "contracts"),
+                                                _t(spark, root, "billing"))
+
+
 def unprofiled_traffic(spark: SparkSession, root: str) -> DataFrame:
     return subscribers.unprofiled_traffic(_t(spark, root, "contracts"), _t(spark, root, "billing"),
                                           _t(spark, root, "http_records"),
