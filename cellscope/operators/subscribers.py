@@ -196,7 +196,7 @@ def unprofiled_traffic(contracts: DataFrame, billing: DataFrame, http: DataFrame
         F.max(F.col("src") == "signalling").alias("in_signalling"),
         F.coalesce(F.sum(F.when(F.col("src") == "http", F.col("n"))), F.lit(0)).alias("http_rows"),
     )
-    known = contracts.select("msisdn").where(F.col("msisdn").isNotNull())
+    known = contracts.select("msisdn").where(F.col("msisdn").isNotNull()).distinct()
     return flags.join(known, "msisdn", "left_anti").select(
         "msisdn", "in_billing", "in_http", "in_signalling", F.col("http_rows").cast("bigint")
     )
