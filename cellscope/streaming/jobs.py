@@ -9,7 +9,9 @@ query restarts from its last committed batch without double counting.
   aggregates run as streaming aggregations in update mode; each micro-batch's
   changed rows are appended to a log table partitioned by batch id
   (rewriting a batch replaces its partition, so a retried batch is
-  idempotent), and ``current_rows`` reads the latest row per key.
+  idempotent), and ``current_rows`` reads the latest row per key;
+  ``compact_log`` folds the log into a compacted version so reads stay
+  proportional to the number of keys, not of batches.
 * ``record_dedup_stream``: streaming de-duplication keyed by a SHA-256
   digest of the whole row, so the state holds 32 bytes per distinct row
   instead of the row; output goes to an exactly-once file sink.
@@ -28,6 +30,7 @@ from __future__ import annotations
 from collections.abc import Callable
 
 import pandas as pd
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -50,6 +53,8 @@ from cellscope.operators.traffic import nonempty, traffic_features
 from cellscope.sources.layouts import SCHEMAS
 
 BATCH = "batch_id"
+THROUGH = "through_batch"
+COMPACTED = "_compacted"
 
 
 def read_stream(spark: SparkSession, folder: str, name: str, max_files: int = 1) -> DataFrame:
@@ -65,13 +70,57 @@ def _append_batches(path: str) -> Callable[[DataFrame, int], None]:
     return write
 
 
-def current_rows(spark: SparkSession, path: str, schema: StructType, keys: list[str]) -> DataFrame:
-    """The latest row per key of a log table written by the update-mode sinks."""
+def _latest_per_key(rows: DataFrame, schema: StructType, keys: list[str]) -> DataFrame:
+    w = Window.partitionBy(*keys).orderBy(F.col(BATCH).desc())
+    return rows.withColumn("_rn", F.row_number().over(w)).where("_rn = 1") \
+        .select(*[f.name for f in schema.fields], BATCH)
+
+
+def _compacted_versions(spark: SparkSession, path: str, schema: StructType) -> list[int]:
+    full = StructType(schema.fields + [StructField(BATCH, LongType()),
+                                       StructField(THROUGH, LongType())])
+    try:
+        rows = spark.read.schema(full).parquet(path + COMPACTED).select(THROUGH).distinct().collect()
+    except AnalysisException:
+        return []
+    return sorted(r[0] for r in rows if r[0] is not None)
+
+
+def _read_current(spark: SparkSession, path: str, schema: StructType, keys: list[str]) -> DataFrame:
     full = StructType(schema.fields + [StructField(BATCH, LongType())])
     log = spark.read.schema(full).parquet(path)
-    w = Window.partitionBy(*keys).orderBy(F.col(BATCH).desc())
-    return log.withColumn("_rn", F.row_number().over(w)).where("_rn = 1") \
-        .select(*[f.name for f in schema.fields])
+    versions = _compacted_versions(spark, path, schema)
+    if versions:
+        through = versions[-1]
+        base = spark.read.schema(full).parquet(f"{path}{COMPACTED}/{THROUGH}={through}")
+        log = base.unionByName(log.where(F.col(BATCH) > through))
+    return _latest_per_key(log, schema, keys)
+
+
+def current_rows(spark: SparkSession, path: str, schema: StructType, keys: list[str]) -> DataFrame:
+    """The latest row per key of a log table written by the update-mode sinks.
+
+    Reads the latest compacted version (see ``compact_log``) and only the
+    log batches written after it.
+    """
+    return _read_current(spark, path, schema, keys).select(*[f.name for f in schema.fields])
+
+
+def compact_log(spark: SparkSession, path: str, schema: StructType, keys: list[str]) -> int | None:
+    """Write the latest row per key, through the newest logged batch, as a
+    compacted version beside the log; returns that batch id.
+
+    Later reads of ``current_rows`` start from it and skip older batches.
+    Versions are added, never rewritten, so a compaction that stops part way
+    leaves the previous version in use.
+    """
+    current = _read_current(spark, path, schema, keys)
+    through = current.agg(F.max(BATCH)).first()[0]
+    if through is None:
+        return None
+    (current.withColumn(THROUGH, F.lit(through).cast("bigint")).write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy(THROUGH).parquet(path + COMPACTED))
+    return through
 
 
 def _start_update(agg: DataFrame, output: str, checkpoint: str, available_now: bool) -> StreamingQuery:
