@@ -9,7 +9,9 @@ on every pass, and a lost executor recomputes from storage.
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline
+import uuid
+
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import Imputer, StandardScaler, VectorAssembler
@@ -42,7 +44,7 @@ def feature_table(profile: DataFrame) -> DataFrame:
 
 
 def stored(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
-    df.write.mode("overwrite").parquet(path)
+    df.write.mode("errorifexists").parquet(path)
     return spark.read.parquet(path)
 
 
@@ -60,20 +62,43 @@ def _with_labels(features: DataFrame, survey: DataFrame) -> DataFrame:
     return features.join(r, "msisdn", "left")
 
 
+def fit_promoter_model(train: DataFrame) -> PipelineModel:
+    """Logistic regression of ``label`` (1.0 = promoter) on the features."""
+    return Pipeline(stages=_prep() + [
+        LogisticRegression(featuresCol="features", labelCol="label", regParam=0.01, maxIter=50)
+    ]).fit(train)
+
+
+def fit_score_model(train: DataFrame) -> PipelineModel:
+    """Linear regression of ``label`` (the 0-10 score) on the features."""
+    return Pipeline(stages=_prep() + [
+        LinearRegression(featuresCol="features", labelCol="label", regParam=0.1, maxIter=50)
+    ]).fit(train)
+
+
+def fit_segment_model(features: DataFrame, k: int = 5, seed: int = 7) -> PipelineModel:
+    """k-means on the standardised features; predictions in column ``segment``."""
+    return Pipeline(stages=_prep() + [
+        KMeans(featuresCol="features", predictionCol="segment", k=k, seed=seed, maxIter=30)
+    ]).fit(features)
+
+
+def _stored_features(spark: SparkSession, root: str) -> DataFrame:
+    """The feature table, written to a folder of its own for this call, so a
+    later run never replaces files that an earlier result still reads."""
+    run = uuid.uuid4().hex[:12]
+    return stored(spark, feature_table(_profile(spark, root)),
+                  work_path(spark, root, "models", f"features-{run}"))
+
+
 def promoter_classifier(spark: SparkSession, root: str) -> DataFrame:
     """Logistic regression of 'is a promoter' on profile features, trained on
     surveyed subscribers; every profile row gets a promoter probability."""
-    feats = stored(spark, feature_table(_profile(spark, root)),
-                   work_path(spark, root, "models", "features"))
     survey = read_table(spark, table_path(root, "survey_responses"), "survey_responses")
-    data = _with_labels(feats, survey).withColumn(
+    data = _with_labels(_stored_features(spark, root), survey).withColumn(
         "label", (F.col("survey_score") >= PROMOTER_MIN).cast("double"))
-    train = data.where(F.col("survey_score").isNotNull())
-    model = Pipeline(stages=_prep() + [
-        LogisticRegression(featuresCol="features", labelCol="label", regParam=0.01, maxIter=50)
-    ]).fit(train)
-    scored = model.transform(data)
-    return scored.select(
+    model = fit_promoter_model(data.where(F.col("survey_score").isNotNull()))
+    return model.transform(data).select(
         "msisdn", "imsi",
         vector_to_array("probability")[1].alias("promoter_probability"),
         F.col("survey_score").isNotNull().alias("surveyed"),
@@ -84,26 +109,19 @@ def promoter_classifier(spark: SparkSession, root: str) -> DataFrame:
 def survey_score_regression(spark: SparkSession, root: str) -> DataFrame:
     """Linear regression of the 0-10 score on profile features; predictions,
     clipped to 0-10, for profiled subscribers never surveyed."""
-    feats = stored(spark, feature_table(_profile(spark, root)),
-                   work_path(spark, root, "models", "features"))
     survey = read_table(spark, table_path(root, "survey_responses"), "survey_responses")
-    data = _with_labels(feats, survey).withColumn("label", F.col("survey_score").cast("double"))
-    train = data.where(F.col("label").isNotNull())
-    model = Pipeline(stages=_prep() + [
-        LinearRegression(featuresCol="features", labelCol="label", regParam=0.1, maxIter=50)
-    ]).fit(train)
-    unsurveyed = data.where(F.col("label").isNull())
+    data = _with_labels(_stored_features(spark, root), survey) \
+        .withColumn("label", F.col("survey_score").cast("double"))
+    model = fit_score_model(data.where(F.col("label").isNotNull()))
     pred = F.least(F.greatest(F.col("prediction"), F.lit(0.0)), F.lit(10.0))
-    return model.transform(unsurveyed).select("msisdn", "imsi", pred.alias("predicted_score"))
+    return model.transform(data.where(F.col("label").isNull())) \
+        .select("msisdn", "imsi", pred.alias("predicted_score"))
 
 
 def subscriber_segments(spark: SparkSession, root: str, k: int = 5, seed: int = 7) -> DataFrame:
     """k-means segments of the standardised profile features."""
-    feats = stored(spark, feature_table(_profile(spark, root)),
-                   work_path(spark, root, "models", "features"))
-    model = Pipeline(stages=_prep() + [
-        KMeans(featuresCol="features", predictionCol="segment", k=k, seed=seed, maxIter=30)
-    ]).fit(feats)
+    feats = _stored_features(spark, root)
+    model = fit_segment_model(feats, k, seed)
     return model.transform(feats).select("msisdn", "imsi", F.col("segment").cast("int"))
 
 
