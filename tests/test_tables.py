@@ -101,3 +101,27 @@ def test_reloading_a_month_replaces_only_that_month(spark, sf01):
     assert march and all(r[0].endswith("1") for r in march)
     assert march == {tuple(r) for r in tables.month_summary(
         subset.where("billing_month = '201803'")).collect()}
+
+
+def test_billing_load_keeps_rows_and_types_months(spark, odd):
+    raw = read_table(spark, table_path(odd, "billing"), "billing").toPandas()
+    typed = loads.billing_load(spark, odd).toPandas()
+    assert len(typed) == len(raw)
+    assert sorted(typed.msisdn.dropna()) == sorted(raw.msisdn.dropna())
+    assert not typed.service_type.map(lambda v: isinstance(v, str) and v.strip() == "").any()
+    for r in typed.itertuples():
+        if r.month_start is not None and not pd.isna(r.month_start):
+            assert r.month_start.strftime("%Y%m") == r.billing_month and r.month_start.day == 1
+
+
+def test_nightly_report_counts_match_reference_sql(spark, sf001):
+    from cellscope.plans import jobs
+    from tests.compare import reference_sql
+    counts = dict((r.report, r.row_count) for r in jobs.nightly_reports(spark, sf001).collect())
+    expected = {
+        "kpi_2g": len(duckdb_rows(sf001, reference_sql("gsm_kpi_report"))),
+        "kpi_3g": len(duckdb_rows(sf001, reference_sql("wcdma_kpi_report"))),
+        "kpi_4g": len(duckdb_rows(sf001, reference_sql("lte_kpi_report"))),
+        "profile": len(duckdb_rows(sf001, reference_sql("subscriber_profile_report"))),
+    }
+    assert counts == expected
