@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from cellscope.operators.radio import radio_quality
 from cellscope.operators.signalling import connection_drops
-from cellscope.operators.subscribers import AS_OF, ATTRIBUTE_COLUMNS, billing_summary, subscriber_attributes
+from cellscope.operators.subscribers import ATTRIBUTE_COLUMNS, billing_summary, subscriber_attributes
 from cellscope.operators.traffic import TRAFFIC_COLUMNS, traffic_features
 
 RADIO_COLUMNS = ("rsrp_good_pct", "rsrp_fair_pct", "rsrp_poor_pct", "avg_rsrp", "avg_rsrq",
@@ -78,10 +78,11 @@ def assemble_profile(attributes: DataFrame, billing: DataFrame, traffic: DataFra
 
 def subscriber_profile(contracts: DataFrame, billing: DataFrame, http: DataFrame,
                        signalling: DataFrame, measurements: DataFrame, sites: DataFrame,
-                       as_of: _dt.date | str | None = AS_OF, exclusive_other: bool = False,
+                       as_of: _dt.date | str | None = None, exclusive_other: bool = False,
                        missing: str = "null", scenario_only: bool = False) -> DataFrame:
     """One row per subscriber and linked SIM: attributes, spend, web experience,
-    app usage, dropped connections and radio quality."""
+    app usage, dropped connections and radio quality; ages on ``as_of``
+    (default: today)."""
     linked = link_radio(
         connection_drops(signalling, sites, scenario_only=scenario_only, missing=missing),
         radio_quality(measurements, sites),

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from cellscope.functions import age_years, birth_date
 
+# The as-of date of the published reports; operators default to today.
 AS_OF = _dt.date(2018, 6, 1)
 
 # Plan and agreement labels as they appear in the contract export.
@@ -55,8 +56,9 @@ def latest_contract(contracts: DataFrame) -> DataFrame:
         contract_order("contract_end", "contract_start", "billing_date", "agreement_id")).select(*LATEST_CONTRACT_COLUMNS)
 
 
-def subscriber_age(contracts: DataFrame, as_of: _dt.date | str | None = AS_OF) -> DataFrame:
-    """Age in whole years (days / 365, floored) from the current row's birthday."""
+def subscriber_age(contracts: DataFrame, as_of: _dt.date | str | None = None) -> DataFrame:
+    """Age in whole years (days / 365, floored) from the current row's birthday,
+    on ``as_of`` (default: today)."""
     cur = latest_contract(contracts)
     return cur.select("msisdn", "birthday", age_years(birth_date("birthday"), as_of).alias("age"))
 
@@ -87,8 +89,9 @@ ATTRIBUTE_COLUMNS = (
 )
 
 
-def subscriber_attributes(contracts: DataFrame, as_of: _dt.date | str | None = AS_OF) -> DataFrame:
-    """Per number: age, demographic and plan attributes and contract flags."""
+def subscriber_attributes(contracts: DataFrame, as_of: _dt.date | str | None = None) -> DataFrame:
+    """Per number: age on ``as_of`` (default: today), demographic and plan
+    attributes and contract flags."""
     cur = latest_contract(contracts)
     return cur.select(
         "msisdn",
@@ -162,8 +165,9 @@ def revenue_by_plan(contracts: DataFrame, billing: DataFrame) -> DataFrame:
 
 
 def spend_tier_by_age_band(contracts: DataFrame, billing: DataFrame,
-                           as_of: _dt.date | str | None = AS_OF) -> DataFrame:
-    """Subscribers per ten-year age band and spend tier (NULL tier when not billed)."""
+                           as_of: _dt.date | str | None = None) -> DataFrame:
+    """Subscribers per ten-year age band and spend tier (NULL tier when not
+    billed), ages on ``as_of`` (default: today)."""
     ages = subscriber_attributes(contracts, as_of).select("msisdn", "age")
     tiers = billing_summary(billing).select("msisdn", "spend_tier")
     band = (F.floor(F.col("age") / 10) * 10).cast("bigint").alias("age_band")

@@ -3,7 +3,8 @@ tables (``<name>.parquet``) and returns the job's result as a DataFrame.
 
 Jobs that write (reports, typed tables, maintained tables) write under the
 session's shared folder (see ``cellscope.plans.workspace``) and return what
-they wrote, read back.
+they wrote, read back.  Ages are computed on ``AS_OF`` (2018-06-01), the
+as-of date of the published reports.
 """
 
 from __future__ import annotations
@@ -11,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from cellscope.operators import network, profile, quality, radio, signalling, subscribers, survey, traffic
+from cellscope.operators.subscribers import AS_OF
 from cellscope.plans import reports
 from cellscope.plans.workspace import work_path
 from cellscope.sources.readers import read_table, register_views, table_path
@@ -93,11 +95,11 @@ def latest_contract(spark: SparkSession, root: str) -> DataFrame:
 
 
 def subscriber_age(spark: SparkSession, root: str) -> DataFrame:
-    return subscribers.subscriber_age(_t(spark, root, "contracts"))
+    return subscribers.subscriber_age(_t(spark, root, "contracts"), AS_OF)
 
 
 def subscriber_attributes(spark: SparkSession, root: str) -> DataFrame:
-    return subscribers.subscriber_attributes(_t(spark, root, "contracts"))
+    return subscribers.subscriber_attributes(_t(spark, root, "contracts"), AS_OF)
 
 
 def billing_summary(spark: SparkSession, root: str) -> DataFrame:
@@ -110,7 +112,7 @@ def revenue_by_plan(spark: SparkSession, root: str) -> DataFrame:
 
 def spend_tier_by_age_band(spark: SparkSession, root: str) -> DataFrame:
     return subscribers.spend_tier_by_age_band(_t(spark, root, "contracts"),
-                                              _t(spark, root, "billing"))
+                                              _t(spark, root, "billing"), AS_OF)
 
 
 def subscriber_churn_signals(spark: SparkSession, root: str) -> DataFrame:
@@ -274,7 +276,8 @@ def slow_download_cells(spark: SparkSession, root: str) -> DataFrame:
 def _profile(spark: SparkSession, root: str) -> DataFrame:
     return profile.subscriber_profile(
         _t(spark, root, "contracts"), _t(spark, root, "billing"), _t(spark, root, "http_records"),
-        _t(spark, root, "signalling"), _t(spark, root, "measurements"), _t(spark, root, "sites"))
+        _t(spark, root, "signalling"), _t(spark, root, "measurements"), _t(spark, root, "sites"),
+        as_of=AS_OF)
 
 
 def subscriber_profile(spark: SparkSession, root: str) -> DataFrame:
