@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cellscope.functions import is_present, pct_points, ratio
-from cellscope.operators.lookup import broadcast_if_small
+from cellscope.operators.lookup import broadcast_if_small, fits_broadcast
 
 GOOD_RSRP = -105.0   # samples at or above are good coverage
 POOR_RSRP = -115.0   # samples below are poor coverage; between is fair
@@ -29,20 +29,49 @@ def cell_weights(sites: DataFrame) -> DataFrame:
     )
 
 
-def _weighted(df: DataFrame, sites: DataFrame) -> DataFrame:
-    w = broadcast_if_small(cell_weights(sites))
-    return df.join(w, "eci", "left").withColumn("w", F.coalesce(F.col("k"), F.lit(1))) \
-        .withColumn("w_indoor", F.coalesce(F.col("k_indoor"), F.lit(0)))
+def _join_cells(terms: DataFrame, lookup: DataFrame, keys: list[str], term_cols: list[str]) -> DataFrame:
+    """Join per-record terms to a per-cell lookup.
 
+    A lookup within the broadcast bound is broadcast and joined record by
+    record (one shuffle in the whole query).  A larger one meets terms that
+    were first summed per (eci, keys), so a hot cell reaches the shuffle join
+    as a few pre-summed rows.
+    """
+    if fits_broadcast(lookup):
+        return terms.join(F.broadcast(lookup), "eci", "left")
+    if terms.isStreaming:
+        # a stream-static join record by record: streaming queries in update
+        # mode allow one aggregation, the one that follows this join
+        return terms.join(lookup, "eci", "left")
+    summed = terms.groupBy("eci", *keys).agg(*[F.sum(c).alias(c) for c in term_cols])
+    return summed.join(lookup, "eci", "left")
+
+
+def _flag(c: Column) -> Column:
+    return F.coalesce(c, F.lit(False)).cast("long")
 
-def _wsum(cond: Column | None, value: Column | None = None) -> Column:
-    """Sum of the sample weights (times value) over rows where cond holds; 0 when none."""
-    v = F.col("w") if value is None else F.col("w") * value
-    return F.coalesce(F.sum(v if cond is None else F.when(cond, v)), F.lit(0))
 
+SAMPLE_TERMS = ("n", "good", "fair", "poor", "rsrp_sum", "rsrp_n", "rsrq_sum", "rsrq_n")
 
-def _wmean(c: str) -> Column:
-    return F.round(ratio(_wsum(F.col(c).isNotNull(), F.col(c)), _wsum(F.col(c).isNotNull())), 2)
+
+def sample_terms(measurements: DataFrame, keys: list[str],
+                 bands: tuple[float, float] = (POOR_RSRP, GOOD_RSRP)) -> DataFrame:
+    """Per sample: a count, band hits, and RSRP/RSRQ sums and counts, all additive."""
+    poor, good = bands
+    rsrp, rsrq = F.col("rsrp"), F.col("rsrq")
+    return measurements.select(
+        "eci", *keys,
+        F.lit(1).cast("long").alias("n"),
+        _flag(rsrp >= good).alias("good"),
+        _flag((rsrp >= poor) & (rsrp < good)).alias("fair"),
+        _flag(rsrp < poor).alias("poor"),
+        F.coalesce(rsrp, F.lit(0.0)).alias("rsrp_sum"), _flag(rsrp.isNotNull()).alias("rsrp_n"),
+        F.coalesce(rsrq, F.lit(0.0)).alias("rsrq_sum"), _flag(rsrq.isNotNull()).alias("rsrq_n"),
+    )
+
+
+def _weighted_sums(j: DataFrame, keys: list[str], weight: Column, extra: list[Column] = ()) -> DataFrame:
+    return j.groupBy(*keys).agg(*[F.sum(weight * F.col(c)).alias(c) for c in SAMPLE_TERMS], *extra)
 
 
 def radio_quality(measurements: DataFrame, sites: DataFrame,
@@ -53,17 +82,20 @@ def radio_quality(measurements: DataFrame, sites: DataFrame,
     Shares are ``round(hits / N, 2) x 100`` with N all paired samples,
     including those without RSRP, then rounded to whole percent.
     """
-    poor, good = bands
-    rsrp = F.col("rsrp")
-    n = _wsum(None)
-    m = _weighted(measurements.select("eci", "imsi", "rsrp", "rsrq"), sites)
-    return m.groupBy("imsi").agg(
-        pct_points(ratio(_wsum(rsrp >= good), n), 2).alias("rsrp_good_pct"),
-        pct_points(ratio(_wsum((rsrp >= poor) & (rsrp < good)), n), 2).alias("rsrp_fair_pct"),
-        pct_points(ratio(_wsum(rsrp < poor), n), 2).alias("rsrp_poor_pct"),
-        _wmean("rsrp").alias("avg_rsrp"),
-        _wmean("rsrq").alias("avg_rsrq"),
-        pct_points(ratio(F.sum("w_indoor"), n), 2).alias("indoor_pct"),
+    terms = sample_terms(measurements, ["imsi"], bands)
+    j = _join_cells(terms, cell_weights(sites), ["imsi"], list(SAMPLE_TERMS))
+    w = F.coalesce(F.col("k"), F.lit(1))
+    indoor = F.sum(F.coalesce(F.col("k_indoor"), F.lit(0)) * F.col("n")).alias("indoor")
+    t = _weighted_sums(j, ["imsi"], w, [indoor])
+    n = F.col("n")
+    return t.select(
+        "imsi",
+        pct_points(ratio(F.col("good"), n), 2).alias("rsrp_good_pct"),
+        pct_points(ratio(F.col("fair"), n), 2).alias("rsrp_fair_pct"),
+        pct_points(ratio(F.col("poor"), n), 2).alias("rsrp_poor_pct"),
+        F.round(ratio(F.col("rsrp_sum"), F.col("rsrp_n")), 2).alias("avg_rsrp"),
+        F.round(ratio(F.col("rsrq_sum"), F.col("rsrq_n")), 2).alias("avg_rsrq"),
+        pct_points(ratio(F.col("indoor"), n), 2).alias("indoor_pct"),
     )
 
 
@@ -111,15 +143,14 @@ def site_type_quality(measurements: DataFrame, sites: DataFrame) -> DataFrame:
     (cell, type) with its multiplicity before the join.
     """
     per_type = sites.groupBy("eci", "site_type").agg(F.count(F.lit(1)).alias("k"))
-    per_type = broadcast_if_small(per_type)
-    m = measurements.select("eci", "rsrp", "rsrq").join(per_type, "eci", "left") \
-        .withColumn("w", F.coalesce(F.col("k"), F.lit(1)))
-    samples = F.sum("w")
-    return m.groupBy("site_type").agg(
-        samples.alias("samples"),
-        _wmean("rsrp").alias("avg_rsrp"),
-        _wmean("rsrq").alias("avg_rsrq"),
-        F.round(ratio(_wsum(F.col("rsrp") < POOR_RSRP), samples) * 100, 2).alias("poor_pct"),
+    j = _join_cells(sample_terms(measurements, []), per_type, [], list(SAMPLE_TERMS))
+    t = _weighted_sums(j, ["site_type"], F.coalesce(F.col("k"), F.lit(1)))
+    return t.select(
+        "site_type",
+        F.col("n").alias("samples"),
+        F.round(ratio(F.col("rsrp_sum"), F.col("rsrp_n")), 2).alias("avg_rsrp"),
+        F.round(ratio(F.col("rsrq_sum"), F.col("rsrq_n")), 2).alias("avg_rsrq"),
+        F.round(ratio(F.col("poor"), F.col("n")) * 100, 2).alias("poor_pct"),
     )
 
 

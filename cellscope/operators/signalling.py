@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cellscope.functions import code_int, is_present, text_timestamp
-from cellscope.operators.lookup import broadcast_if_small
+from cellscope.operators.lookup import broadcast_if_small, fits_broadcast
 
 CONTEXT_RELEASE = 21                  # procedure type of a UE context release
 DROP_CAUSES = (20, 23, 24, 28)        # release causes counted as dropped connections
@@ -46,20 +46,27 @@ def connection_drops(signalling: DataFrame, sites: DataFrame, scenario_only: boo
     once when the cell has none (the profile's emergency-drop feature).
     ``scenario_only``: only drops on hospital cells count, once each.
     ``missing='blank'``: a missing release time does not exclude a drop.
+
+    Drops are joined to the per-cell hospital listings either record by
+    record (listings broadcast) or, for a cell list too large to broadcast,
+    after summing drops per (eci, imsi, msisdn).
     """
     if missing not in ("null", "blank"):
         raise ValueError("missing must be 'null' or 'blank'")
-    listings = broadcast_if_small(hospital_listings(sites, keyword))
-    s = signalling.select("eci", "imsi", "msisdn", "procedure_type", "release_cause",
-                          "release_time")
-    j = s.join(listings, "eci", "left")
+    drop = is_drop(require_release_time=(missing == "null"))
+    terms = signalling.select("eci", "imsi", "msisdn", drop.cast("long").alias("drops"))
+    listings = hospital_listings(sites, keyword)
+    if fits_broadcast(listings):
+        j = terms.join(F.broadcast(listings), "eci", "left")
+    else:
+        summed = terms.groupBy("eci", "imsi", "msisdn").agg(F.sum("drops").alias("drops"))
+        j = summed.join(listings, "eci", "left")
     if scenario_only:
         weight = F.when(F.col("k_hosp").isNotNull(), F.lit(1)).otherwise(F.lit(0))
     else:
         weight = F.coalesce(F.col("k_hosp"), F.lit(1))
-    drop = is_drop(require_release_time=(missing == "null"))
     return j.groupBy("imsi", "msisdn").agg(
-        F.coalesce(F.sum(F.when(drop, weight)), F.lit(0)).cast("bigint").alias("drop_count")
+        F.coalesce(F.sum(F.col("drops") * weight), F.lit(0)).cast("bigint").alias("drop_count")
     )
 
 

@@ -26,7 +26,7 @@ from cellscope.functions import (
     whole_hours_between,
 )
 from cellscope.operators.categories import CATEGORY_ORDER, category_flags
-from cellscope.operators.lookup import broadcast_if_small
+from cellscope.operators.lookup import fits_broadcast
 from cellscope.operators.signalling import HOSPITAL
 
 PAY_APP = 9               # app_type of payment applications
@@ -281,22 +281,30 @@ def subscriber_cell_footprint(http: DataFrame) -> DataFrame:
 def hospital_web_experience(http: DataFrame, sites: DataFrame, keyword: str = HOSPITAL) -> DataFrame:
     """Response and display success on hospital cells versus all other cells.
 
-    One global aggregate computes both sides; the two result rows are then
-    unrolled, so both are present even when a side has no records.
+    Records are reduced to (records, responded, displayed) counts, joined to
+    the distinct hospital cells (broadcast, or after summing per cell when
+    the list is too large), and one global aggregate computes both sides;
+    the two result rows are unrolled from it, so both are present even when
+    a side has no records.
     """
     hosp = sites.where(F.col("scenario").contains(keyword)).select("eci").distinct() \
         .withColumn("hospital", F.lit(True))
     status = code_int("http_status")
-    j = http.select("eci", "http_status", "first_packet_latency", "last_content_latency") \
-        .join(broadcast_if_small(hosp), "eci", "left")
+    terms = http.select(
+        "eci", F.lit(1).cast("long").alias("n"),
+        _flag((status < OK_STATUS) & (F.col("first_packet_latency") > 0)).cast("long").alias("r"),
+        _flag((status < OK_STATUS) & (F.col("last_content_latency") > 0)).cast("long").alias("d"),
+    )
+    if fits_broadcast(hosp):
+        j = terms.join(F.broadcast(hosp), "eci", "left")
+    else:
+        summed = terms.groupBy("eci").agg(*[F.sum(c).alias(c) for c in ("n", "r", "d")])
+        j = summed.join(hosp, "eci", "left")
     h = F.coalesce(F.col("hospital"), F.lit(False))
-    resp = F.coalesce((status < OK_STATUS) & (F.col("first_packet_latency") > 0), F.lit(False))
-    disp = F.coalesce((status < OK_STATUS) & (F.col("last_content_latency") > 0), F.lit(False))
     totals = j.agg(*[
-        agg.alias(f"{name}_{side}")
+        F.coalesce(F.sum(F.when(flag, F.col(c))), F.lit(0)).alias(f"{c}_{side}")
         for side, flag in (("t", h), ("f", ~h))
-        for name, agg in (("n", F.count_if(flag)), ("r", F.count_if(flag & resp)),
-                          ("d", F.count_if(flag & disp)))
+        for c in ("n", "r", "d")
     ])
     rows = F.array(*[
         F.struct(F.lit(v).alias("hospital"), F.col(f"n_{s}").alias("records"),
