@@ -19,10 +19,10 @@ query restarts from its last committed batch without double counting.
   with a per-row lateness rule (a row is late when it arrives more than the
   allowed lateness after its window's end).  Event time for the watermark is
   the arrival hour, which only moves forward, so out-of-order record times
-  never make Spark drop a row the rule keeps.  Each (cell, window) keeps its
-  running totals and distinct identities in ``applyInPandasWithState`` state
-  and is emitted once, when the arrival watermark passes its window end plus
-  the allowed lateness.
+  never make Spark drop a row the rule keeps.  Each cell keeps its open
+  windows (running totals and distinct identities) in
+  ``applyInPandasWithState`` state; a window is emitted once, when the
+  arrival watermark passes its end plus the allowed lateness.
 """
 
 from __future__ import annotations
@@ -46,7 +46,7 @@ from pyspark.sql.types import (
 )
 
 from cellscope.functions import arrival_hour, text_timestamp
-from cellscope.functions.dates import epoch_seconds, ntz_from_epoch_seconds
+from cellscope.functions.dates import epoch_seconds
 from cellscope.operators.radio import radio_quality
 from cellscope.operators.signalling import is_drop
 from cellscope.operators.traffic import nonempty, traffic_features
@@ -159,45 +159,62 @@ WINDOW_OUT = StructType([
     StructField("rows", LongType()), StructField("total", LongType()),
     StructField("ids", LongType()),
 ])
+# State per cell: its open windows as parallel arrays (window start in epoch
+# microseconds, close time in epoch milliseconds, rows, value total, whether
+# any value was present, distinct identities).
 WINDOW_STATE = StructType([
-    StructField("rows", LongType()), StructField("total", LongType()),
-    StructField("has_total", BooleanType()), StructField("ids", ArrayType(StringType())),
-    StructField("final_ms", LongType()),
+    StructField("starts", ArrayType(LongType())), StructField("finals", ArrayType(LongType())),
+    StructField("rows", ArrayType(LongType())), StructField("totals", ArrayType(LongType())),
+    StructField("has_total", ArrayType(BooleanType())),
+    StructField("ids", ArrayType(ArrayType(StringType()))),
 ])
 
 
-def _emit(key: tuple, st: tuple) -> pd.DataFrame:
-    rows, total, has_total, ids, _ = st
+def _emit(eci, done: list[tuple[int, list]]) -> pd.DataFrame:
     return pd.DataFrame({
-        "eci": [key[0]], "window_start": [pd.Timestamp(key[1])], "rows": [rows],
-        "total": [total if has_total else None], "ids": [len(ids)],
-    }).astype({"rows": "int64", "total": "Int64", "ids": "int64"})
-
-
-def _window_state(key: tuple, batches, state: GroupState):
-    if state.hasTimedOut:
-        st = state.get
+        "eci": pd.Series([eci] * len(done), dtype=object),
+        "window_start": pd.to_datetime(pd.Series([s for s, _ in done], dtype="int64"), unit="us"),
+        "rows": pd.Series([w[1] for _, w in done], dtype="int64"),
+        "total": pd.Series([w[2] if w[3] else None for _, w in done], dtype="Int64"),
+        "ids": pd.Series([len(w[4]) for _, w in done], dtype="int64"),
+    })
+
+
+def _cell_windows(key: tuple, batches, state: GroupState):
+    """Fold a cell's new rows into its open windows; emit the windows whose
+    close time the arrival watermark has passed."""
+    open_windows: dict[int, list] = {}
+    if state.exists:
+        starts, finals, rows, totals, has_total, ids = state.get
+        for i, start in enumerate(starts):
+            open_windows[start] = [finals[i], rows[i], totals[i], has_total[i], set(ids[i])]
+    if not state.hasTimedOut:
+        for pdf in batches:
+            for start, g in pdf.groupby("start_us", sort=False):
+                w = open_windows.get(start)
+                if w is None:
+                    w = open_windows[start] = [int(g["final_ms"].iat[0]), 0, 0, False, set()]
+                w[1] += len(g)
+                v = g["value"].dropna()
+                if len(v):
+                    w[2] += int(v.sum())
+                    w[3] = True
+                w[4].update(g["ident"].dropna().tolist())
+    wm = state.getCurrentWatermarkMs() or 0
+    done = sorted((start, w) for start, w in open_windows.items() if w[0] <= wm)
+    for start, _ in done:
+        del open_windows[start]
+    if open_windows:
+        items = sorted(open_windows.items())
+        state.update((
+            [s for s, _ in items], [w[0] for _, w in items], [w[1] for _, w in items],
+            [w[2] for _, w in items], [w[3] for _, w in items], [sorted(w[4]) for _, w in items],
+        ))
+        state.setTimeoutTimestamp(min(w[0] for _, w in items))
+    else:
         state.remove()
-        yield _emit(key, st)
-        return
-    rows, total, has_total, ids, final_ms = state.get if state.exists else (0, 0, False, [], None)
-    seen = set(ids)
-    for pdf in batches:
-        rows += len(pdf)
-        v = pdf["value"].dropna()
-        if len(v):
-            total += int(v.sum())
-            has_total = True
-        seen.update(x for x in pdf["ident"].dropna())
-        final_ms = int(pdf["final_ms"].iloc[0])
-    st = (rows, total, has_total, sorted(seen), final_ms)
-    wm = state.getCurrentWatermarkMs()
-    if wm is not None and final_ms <= wm:
-        state.remove()
-        yield _emit(key, st)
-        return
-    state.update(st)
-    state.setTimeoutTimestamp(final_ms)
+    if done:
+        yield _emit(key[0], done)
 
 
 def final_windows(rows: DataFrame, event_time: Column, window_seconds: int, lateness_seconds: int,
@@ -210,13 +227,16 @@ def final_windows(rows: DataFrame, event_time: Column, window_seconds: int, late
     read, is dropped.  Every row with a readable arrival advances the arrival
     watermark, counted or not.  Per (eci, window): row count, sum of
     ``value`` (NULL when all NULL) and distinct non-NULL ``ident``.
+
+    State is kept per cell (its open windows), so each micro-batch calls the
+    state function once per active cell, not once per cell and window.
     """
     arrival = arrival_hour("ds", "hs")
     start_sec = F.floor(epoch_seconds(event_time) / window_seconds) * window_seconds
     final_sec = start_sec + window_seconds + lateness_seconds
     shaped = rows.select(
         "eci",
-        ntz_from_epoch_seconds(start_sec).alias("window_start"),
+        (start_sec * 1_000_000).cast("bigint").alias("start_us"),
         F.timestamp_seconds(epoch_seconds(arrival)).alias("arrival_ts"),
         (final_sec * 1000).cast("bigint").alias("final_ms"),
         epoch_seconds(arrival).alias("arrival_sec"), final_sec.alias("final_sec"),
@@ -227,13 +247,13 @@ def final_windows(rows: DataFrame, event_time: Column, window_seconds: int, late
     # filters that do not below the watermark, and then uncounted rows would
     # no longer move arrival time forward.
     counted_rows = F.col("arrival_ts").isNotNull() & F.col("_keep") \
-        & F.col("window_start").isNotNull() & (F.col("arrival_sec") <= F.col("final_sec"))
+        & F.col("start_us").isNotNull() & (F.col("arrival_sec") <= F.col("final_sec"))
     counted = shaped.withWatermark("arrival_ts", "1 hour").where(
         F.coalesce(counted_rows, F.lit(False)))
     return (
-        counted.drop("_keep")
-        .groupBy("eci", "window_start")
-        .applyInPandasWithState(_window_state, WINDOW_OUT, WINDOW_STATE, "append",
+        counted.select("eci", "start_us", "final_ms", "value", "ident", "arrival_ts")
+        .groupBy("eci")
+        .applyInPandasWithState(_cell_windows, WINDOW_OUT, WINDOW_STATE, "append",
                                 GroupStateTimeout.EventTimeTimeout)
     )
 
