@@ -34,7 +34,8 @@ def text_timestamp(c: Column | str) -> Column:
     def part(i: int) -> Column:
         return F.regexp_extract(c, _DATE_TIME_MS, i)
 
-    ok = c.rlike(_DATE_TIME_MS)
+    # make_timestamp reads second 60 as the next minute; a real time stops at 59.999
+    ok = c.rlike(_DATE_TIME_MS) & (part(6).try_cast("decimal(8,6)") < 60)
     ts = F.try_make_timestamp_ntz(
         part(1).try_cast("int"),
         part(2).try_cast("int"),
