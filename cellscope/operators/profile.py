@@ -24,8 +24,13 @@ from pyspark.sql import functions as F
 
 from cellscope.operators.radio import radio_quality
 from cellscope.operators.signalling import connection_drops
-from cellscope.operators.subscribers import ATTRIBUTE_COLUMNS, billing_summary, subscriber_attributes
-from cellscope.operators.traffic import TRAFFIC_COLUMNS, traffic_features
+from cellscope.operators.subscribers import (
+    ATTRIBUTE_COLUMNS,
+    billing_summary,
+    latest_contract,
+    subscriber_attributes,
+)
+from cellscope.operators.traffic import TRAFFIC_COLUMNS, app_category_usage, traffic_features
 
 RADIO_COLUMNS = ("rsrp_good_pct", "rsrp_fair_pct", "rsrp_poor_pct", "avg_rsrp", "avg_rsrq",
                  "indoor_pct")
@@ -113,3 +118,24 @@ def feature_fill_rates(profile: DataFrame) -> DataFrame:
         for i, c in enumerate(cols)
     ])
     return counts.select(F.inline(rows))
+
+
+def app_category_share_by_plan(contracts: DataFrame, http: DataFrame) -> DataFrame:
+    """Per current tariff plan (NULL a group): subscribers with web records and
+    each app category's share of their categorised records, in percent.
+
+    Numbers come from the contract rows (current plan as in the profile) and
+    their category counts from the HTTP records; numbers without records are
+    not counted.
+    """
+    counts = app_category_usage(http)
+    plans = latest_contract(contracts).select("msisdn", "plan_name")
+    cats = [c for c in counts.columns if c.endswith("_count")]
+    per_plan = plans.join(counts, "msisdn", "inner").groupBy("plan_name").agg(
+        F.count(F.lit(1)).alias("subscribers"), *[F.sum(c).alias(c) for c in cats])
+    total = sum((F.col(c) for c in cats[1:]), F.col(cats[0]))
+    return per_plan.select(
+        "plan_name", "subscribers",
+        *[F.round(F.try_divide(F.col(c) * 100.0, total), 2).alias(c.replace("_count", "_pct"))
+          for c in cats],
+    )

@@ -348,3 +348,21 @@ def slow_download_cells(http: DataFrame) -> DataFrame:
     """Per cell: large page loads, their download rate and share of slow loads."""
     return record_flags(http).groupBy("eci").agg(*_download_measures()).select(
         "eci", "large_records", "download_rate", "slow_download_pct")
+
+
+def cell_busy_hour(http: DataFrame) -> DataFrame:
+    """Per cell (eci text, NULL a group): the UTC hour of day with the most
+    HTTP records (ties to the earlier hour), its records, the cell's records
+    and the busy hour's share of them."""
+    hour = utc_hour("starttime", http.schema["starttime"].dataType).alias("hour")
+    per_hour = http.groupBy("eci", hour).agg(F.count(F.lit(1)).alias("n"))
+    w = Window.partitionBy("eci")
+    ranked = per_hour.select(
+        "eci", "hour", "n",
+        F.sum("n").over(w).alias("records"),
+        F.row_number().over(w.orderBy(F.col("n").desc(), F.col("hour").asc())).alias("rn"),
+    )
+    return ranked.where(F.col("rn") == 1).select(
+        "eci", F.col("hour").alias("busy_hour"), F.col("n").alias("busy_records"), "records",
+        F.round(ratio(F.col("n"), F.col("records")), 4).alias("busy_share"),
+    )

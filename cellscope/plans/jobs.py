@@ -267,6 +267,15 @@ def approx_daily_active_subscribers(spark: SparkSession, root: str) -> DataFrame
     return traffic.approx_daily_active_subscribers(_t(spark, root, "http_records"))
 
 
+def cell_busy_hour(spark: SparkSession, root: str) -> DataFrame:
+    return traffic.cell_busy_hour(_t(spark, root, "http_records"))
+
+
+def app_category_share_by_plan(spark: SparkSession, root: str) -> DataFrame:
+    return profile.app_category_share_by_plan(_t(spark, root, "contracts"),
+                                              _t(spark, root, "http_records"))
+
+
 def slow_download_cells(spark: SparkSession, root: str) -> DataFrame:
     return traffic.slow_download_cells(_t(spark, root, "http_records"))
 
