@@ -72,3 +72,22 @@ def test_site_lookup_is_broadcast_for_small_cell_lists(spark, sf01):
     df = jobs.radio_quality(spark, sf01)
     df.collect()
     assert "BroadcastHashJoin" in _plan(df) or "BroadcastHashJoin" in df._jdf.queryExecution().toString()
+
+
+def test_latest_contract_trims_to_top_row_before_the_shuffle(spark, sf01):
+    df = jobs.latest_contract(spark, sf01)
+    df.collect()
+    final = _plan(df).split("== Initial Plan ==")[0]
+    exchange_at = final.find("Exchange hashpartitioning(msisdn")
+    assert exchange_at > 0
+    # the partial limit sits below (after, in the printed tree) the exchange
+    assert "WindowGroupLimit" in final[exchange_at:]
+
+
+def test_profile_pushes_null_key_filters_into_scans(spark, sf01):
+    text = jobs.subscriber_profile(spark, sf01)._jdf.queryExecution().executedPlan().toString()
+    scans = [line for line in text.splitlines() if "FileScan parquet" in line or "Scan parquet" in line]
+    http = [s for s in scans if "first_packet_latency" in s]
+    assert http and all("isnotnull(msisdn" in s for s in http)
+    meas = [s for s in scans if "rsrq" in s]
+    assert meas and all("isnotnull(imsi" in s for s in meas)
