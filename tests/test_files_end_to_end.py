@@ -59,3 +59,13 @@ def test_sql_over_registered_views(spark, sf001):
     register_views({n: read_table(spark, table_path(sf001, n), n) for n in ("sites", "measurements")})
     n = spark.sql("SELECT count(*) FROM measurements m LEFT JOIN sites s ON m.eci = s.eci").first()[0]
     assert n >= spark.table("measurements").count()
+
+
+def test_command_line_batch(spark, sf001):
+    from cellscope.plans import nightly
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    csv = _export_csv(read_table(spark, table_path(sf001, "billing"), "billing"), "billing", folder)
+    rows = nightly.main(["--inputs", sf001, "--input", f"billing=csv:{csv}",
+                         "--output", os.path.join(folder, "out"), "--as-of", "2018-06-01"], spark)
+    expected = nightly_reports(spark, sf001, os.path.join(folder, "ref"))
+    assert sorted(rows) == sorted(map(tuple, expected.collect()))
