@@ -51,9 +51,8 @@ def latest_contract(contracts: DataFrame) -> DataFrame:
     beats NULL); ties go to the greater contract_start, then billing_date,
     then agreement_id.  Rows still tied are copies of each other.
     """
-    return latest_per_key(
-        contracts, ["msisdn"],
-        contract_order("contract_end", "contract_start", "billing_date", "agreement_id")).select(*LATEST_CONTRACT_COLUMNS)
+    order = contract_order("contract_end", "contract_start", "billing_date", "agreement_id")
+    return latest_per_key(contracts, ["msisdn"], order).select(*LATEST_CONTRACT_COLUMNS)
 
 
 def subscriber_age(contracts: DataFrame, as_of: _dt.date | str | None = None) -> DataFrame:
