@@ -201,10 +201,15 @@ def rsrp_quantiles_by_cell(measurements: DataFrame, accuracy: int = 10_000) -> D
                       F.col("q")[2].alias("p90"))
 
 
-def approx_cell_subscribers(measurements: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Samples and an approximate count of distinct SIMs per cell and arrival day
-    (HyperLogLog++ with relative standard deviation ``rsd``)."""
-    sims = F.approx_count_distinct(F.when(is_present("imsi"), F.col("imsi")), rsd)
+def approx_cell_subscribers(measurements: DataFrame, lg_config_k: int = 14) -> DataFrame:
+    """Samples and an approximate count of distinct SIMs per cell and arrival day.
+
+    A HyperLogLog sketch (DataSketches, 2^lg_config_k buckets, exact while
+    small) per group, merged map-side; at lg_config_k=14 the relative
+    standard error is about 0.8%.
+    """
+    sims = F.hll_sketch_estimate(
+        F.hll_sketch_agg(F.when(is_present("imsi"), F.col("imsi")), lg_config_k))
     return measurements.groupBy("eci", "ds").agg(
         F.count(F.lit(1)).alias("samples"), sims.cast("double").alias("approx_sims")
     )

@@ -337,9 +337,15 @@ def latency_quantiles_by_app(http: DataFrame, accuracy: int = 10_000) -> DataFra
     return agg.select("app_type", "samples", F.col("q")[0].alias("p50"), F.col("q")[1].alias("p95"))
 
 
-def approx_daily_active_subscribers(http: DataFrame, rsd: float = 0.005) -> DataFrame:
-    """Records and an approximate distinct count of active numbers per UTC day."""
-    subs = F.approx_count_distinct(F.when(nonempty("msisdn"), F.col("msisdn")), rsd)
+def approx_daily_active_subscribers(http: DataFrame, lg_config_k: int = 16) -> DataFrame:
+    """Records and an approximate distinct count of active numbers per UTC day.
+
+    A HyperLogLog sketch (DataSketches, 2^lg_config_k buckets, exact while
+    small) per day and task, merged after the shuffle; at lg_config_k=16 the
+    relative standard error is about 0.4%.
+    """
+    subs = F.hll_sketch_estimate(
+        F.hll_sketch_agg(F.when(nonempty("msisdn"), F.col("msisdn")), lg_config_k))
     return http.groupBy(_day(http)).agg(
         F.count(F.lit(1)).alias("records"), subs.cast("double").alias("approx_subscribers"))
 
