@@ -146,7 +146,7 @@ def record_dedup_stream(records: DataFrame, output: str, checkpoint: str,
                         available_now: bool = True) -> StreamingQuery:
     """Each distinct row once, however late its repeat arrives."""
     cols = records.columns
-    digest = F.sha2(F.to_json(F.struct(*[F.col(c) for c in cols])), 256)
+    digest = F.unhex(F.sha2(F.to_json(F.struct(*[F.col(c) for c in cols])), 256))
     distinct = records.withColumn("_row", digest).dropDuplicates(["_row"]).select(*cols)
     w = (distinct.writeStream.outputMode("append").format("parquet")
          .option("path", output).option("checkpointLocation", checkpoint))
