@@ -14,62 +14,60 @@ from collections.abc import Mapping
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-ALL = "*"
-
-# Category code book: app_type -> subtypes ("*" = every subtype; "a-b" = a range).
-CATEGORIES: dict[str, dict[int, str]] = {
-    "shopping": {9: ALL,
-                 15: "3,6,8,11,14-16,26,64,69-71,81,91-93,97,98,101,102,104",
-                 17: "2,98"},
-    "news": {2: "2,19,34,44-48,53,54,56-60,62,63",
-             15: "30-47,76-80"},
-    "games": {8: ALL,
-              15: "117-126",
-              17: "32,85"},
-    "video": {5: ALL,
-              12: "2,6,7,10-12,15,21-23,25",
-              17: "30,51,99",
-              19: "52,76,111"},
-    "social": {1: ALL, 3: ALL, 11: ALL, 13: ALL, 14: ALL,
-               17: "3,19,28,71,76,81,92",
-               19: "18,119"},
+ALL = None
+
+# Category code book: app_type -> the app_subtype codes it covers (ALL = every subtype).
+CATEGORIES: dict[str, dict[int, tuple[int, ...] | None]] = {
+    "shopping": {
+        9: ALL,
+        15: (3, 6, 8, 11, 14, 15, 16, 26, 64, 69, 70, 71, 81, 91, 92, 93, 97, 98, 101, 102, 104),
+        17: (2, 98),
+    },
+    "news": {
+        2: (2, 19, 34, 44, 45, 46, 47, 48, 53, 54, 56, 57, 58, 59, 60, 62, 63),
+        15: (30, 31, 32, 33, 34, 35, 36, 37, 38, 39, 40, 41, 42, 43, 44, 45, 46, 47,
+             76, 77, 78, 79, 80),
+    },
+    "games": {
+        8: ALL,
+        15: (117, 118, 119, 120, 121, 122, 123, 124, 125, 126),
+        17: (32, 85),
+    },
+    "video": {
+        5: ALL,
+        12: (2, 6, 7, 10, 11, 12, 15, 21, 22, 23, 25),
+        17: (30, 51, 99),
+        19: (52, 76, 111),
+    },
+    "social": {
+        1: ALL, 3: ALL, 11: ALL, 13: ALL, 14: ALL,
+        17: (3, 19, 28, 71, 76, 81, 92),
+        19: (18, 119),
+    },
 }
 OTHER_TYPES = (4, 6, 7, 10, 16, 18)     # whole types counted as other
 OTHER_SUBTYPED = (2, 12, 15, 17, 19)    # types whose unlisted subtypes count as other
-ALSO_OTHER = {19: "18,119"}             # listed subtypes that also count as other
+ALSO_OTHER = {19: (18, 119)}            # listed subtypes that also count as other
 
 CATEGORY_ORDER = ("shopping", "news", "games", "video", "social", "other")
 
 
-def expand_codes(spec: str) -> list[int]:
-    """'3,6,14-16' -> [3, 6, 14, 15, 16]."""
-    out: list[int] = []
-    for part in spec.split(","):
-        part = part.strip()
-        if "-" in part:
-            lo, hi = part.split("-")
-            out.extend(range(int(lo), int(hi) + 1))
-        elif part:
-            out.append(int(part))
-    return out
-
-
-def _codes_sql(codes: list[int] | set[int]) -> str:
+def _codes_sql(codes) -> str:
     return ", ".join(str(c) for c in sorted(codes))
 
 
-def category_sql(rules: Mapping[int, str], t: str = "t", st: str = "st") -> str:
+def category_sql(rules: Mapping[int, tuple[int, ...] | None], t: str = "t", st: str = "st") -> str:
     """SQL predicate for one category over type column ``t`` and subtype ``st``."""
     terms = [
-        f"({t} = {k})" if spec == ALL else f"({t} = {k} AND {st} IN ({_codes_sql(expand_codes(spec))}))"
-        for k, spec in rules.items()
+        f"({t} = {k})" if codes is ALL else f"({t} = {k} AND {st} IN ({_codes_sql(codes)}))"
+        for k, codes in rules.items()
     ]
     return " OR ".join(terms)
 
 
 def other_sql(t: str = "t", st: str = "st", exclusive: bool = False,
               null_subtype_is_other: bool = False,
-              categories: Mapping[str, Mapping[int, str]] = CATEGORIES) -> str:
+              categories: Mapping[str, Mapping[int, tuple[int, ...] | None]] = CATEGORIES) -> str:
     """SQL predicate for the 'other' category.
 
     ``null_subtype_is_other`` makes a missing subtype fall outside every
@@ -80,10 +78,10 @@ def other_sql(t: str = "t", st: str = "st", exclusive: bool = False,
     for k in OTHER_SUBTYPED:
         listed: set[int] = set()
         for rules in categories.values():
-            if k in rules and rules[k] != ALL:
-                listed.update(expand_codes(rules[k]))
+            if rules.get(k, ALL) is not ALL:
+                listed.update(rules[k])
         if not exclusive and k in ALSO_OTHER:
-            listed -= set(expand_codes(ALSO_OTHER[k]))
+            listed -= set(ALSO_OTHER[k])
         outside = f"{st} NOT IN ({_codes_sql(listed)})"
         if null_subtype_is_other:
             outside = f"coalesce({outside}, true)"

@@ -17,7 +17,7 @@ from cellscope.functions import (
     text_timestamp,
     whole_hours_between,
 )
-from cellscope.operators.categories import CATEGORY_ORDER, category_flags, expand_codes
+from cellscope.operators.categories import CATEGORIES, CATEGORY_ORDER, category_flags
 
 
 def one_col(spark, values, expr, dtype="string"):
@@ -101,5 +101,8 @@ def test_null_subtype_counts_nowhere_unless_blank_reading(spark):
     assert blank == [True, True, True]
 
 
-def test_expand_codes():
-    assert expand_codes("3,6,14-16") == [3, 6, 14, 15, 16]
+def test_code_book_lists_are_ascending_and_distinct():
+    for rules in CATEGORIES.values():
+        for codes in rules.values():
+            if codes is not None:
+                assert list(codes) == sorted(set(codes))
