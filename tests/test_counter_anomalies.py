@@ -33,3 +33,23 @@ def test_each_anomaly_is_reported_once_per_row_and_pair(spark):
         ("wcdma", "r1/10", T, "cs_rab_ok", 1.0, -2.0),
         ("lte", "100/1", T, "ul_lost", 7.0, 5.0),
     ])
+
+
+def test_sim_number_map_takes_first_and_last_readable_release(spark):
+    from cellscope.operators import signalling
+    from cellscope.sources.layouts import SIGNALLING
+    # signalling rows made up for the test
+    rows = [
+        ("1", "46001", "1300", "i", "21", "2018-03-01 10:00:00.500", "20"),
+        ("1", "46001", "1300", "i", "5", "2018-03-02 09:00:00.000", "4"),
+        ("1", "46001", "1300", "i", "5", "2018-03-03 09:00:00.000000.000", "4"),
+        ("1", "46001", "1300", "i", "5", "", "4"),
+        ("1", "46002", "1300", "i", "5", None, "4"),
+        ("1", " ", "1300", "i", "5", "2018-03-01 10:00:00.500", "4"),
+    ]
+    df = spark.createDataFrame([r + (None,) * 4 + ("20180301", "10", "0371") for r in rows], SIGNALLING)
+    got = sorted(tuple(r) for r in signalling.imsi_msisdn_map(df).collect())
+    assert got == [
+        ("46001", "1300", 4, dt.datetime(2018, 3, 1, 10, 0, 0, 500000), dt.datetime(2018, 3, 2, 9)),
+        ("46002", "1300", 1, None, None),
+    ]
