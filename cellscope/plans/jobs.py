@@ -42,6 +42,14 @@ def lte_kpi_report(spark: SparkSession, root: str) -> DataFrame:
     return reports.read_report(spark, path, reports.LTE_REPORT)
 
 
+def csv_report_roundtrip(spark: SparkSession, root: str) -> DataFrame:
+    """The 4G report written as one sorted CSV file in a folder of its own and
+    read back with its declared schema."""
+    path = work_path(spark, root, "reports", "roundtrip_4g")
+    reports.write_lte_report(_t(spark, root, "lte_counters"), path)
+    return reports.read_report(spark, path, reports.LTE_REPORT)
+
+
 def gsm_kpis(spark: SparkSession, root: str) -> DataFrame:
     return network.gsm_kpis(_t(spark, root, "gsm_counters"))
 
