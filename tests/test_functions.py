@@ -1,4 +1,7 @@
-"""Hand-worked cases for code parsing, dates, rounding and categories."""
+"""Hand-worked cases for code parsing, dates, rounding and categories.
+
+All codes, birthdays and times below are made up for the tests.
+"""
 
 from __future__ import annotations
 

@@ -1,4 +1,7 @@
-"""Parsing helpers against plain-Python definitions over generated text."""
+"""Parsing helpers against plain-Python definitions over generated text.
+
+The text is generated for the tests, including deliberately malformed values.
+"""
 
 from __future__ import annotations
 

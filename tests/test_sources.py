@@ -1,5 +1,5 @@
 """File round trips: CSV exports with export headers, TSV record feeds,
-and single-file sorted reports."""
+and single-file sorted reports.  The file contents are made up for the tests."""
 
 from __future__ import annotations
 
