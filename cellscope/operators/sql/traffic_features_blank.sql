@@ -22,16 +22,16 @@ SELECT msisdn,
   coalesce(CAST(round(CAST(CAST(CAST(round(CAST(CAST((count(*) FILTER (WHERE large AND CAST(round(CAST(CAST(data_dl / (NULLIF(last_content_latency, 0) / 1000.0) AS VARCHAR) AS DECIMAL(38,20)), 2) AS DOUBLE) < 500000)) / NULLIF(count(*) FILTER (WHERE large), 0) AS VARCHAR) AS DECIMAL(38,20)), 4) AS DOUBLE) * 100 AS VARCHAR) AS DECIMAL(38,20)), 2) AS DOUBLE), 0.0) AS slow_download_pct,
   CAST(round(CAST(CAST((count(*) FILTER (WHERE pay AND responded)) / NULLIF(count(*) FILTER (WHERE pay), 0) * 100 AS VARCHAR) AS DECIMAL(38,20)), 2) AS DOUBLE) AS pay_response_pct,
   CAST(round(CAST(CAST((count(*) FILTER (WHERE pay AND displayed)) / NULLIF(count(*) FILTER (WHERE pay), 0) * 100 AS VARCHAR) AS DECIMAL(38,20)), 2) AS DOUBLE) AS pay_display_pct,
-  CAST(round(CAST(CAST(sum(setup + first_packet_latency) FILTER (WHERE pay AND responded) / NULLIF(count(*) FILTER (WHERE pay AND responded), 0) AS VARCHAR) AS DECIMAL(38,20)), 2) AS DOUBLE) AS pay_response_latency,
-  CAST(round(CAST(CAST(sum(setup + last_content_latency) FILTER (WHERE pay AND displayed) / NULLIF(count(*) FILTER (WHERE pay AND displayed), 0) AS VARCHAR) AS DECIMAL(38,20)), 2) AS DOUBLE) AS pay_display_latency,
+  CAST(round(CAST(CAST(coalesce(sum(setup + first_packet_latency) FILTER (WHERE pay AND responded), 0) / NULLIF(count(*) FILTER (WHERE pay AND responded), 0) AS VARCHAR) AS DECIMAL(38,20)), 2) AS DOUBLE) AS pay_response_latency,
+  CAST(round(CAST(CAST(coalesce(sum(setup + last_content_latency) FILTER (WHERE pay AND displayed), 0) / NULLIF(count(*) FILTER (WHERE pay AND displayed), 0) AS VARCHAR) AS DECIMAL(38,20)), 2) AS DOUBLE) AS pay_display_latency,
   CAST(round(CAST(CAST((count(*) FILTER (WHERE im AND responded)) / NULLIF(count(*) FILTER (WHERE im), 0) * 100 AS VARCHAR) AS DECIMAL(38,20)), 2) AS DOUBLE) AS im_response_pct,
   CAST(round(CAST(CAST((count(*) FILTER (WHERE im AND displayed)) / NULLIF(count(*) FILTER (WHERE im), 0) * 100 AS VARCHAR) AS DECIMAL(38,20)), 2) AS DOUBLE) AS im_display_pct,
-  CAST(round(CAST(CAST(sum(setup + first_packet_latency) FILTER (WHERE im AND responded) / NULLIF(count(*) FILTER (WHERE im AND responded), 0) AS VARCHAR) AS DECIMAL(38,20)), 2) AS DOUBLE) AS im_response_latency,
-  CAST(round(CAST(CAST(sum(setup + last_content_latency) FILTER (WHERE im AND displayed) / NULLIF(count(*) FILTER (WHERE im AND displayed), 0) AS VARCHAR) AS DECIMAL(38,20)), 2) AS DOUBLE) AS im_display_latency,
+  CAST(round(CAST(CAST(coalesce(sum(setup + first_packet_latency) FILTER (WHERE im AND responded), 0) / NULLIF(count(*) FILTER (WHERE im AND responded), 0) AS VARCHAR) AS DECIMAL(38,20)), 2) AS DOUBLE) AS im_response_latency,
+  CAST(round(CAST(CAST(coalesce(sum(setup + last_content_latency) FILTER (WHERE im AND displayed), 0) / NULLIF(count(*) FILTER (WHERE im AND displayed), 0) AS VARCHAR) AS DECIMAL(38,20)), 2) AS DOUBLE) AS im_display_latency,
   CAST(round(CAST(CAST((count(*) FILTER (WHERE pay AND connected)) / NULLIF(count(*) FILTER (WHERE pay AND tcp), 0) * 100 AS VARCHAR) AS DECIMAL(38,20)), 2) AS DOUBLE) AS pay_tcp_pct,
-  CAST(round(CAST(CAST(sum(handshake) FILTER (WHERE pay AND connected) / NULLIF(count(*) FILTER (WHERE pay AND connected), 0) AS VARCHAR) AS DECIMAL(38,20)), 2) AS DOUBLE) AS pay_tcp_latency,
+  CAST(round(CAST(CAST(coalesce(sum(handshake) FILTER (WHERE pay AND connected), 0) / NULLIF(count(*) FILTER (WHERE pay AND connected), 0) AS VARCHAR) AS DECIMAL(38,20)), 2) AS DOUBLE) AS pay_tcp_latency,
   CAST(round(CAST(CAST((count(*) FILTER (WHERE im AND connected)) / NULLIF(count(*) FILTER (WHERE im AND tcp), 0) * 100 AS VARCHAR) AS DECIMAL(38,20)), 2) AS DOUBLE) AS im_tcp_pct,
-  CAST(round(CAST(CAST(sum(handshake) FILTER (WHERE im AND connected) / NULLIF(count(*) FILTER (WHERE im AND connected), 0) AS VARCHAR) AS DECIMAL(38,20)), 2) AS DOUBLE) AS im_tcp_latency,
+  CAST(round(CAST(CAST(coalesce(sum(handshake) FILTER (WHERE im AND connected), 0) / NULLIF(count(*) FILTER (WHERE im AND connected), 0) AS VARCHAR) AS DECIMAL(38,20)), 2) AS DOUBLE) AS im_tcp_latency,
   count(*) FILTER (WHERE coalesce(t = 9 OR (t = 15 AND st IN (3,6,8,11,14,15,16,26,64,69,70,71,81,91,92,93,97,98,101,102,104)) OR (t = 17 AND st IN (2,98)), false)) AS shopping_count,
   count(*) FILTER (WHERE coalesce((t = 2 AND st IN (2,19,34,44,45,46,47,48,53,54,56,57,58,59,60,62,63)) OR (t = 15 AND st IN (30,31,32,33,34,35,36,37,38,39,40,41,42,43,44,45,46,47,76,77,78,79,80)), false)) AS news_count,
   count(*) FILTER (WHERE coalesce(t = 8 OR (t = 15 AND st IN (117,118,119,120,121,122,123,124,125,126)) OR (t = 17 AND st IN (32,85)), false)) AS games_count,

@@ -128,10 +128,12 @@ def _latency_mean(cond: Column, value: Column, blank: bool) -> Column:
     """Mean of value over rows where cond holds.
 
     ``blank``: a row whose value is NULL (a NULL latency term) still counts
-    in the denominator but adds nothing to the sum.
+    in the denominator but adds nothing to the sum, so when every such row
+    has a NULL term the mean is 0; it is NULL only when no row qualifies.
     """
     if blank:
-        return F.round(ratio(F.sum(F.when(cond, value)), F.count_if(cond)), 2)
+        total = F.coalesce(F.sum(F.when(cond, value)), F.lit(0))
+        return F.round(ratio(total, F.count_if(cond)), 2)
     return F.round(F.avg(F.when(cond, value)), 2)
 
 
