@@ -109,3 +109,22 @@ def test_code_book_lists_are_ascending_and_distinct():
         for codes in rules.values():
             if codes is not None:
                 assert list(codes) == sorted(set(codes))
+
+
+def test_blank_reading_latency_mean_is_zero_when_every_term_is_missing(spark):
+    import datetime as _dt
+    from cellscope.operators.traffic import traffic_features
+    from cellscope.sources.layouts import HTTP_RECORDS
+    t = _dt.datetime(2018, 3, 1, 10)
+    base = {f.name: None for f in HTTP_RECORDS.fields}
+    base.update(starttime=t, endtime=t, ds="20180301", hs="10", app_type="9", http_status="200",
+                first_packet_latency=100, last_content_latency=200, l4_protocol="1")
+    # one payment record whose handshake terms are missing, and one record of another app
+    rows = [dict(base, msisdn="1"), dict(base, msisdn="1", app_type="5")]
+    df = spark.createDataFrame([tuple(r[f.name] for f in HTTP_RECORDS.fields) for r in rows],
+                               HTTP_RECORDS)
+    blank = traffic_features(df, missing="blank").first()
+    null = traffic_features(df).first()
+    assert blank.pay_response_latency == 0.0 and blank.pay_display_latency == 0.0
+    assert null.pay_response_latency == 100.0 and null.pay_display_latency == 200.0
+    assert blank.im_response_latency is None
