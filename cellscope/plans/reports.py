@@ -11,7 +11,7 @@ from __future__ import annotations
 import datetime as _dt
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
     BooleanType,
@@ -63,26 +63,31 @@ def read_report(spark: SparkSession, path: str, schema: StructType) -> DataFrame
             .csv(path))
 
 
-def write_gsm_report(counters: DataFrame, path: str) -> None:
+def _observed(df: DataFrame, observation: Observation | None) -> DataFrame:
+    return df if observation is None else df.observe(observation, F.count(F.lit(1)).alias("rows"))
+
+
+def write_gsm_report(counters: DataFrame, path: str, observation: Observation | None = None) -> None:
     """2G report, rows by lac text then ci number."""
-    write_report(gsm_kpis(counters), path, order_by=["lac", "ci"])
+    write_report(_observed(gsm_kpis(counters), observation), path, order_by=["lac", "ci"])
 
 
-def write_wcdma_report(counters: DataFrame, path: str) -> None:
+def write_wcdma_report(counters: DataFrame, path: str, observation: Observation | None = None) -> None:
     """3G report, rows by rnc_id then wbts_id as text ('10' before '9')."""
-    write_report(wcdma_kpis(counters), path, order_by=["rnc_id", "wbts_id"])
+    write_report(_observed(wcdma_kpis(counters), observation), path, order_by=["rnc_id", "wbts_id"])
 
 
-def write_lte_report(counters: DataFrame, path: str) -> None:
+def write_lte_report(counters: DataFrame, path: str, observation: Observation | None = None) -> None:
     """4G report, rows by enb_id then cell_id as text."""
-    write_report(lte_kpis(counters), path, order_by=["enb_id", "cell_id"])
+    write_report(_observed(lte_kpis(counters), observation), path, order_by=["enb_id", "cell_id"])
 
 
-def write_profile_report(profile: DataFrame, path: str, single_file: bool = True) -> None:
+def write_profile_report(profile: DataFrame, path: str, single_file: bool = True,
+                         observation: Observation | None = None) -> None:
     """The profile is unordered; by default one writer task receives the
     shuffled rows, so the report is one file.  ``single_file=False`` lets
     every task write its own part, for profiles too large for one writer."""
-    write_report(profile, path, single_file=single_file)
+    write_report(_observed(profile, observation), path, single_file=single_file)
 
 
 def _input(spark: SparkSession, inputs: Mapping[str, object], name: str) -> DataFrame:
@@ -108,22 +113,16 @@ def nightly_reports(spark: SparkSession, inputs: Mapping[str, object] | str, out
         inputs = {n: table_path(inputs, n) for n in NIGHTLY_INPUTS}
     t = {n: _input(spark, inputs, n) for n in NIGHTLY_INPUTS}
     out = output_dir.rstrip("/")
-    paths = {
-        "kpi_2g": (f"{out}/kpi_2g", GSM_REPORT),
-        "kpi_3g": (f"{out}/kpi_3g", WCDMA_REPORT),
-        "kpi_4g": (f"{out}/kpi_4g", LTE_REPORT),
-        "profile": (f"{out}/profile", PROFILE_REPORT),
-    }
-    write_gsm_report(t["gsm_counters"], paths["kpi_2g"][0])
-    write_wcdma_report(t["wcdma_counters"], paths["kpi_3g"][0])
-    write_lte_report(t["lte_counters"], paths["kpi_4g"][0])
+    # Rows are counted while they are written (observed metrics), so no
+    # report is read back just to count it.
+    seen = {name: Observation(name) for name in ("kpi_2g", "kpi_3g", "kpi_4g", "profile")}
+    write_gsm_report(t["gsm_counters"], f"{out}/kpi_2g", seen["kpi_2g"])
+    write_wcdma_report(t["wcdma_counters"], f"{out}/kpi_3g", seen["kpi_3g"])
+    write_lte_report(t["lte_counters"], f"{out}/kpi_4g", seen["kpi_4g"])
     profile = subscriber_profile(t["contracts"], t["billing"], t["http_records"],
                                  t["signalling"], t["measurements"], t["sites"], as_of=as_of,
                                  **profile_options)
-    write_profile_report(profile, paths["profile"][0], single_file=profile_single_file)
-    counts = None
-    for name, (path, schema) in paths.items():
-        c = read_report(spark, path, schema).agg(F.count(F.lit(1)).alias("row_count")) \
-            .select(F.lit(name).alias("report"), "row_count")
-        counts = c if counts is None else counts.unionByName(c)
-    return counts
+    write_profile_report(profile, f"{out}/profile", single_file=profile_single_file,
+                         observation=seen["profile"])
+    counts = [(name, int(obs.get["rows"])) for name, obs in seen.items()]
+    return spark.createDataFrame(counts, "report string, row_count bigint")
