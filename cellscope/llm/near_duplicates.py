@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cellscope.llm import setsketch
-from cellscope.llm.components import components
+from cellscope.llm.components import components, in_few_tasks
 from cellscope.llm.text import mix, shingle_hashes, slices, word_hashes
 
 SHINGLE_WORDS = 5
@@ -24,6 +24,10 @@ BANDS = 24
 SMALL_BUCKET = 8
 #: Candidates go on to the comparison of full sets unless their estimate lies this far below the threshold (six deviations).
 MARGIN = 0.22
+#: Hash slots that mark the texts to compare; this bounds what is broadcast, whatever the number of texts.
+SLOTS = 1 << 20
+#: Pairs of texts that are unpacked at once.
+PAIRS = 128
 
 
 def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -62,7 +66,7 @@ def _verified(threshold: float):
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         recent = lru_cache(maxsize=4)(_shingles)
-        for batch in batches:
+        for batch in (b.slice(i, PAIRS) for b in batches for i in range(0, b.num_rows, PAIRS)):
             out = []
             for a, b, hub, x, y in zip(*(batch.column(c).to_pylist() for c in ("a", "b", "hub", "text_a", "text_b")), strict=True):
                 x, y = _shingles(x), recent(y)
@@ -71,7 +75,7 @@ def _verified(threshold: float):
                 rest = np.setdiff1d(x, both, assume_unique=True) if hub else x[:0]
                 out.append((a, b, linked, mix(rest ^ np.uint64(int.from_bytes(b[:8], "little"))).view(np.int64)))
             yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(
-                zip(*out, strict=True) if out else [()] * 4, (pa.binary(), pa.binary(), pa.bool_(), pa.list_(pa.int64())), strict=True)],
+                zip(*out, strict=True), (pa.binary(), pa.binary(), pa.bool_(), pa.list_(pa.int64())), strict=True)],
                 ["a", "b", "linked", "rest"])
 
     return compare
@@ -124,20 +128,24 @@ def near_duplicates(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     members = sets.select("content", band.alias("bucket"))
     shared = members.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1")
     buckets = members.join(shared, "bucket").checkpoint()
-    weights = buckets.groupBy("content").agg(F.sum("size").alias("weight"))
+    weights = buckets.groupBy("content").agg(F.sum("size").alias("weight")).checkpoint()
     buckets = buckets.drop("size").join(weights, "content").withColumn("component", F.col("content"))
     texts, links = None, spark.createDataFrame([], "a binary, b binary")
     groups = links.selectExpr("a node", "b component")
-    while True:
-        pairs = _candidates(buckets)
+    while size := buckets.count():
+        pairs = in_few_tasks(_candidates(in_few_tasks(buckets, size)), size)
         for side in ("a", "b"):
             pairs = pairs.join(sets.select(F.col("content").alias(side), F.col("n").alias(f"n_{side}"), F.col("registers").alias(f"registers_{side}")), side)
+            pairs = in_few_tasks(pairs, size)
         pairs = pairs.mapInArrow(_estimated(threshold), "a binary, b binary, hub boolean").checkpoint()
         if texts is None:
             wanted = pairs.select("a").union(pairs.select("b")).distinct().withColumnRenamed("a", "content")
             chosen = sketches.join(wanted, "content", "left_semi").groupBy("content").agg(F.min(F.struct("doc_id", "text_hash")).alias("row"))
             chosen = chosen.select("content", F.col("row.doc_id").alias("id"), F.col("row.text_hash").alias("hash"))
-            texts = docs.join(chosen, docs.doc_id.eqNullSafe(chosen.id) & (docs.text_hash == chosen.hash))
+            slot = F.pmod("text_hash", F.lit(SLOTS))  # texts of other slots need no shuffle
+            slots = chosen.select(F.pmod("hash", F.lit(SLOTS)).alias("slot")).distinct()
+            texts = docs.join(F.broadcast(slots), slot == slots.slot, "left_semi")
+            texts = texts.join(chosen, docs.doc_id.eqNullSafe(chosen.id) & (docs.text_hash == chosen.hash))
             texts = texts.select("content", "text").dropDuplicates(["content"]).checkpoint()
         for side in ("a", "b"):
             pairs = pairs.join(texts.select(F.col("content").alias(side), F.col("text").alias(f"text_{side}")), side)
@@ -151,8 +159,6 @@ def near_duplicates(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
         rest = rest.join(groups.withColumnRenamed("node", "content"), "content", "left").withColumn("component", F.coalesce("component", "content"))
         split = rest.groupBy("bucket").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x <> y").select("bucket")
         buckets = rest.join(split, "bucket").join(weights, "content").checkpoint()
-        if buckets.isEmpty():
-            break
     ends = sets.select(F.col("content").alias("node"), "first_id").join(groups, "node", "left")
     ends = ends.withColumn("component", F.coalesce("component", "node"))
     least = ends.groupBy("component").agg(F.min("first_id").alias("component_id"))
