@@ -140,13 +140,16 @@ def train(texts: pa.Array, quality: np.ndarray) -> QualityModel:
     return model
 
 
-def fit_quality(labelled: DataFrame, rows: int = TRAINING_ROWS) -> QualityModel:
-    """Train on at most rows documents of labelled (doc_id, text, quality), picked by a hash of doc_id.
+def fit_quality(docs: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS) -> QualityModel:
+    """Train on at most rows documents of docs (doc_id, text, ...) that labels (doc_id, quality, ...) marks.
 
-    Only this bounded sample reaches the driver. Rows without a label or a text are passed over.
+    They are picked by a hash of doc_id, and only this bounded sample is broadcast and reaches
+    the driver. NULL labels and texts are passed over.
     """
-    sample = labelled.where("quality IS NOT NULL AND text IS NOT NULL").select("text", F.col("quality").cast("int").alias("quality"), F.xxhash64("doc_id").alias("place"))
-    sample = sample.orderBy("place", "text").limit(rows).select("text", "quality").toArrow()
+    place = F.xxhash64("doc_id")
+    chosen = labels.where("quality IS NOT NULL").select("doc_id", F.col("quality").cast("int").alias("quality")).orderBy(place, "doc_id").limit(rows)
+    sample = docs.where("text IS NOT NULL").select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
+    sample = sample.orderBy(place, "doc_id", "text").limit(rows).select("text", "quality").toArrow()
     return train(sample["text"].combine_chunks(), sample["quality"].to_numpy())
 
 

@@ -31,10 +31,6 @@ def _fold(folds: int) -> Column:
     return F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds
 
 
-def _labelled(spark: SparkSession, folder: str) -> DataFrame:
-    return _read(spark, folder, "documents").select("doc_id", "text").join(_read(spark, folder, "labels"), "doc_id")
-
-
 def best_matching_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """The five best matches of every fiftieth embedding among all others."""
     vectors = _read(spark, folder, "embeddings")
@@ -59,14 +55,14 @@ def embedding_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
 
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Quality of every document, learned from two thirds of the labels."""
-    model = quality.fit_quality(_labelled(spark, folder).where(_fold(3) != 1))
+    model = quality.fit_quality(_read(spark, folder, "documents"), _read(spark, folder, "labels").where(_fold(3) != 1))
     scores = quality.score_quality(_read(spark, folder, "documents"), model)
     return _judged(scores, _fold(3) == 1, "quality_score")
 
 
 def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     """Toxicity of every document, learned from four fifths of the labels."""
-    model = toxicity.fit_toxicity(_labelled(spark, folder).where(_fold(5) != 0))
+    model = toxicity.fit_toxicity(_read(spark, folder, "documents"), _read(spark, folder, "labels").where(_fold(5) != 0))
     return _judged(toxicity.score_toxicity(_read(spark, folder, "documents"), model), _fold(5) == 0, "toxicity")
 
 
