@@ -11,7 +11,7 @@ import pyarrow as pa
 from tokenizers import Tokenizer
 
 #: Words remembered by a process; beyond that it starts anew.
-CACHED_WORDS = 1_500_000
+CACHED_WORDS = 800_000
 #: Characters of the texts encoded at once.
 SLICE_CHARS = 1 << 21
 
