@@ -47,7 +47,7 @@ class FrequencyTable:
         excess = int(scaled.sum()) - (1 << BITS)
         if excess > 0:  # many rare ids were raised to 1; the frequent ones make room in proportion
             order = np.argsort(-scaled)
-            room = scaled[order] - 1
+            room = np.maximum(scaled[order] - 1, 0)
             if room.sum() < excess:
                 raise ValueError(f"more than {1 << BITS} distinct ids")
             cut = np.minimum(room, np.ceil(room * (excess / room.sum())).astype(np.int64))
