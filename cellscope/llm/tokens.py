@@ -5,15 +5,18 @@ from __future__ import annotations
 import os
 import re
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 from tokenizers import Tokenizer
 
 #: Words remembered by a process; beyond that it starts anew.
-CACHED_WORDS = 800_000
+CACHED_WORDS = 1_200_000
 #: Characters of the texts encoded at once.
 SLICE_CHARS = 1 << 21
+#: New words handed to the tokenizer at once.
+RUN = 1000
 
 _PIECE = re.compile(r"\s*\S+|\s+\Z")
 _SEPARATOR = re.compile("[\x1c-\x1f]")
@@ -41,10 +44,14 @@ class Encoder:
         new = [p for p in pieces if p not in self._known]
         if not new:
             return
-        found = [e.ids for e in self._tokenizer.encode_batch_fast(new, add_special_tokens=False)]
+        ids, lengths = [self._ids], []
+        for i in range(0, len(new), RUN):
+            run = self._tokenizer.encode(new[i : i + RUN], is_pretokenized=True, add_special_tokens=False)
+            ids.append(np.array(run.ids, np.uint32))
+            lengths.append(np.bincount(np.array(run.word_ids, np.int64), minlength=len(new[i : i + RUN])))
         self._known.update(zip(new, range(len(self._known), len(self._known) + len(new)), strict=True))
-        ends = self._starts[-1] + np.cumsum([len(x) for x in found])
-        self._ids = np.concatenate([self._ids, np.fromiter((i for x in found for i in x), np.uint32, ends[-1] - self._starts[-1])])
+        ends = self._starts[-1] + np.cumsum(np.concatenate(lengths))
+        self._ids = np.concatenate(ids)
         self._starts = np.concatenate([self._starts, ends])
 
     def encode(self, texts: list[str | None], end: int) -> tuple[np.ndarray, np.ndarray]:
@@ -54,7 +61,7 @@ class Encoder:
         pieces = [[] if not t else [t] if _SEPARATOR.search(t) else _PIECE.findall(t) for t in texts]
         self._learn(set().union(*pieces))
         known = self._known
-        place = np.fromiter((known[p] for row in pieces for p in row), np.int64, sum(map(len, pieces)))
+        place = np.fromiter(map(known.__getitem__, chain.from_iterable(pieces)), np.int64, sum(map(len, pieces)))
         lengths = self._starts[place + 1] - self._starts[place]
         ends = np.concatenate(([0], np.cumsum(lengths)))
         ids = self._ids[np.repeat(self._starts[place] - ends[:-1], lengths) + np.arange(ends[-1])]
