@@ -57,9 +57,12 @@ def link_radio(drops: DataFrame, radio: DataFrame) -> DataFrame:
     """Attach each SIM's radio quality to its (imsi, msisdn) pairs.
 
     Signalling is the only bridge from SIM to number: measurement SIMs never
-    seen in signalling give no row, and a NULL imsi matches nothing.
+    seen in signalling give no row, and a NULL imsi matches nothing.  Rows
+    without a SIM skip the join, since they would all meet in one task.
     """
-    return drops.join(radio, "imsi", "left").select("imsi", "msisdn", "drop_count", *RADIO_COLUMNS)
+    linked = drops.where("imsi IS NOT NULL").join(radio, "imsi", "left")
+    return linked.select("imsi", "msisdn", "drop_count", *RADIO_COLUMNS).unionByName(
+        drops.where("imsi IS NULL").select("imsi", "msisdn", "drop_count"), allowMissingColumns=True)
 
 
 def radio_identity_link(signalling: DataFrame, measurements: DataFrame, sites: DataFrame) -> DataFrame:

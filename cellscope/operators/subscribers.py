@@ -226,7 +226,8 @@ def subscriber_churn_signals(contracts: DataFrame, billing: DataFrame,
     and converted once.
     """
     snaps = F.broadcast(_latest_two(contracts, "billing_date"))
-    chosen = latest_per_key(contracts, ["msisdn", "billing_date"],
+    recent = contracts.join(snaps, "billing_date", "left_semi")
+    chosen = latest_per_key(recent, ["msisdn", "billing_date"],
                             contract_order("contract_end", "contract_start", "agreement_id"))
     plans = chosen.join(snaps, "billing_date").groupBy("msisdn").agg(
         F.max(F.when(F.col("rank") == 2, F.col("plan_name"))).alias("prev_plan"),

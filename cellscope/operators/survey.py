@@ -42,6 +42,36 @@ def promoter_score_by_plan(survey: DataFrame, contracts: DataFrame) -> DataFrame
     return respondents(survey).join(plans, "msisdn", "left").groupBy("plan_name").agg(*nps_measures())
 
 
+def experience_bands() -> dict[str, Column]:
+    """Band of each measure of experience; unknown without a value, or without any large download."""
+    def banded(measure: str, *limits: tuple[str, float], top: str = "high") -> Column:
+        value, band = F.col(measure), F.when(F.col(measure).isNull(), "unknown")
+        for name, limit in limits:
+            band = band.when(value < limit, name)
+        return band.otherwise(top)
+
+    response = (("low", 50), ("medium", 80))
+    return {
+        "pay_response_pct": banded("pay_response_pct", *response),
+        "im_response_pct": banded("im_response_pct", *response),
+        "download_rate": F.when(F.col("download_rate") == 0, "unknown").otherwise(banded("download_rate", ("low", 500))),
+        "avg_rsrp": banded("avg_rsrp", ("low", -115), ("medium", -105)),
+    }
+
+
+def promoter_score_by_experience(survey: DataFrame, profile: DataFrame) -> DataFrame:
+    """Net promoter score by bands of web response, download rate and signal strength.
+
+    Each respondent counts once per measure.  Of a number's SIMs the one with
+    the weakest signal counts; the other measures are the same for all of them.
+    """
+    bands = experience_bands()
+    measured = profile.groupBy("msisdn").agg(*[F.min(c).alias(c) for c in bands])
+    pairs = F.explode(F.array(*[F.struct(F.lit(m).alias("measure"), b.alias("band")) for m, b in bands.items()]))
+    rows = respondents(survey).join(measured, "msisdn", "left").select("score", pairs.alias("m")).select("score", "m.*")
+    return rows.groupBy("measure", "band").agg(*nps_measures())
+
+
 def drop_band(drops: Column) -> Column:
     return F.when(drops == 0, "0").when(drops <= 2, "1-2").otherwise("3+")
 

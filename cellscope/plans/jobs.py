@@ -341,6 +341,10 @@ def promoter_score_by_drops(spark: SparkSession, root: str) -> DataFrame:
                                           _t(spark, root, "signalling"), _t(spark, root, "sites"))
 
 
+def promoter_score_by_experience(spark: SparkSession, root: str) -> DataFrame:
+    return survey.promoter_score_by_experience(_t(spark, root, "survey_responses"), _profile(spark, root))
+
+
 def record_quality_report(spark: SparkSession, root: str) -> DataFrame:
     return quality.record_quality_report(_t(spark, root, "http_records"),
                                          _t(spark, root, "signalling"),

@@ -57,6 +57,12 @@ def _prep() -> list:
     ]
 
 
+def _fillable(train: DataFrame) -> DataFrame:
+    """Training rows in which a feature without any value is 0, since it has no median."""
+    counts = train.agg(*[F.count(c).alias(c) for c in FEATURES]).first()
+    return train.withColumns({c: F.lit(0.0) for c in FEATURES if not counts[c]})
+
+
 def _with_labels(features: DataFrame, survey: DataFrame) -> DataFrame:
     r = respondents(survey).select("msisdn", F.col("score").alias("survey_score"))
     return features.join(r, "msisdn", "left")
@@ -66,14 +72,14 @@ def fit_promoter_model(train: DataFrame) -> PipelineModel:
     """Logistic regression of ``label`` (1.0 = promoter) on the features."""
     return Pipeline(stages=_prep() + [
         LogisticRegression(featuresCol="features", labelCol="label", regParam=0.01, maxIter=50)
-    ]).fit(train)
+    ]).fit(_fillable(train))
 
 
 def fit_score_model(train: DataFrame) -> PipelineModel:
     """Linear regression of ``label`` (the 0-10 score) on the features."""
     return Pipeline(stages=_prep() + [
         LinearRegression(featuresCol="features", labelCol="label", regParam=0.1, maxIter=50)
-    ]).fit(train)
+    ]).fit(_fillable(train))
 
 
 def fit_segment_model(features: DataFrame, k: int = 5, seed: int = 7) -> PipelineModel:
@@ -114,8 +120,8 @@ def survey_score_regression(spark: SparkSession, root: str) -> DataFrame:
         .withColumn("label", F.col("survey_score").cast("double"))
     model = fit_score_model(data.where(F.col("label").isNotNull()))
     pred = F.least(F.greatest(F.col("prediction"), F.lit(0.0)), F.lit(10.0))
-    return model.transform(data.where(F.col("label").isNull())) \
-        .select("msisdn", "imsi", pred.alias("predicted_score"))
+    never_surveyed = data.join(survey.select("msisdn").distinct(), "msisdn", "left_anti")
+    return model.transform(never_surveyed).select("msisdn", "imsi", pred.alias("predicted_score"))
 
 
 def subscriber_segments(spark: SparkSession, root: str, k: int = 5, seed: int = 7) -> DataFrame:

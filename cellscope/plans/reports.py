@@ -60,6 +60,7 @@ def read_report(spark: SparkSession, path: str, schema: StructType) -> DataFrame
     return (spark.read.schema(schema).option("header", True)
             .option("nullValue", NEVER_NULL).option("emptyValue", "")
             .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
+            .option("escape", '"').option("multiLine", True)
             .csv(path))
 
 

@@ -108,17 +108,24 @@ def _snapshot_rows(contracts: DataFrame, snapshot: str) -> DataFrame:
 
 def apply_snapshots(spark: SparkSession, contracts: DataFrame, path: str, schema: StructType,
                     merge) -> DataFrame:
-    """Apply every snapshot of ``contracts`` newer than the table's latest version."""
+    """Apply every snapshot of ``contracts`` that the table has not seen.
+
+    The chosen rows of each applied snapshot are kept beside the table.  When a
+    snapshot arrives late, the versions from it on are rebuilt from them, so
+    the order of arrival does not change the result.
+    """
     snapshots = sorted(r[0] for r in contracts.select("billing_date").distinct().collect()
                        if r[0] is not None)
     done = _versions(spark, path, schema)
-    current = done[-1] if done else None
-    for s in snapshots:
-        if current is not None and s <= current:
-            continue
+    new = [s for s in snapshots if s not in done]
+    rows = f"{path}_snapshots"
+    for s in new:
+        _write_version(_snapshot_rows(contracts, s).select(contracts.columns), rows, s)
+    current = max((s for s in done if not new or s < new[0]), default=None)
+    for s in sorted(s for s in {*done, *new} if new and s >= new[0]):
         state = (_read_version(spark, path, schema, current) if current is not None
                  else spark.createDataFrame([], schema))
-        _write_version(merge(state, _snapshot_rows(contracts, s), s), path, s)
+        _write_version(merge(state, _read_version(spark, rows, contracts.schema, s), s), path, s)
         current = s
     if current is None:
         return spark.createDataFrame([], schema)

@@ -72,13 +72,15 @@ def _typed(c: Column, dtype: DataType) -> Column:
 
 
 def conform(df: DataFrame, name: str, headers: Mapping[str, str] | None = None) -> DataFrame:
-    """Rename export headers to our column names and check required columns.
+    """Rename export headers, in either case, to our column names and check required columns.
 
     Renaming an absent column is silently ignored by Spark, so the required
     columns are checked explicitly and the missing ones are named.
     """
     mapping = dict(EXPORT_HEADERS.get(name, {}) if headers is None else headers)
-    present = {c: mapping[c] for c in df.columns if c in mapping}
+    own = {f.name.lower(): f.name for f in SCHEMAS[name].fields} if name in SCHEMAS else {}
+    mapping = own | {header.lower(): column for header, column in mapping.items()}
+    present = {c: mapping[c.lower()] for c in df.columns if c.lower() in mapping}
     out = df.withColumnsRenamed(present) if present else df
     missing = [c for c in REQUIRED.get(name, ()) if c not in out.columns]
     if missing:
@@ -92,7 +94,8 @@ def read_export(spark: SparkSession, path: str, name: str,
 
     Text is kept as exported: surrounding spaces stay (a number with a
     trailing space is another number), a quoted empty field is '' and an
-    empty unquoted field is NULL.  Columns of the schema that the export
+    empty unquoted field is NULL.  Quoted text may hold commas, doubled quotes
+    and line breaks.  Columns of the schema that the export
     lacks (and that are not required) are NULL; extra export columns are
     dropped.
     """
@@ -105,6 +108,8 @@ def read_export(spark: SparkSession, path: str, name: str,
         .option("emptyValue", "")
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
+        .option("escape", '"')
+        .option("multiLine", True)
         .csv(path)
     )
     df = conform(raw, name, headers)

@@ -25,6 +25,7 @@ def write_report(df: DataFrame, path: str, order_by: Sequence[Column | str] = ()
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
         .option("encoding", "UTF-8")
+        .option("escape", '"')
         .csv(path)
     )
 

@@ -218,7 +218,8 @@ def _cell_windows(key: tuple, batches, state: GroupState):
 
 
 def final_windows(rows: DataFrame, event_time: Column, window_seconds: int, lateness_seconds: int,
-                  value: Column, ident: Column, keep: Column | None = None) -> DataFrame:
+                  value: Column, ident: Column, keep: Column | None = None,
+                  disorder_hours: int = 24) -> DataFrame:
     """Tumbling windows per cell, each emitted once when final.
 
     ``rows`` must carry ``eci``, ``ds`` and ``hs``.  Only rows where ``keep``
@@ -228,6 +229,10 @@ def final_windows(rows: DataFrame, event_time: Column, window_seconds: int, late
     watermark, counted or not.  Per (eci, window): row count, sum of
     ``value`` (NULL when all NULL) and distinct non-NULL ``ident``.
 
+    Files may be read in another order than their rows arrived:
+    ``disorder_hours`` is how far a row's arrival may lie behind the latest one
+    read before it.  Windows are emitted that much later.
+
     State is kept per cell (its open windows), so each micro-batch calls the
     state function once per active cell, not once per cell and window.
     """
@@ -248,7 +253,7 @@ def final_windows(rows: DataFrame, event_time: Column, window_seconds: int, late
     # no longer move arrival time forward.
     counted_rows = F.col("arrival_ts").isNotNull() & F.col("_keep") \
         & F.col("start_us").isNotNull() & (F.col("arrival_sec") <= F.col("final_sec"))
-    counted = shaped.withWatermark("arrival_ts", "1 hour").where(
+    counted = shaped.withWatermark("arrival_ts", f"{disorder_hours} hours").where(
         F.coalesce(counted_rows, F.lit(False)))
     return (
         counted.select("eci", "start_us", "final_ms", "value", "ident", "arrival_ts")
