@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -11,15 +12,24 @@ from pyspark.sql import functions as F
 
 from cellscope.llm.components import components
 
-#: Rotations, each of which deals the vectors to buckets by the signs of KEY_BITS coordinates.
-TABLES = 32
-KEY_BITS = 12
+#: Vectors that a bucket holds on average; more vectors are dealt by more bits.
+BUCKET = 200
+#: Share of pairs right at the threshold that may meet in no bucket.
+MISSED = 1e-5
 #: Vectors of a bucket that one task compares with as many others.
 BLOCK = 1024
 #: Standard deviations of the estimate's error that the confidence bound allows for.
 CONFIDENCE = 6.0
 
 
+def tables_and_bits(vectors: int, threshold: float) -> tuple[int, int]:
+    """How many rotations deal the vectors to buckets, each by the signs of how many coordinates."""
+    bits = max(1, min(30, round(np.log2(max(2, vectors / BUCKET)))))
+    same_sign = 1 - np.arccos(threshold) / np.pi
+    return int(np.ceil(np.log(MISSED) / np.log1p(-(same_sign**bits)))), bits
+
+
+@lru_cache(maxsize=256)
 def rotation(dimensions: int, seed: int) -> np.ndarray:
     """A random orthogonal matrix."""
     q, r = np.linalg.qr(np.random.default_rng(seed).normal(size=(dimensions, dimensions)))
@@ -55,28 +65,31 @@ def _distinct(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(units, pa.binary())], ["vec_id", "unit"])
 
 
-def _keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        units = batch.column(0).to_pylist()
-        keys = np.zeros((len(units), TABLES), np.int64)
-        sizes = np.array([len(u) // 8 for u in units])
-        for d in np.unique(sizes):
-            rows = np.flatnonzero(sizes == d)
-            x = np.frombuffer(b"".join(units[i] for i in rows), np.float64).reshape(-1, d)
-            for t in range(TABLES):
-                bits = x @ rotation(int(d), t + 1)[:, :KEY_BITS] >= 0
-                keys[rows, t] = ((bits << np.arange(bits.shape[1])).sum(axis=1) + (int(d) << KEY_BITS)) * TABLES + t
-        yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(keys.tolist(), pa.list_(pa.int64()))], ["unit", "keys"])
-
-
-def _compared(threshold: float):
+def _keys(tables: int, bits: int):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            units = batch.column(0).to_pylist()
+            keys = np.zeros((len(units), tables), np.int64)
+            sizes = np.array([len(u) // 8 for u in units])
+            for d in np.unique(sizes):
+                rows = np.flatnonzero(sizes == d)
+                x = np.frombuffer(b"".join(units[i] for i in rows), np.float64).reshape(-1, d)
+                for t in range(tables):
+                    signs = x @ rotation(int(d), t + 1)[:, :bits] >= 0
+                    keys[rows, t] = ((signs << np.arange(signs.shape[1])).sum(axis=1) + (int(d) << bits)) * tables + t
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(keys.tolist(), pa.list_(pa.int64()))], ["unit", "keys"])
+
+    return run
+
+
+def _compared(threshold: float, tables: int):
     def compare(table: pa.Table) -> pa.Table:
         units = table["unit"].to_pylist()
         x = np.frombuffer(b"".join(units), np.float64).reshape(len(units), -1)
         keys = np.array(table["keys"].to_pylist())
         copies = table["copies"].to_numpy()
         side = table["side"].to_numpy()
-        current = table["bucket"][0].as_py() % TABLES
+        current = table["bucket"][0].as_py() % tables
         a, b = np.flatnonzero(side != 1), np.flatnonzero(side != 0)  # side 2: the block meets itself
         turned = x @ rotation(x.shape[1], 0)
         signs, factors = code(x[b])
@@ -114,7 +127,7 @@ def near_duplicate_vectors(vectors: DataFrame, threshold: float = 0.95) -> DataF
     non-finite components are linked with nothing; nor are vectors of different lengths.
 
     Equal directions are merged first. Random rotations deal the others to buckets by the signs
-    of their first coordinates; at 0.95 a pair shares none of the 32 tables in 4 of 100,000 cases.
+    of their first coordinates, often enough that a pair at the threshold meets but for 1 in 100,000 cases.
     Buckets are compared in blocks: each pair is estimated from a binary code and its stored
     correction factor, and the cosine is computed where the confidence bound reaches the threshold.
     Blocks return the number of links of each vector and links enough to join its group, not all pairs.
@@ -124,15 +137,16 @@ def near_duplicate_vectors(vectors: DataFrame, threshold: float = 0.95) -> DataF
     rows = plain.mapInArrow(_distinct, f"vec_id {kind}, unit binary").checkpoint()
     units = rows.where("unit IS NOT NULL").groupBy("unit").agg(F.min("vec_id").alias("first_id"), F.count("*").alias("copies"))
     units = units.checkpoint()
-    keyed = units.select("unit").mapInArrow(_keys, "unit binary, keys array<long>").join(units.select("unit", "copies"), "unit")
+    tables, bits = tables_and_bits(units.count(), threshold)
+    keyed = units.select("unit").mapInArrow(_keys(tables, bits), "unit binary, keys array<long>").join(units.select("unit", "copies"), "unit")
     dealt = keyed.select("unit", "keys", "copies", F.explode("keys").alias("bucket"))
-    blocks = dealt.groupBy("bucket").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks")).where("blocks > 0")
+    blocks = dealt.groupBy("bucket").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"), F.count("*").alias("size")).where("size > 1")
     dealt = dealt.join(blocks, "bucket").withColumn("block", F.pmod(F.xxhash64("unit"), F.col("blocks")).cast("int"))
     meets = F.transform(F.sequence(F.lit(0), F.col("blocks") - 1), lambda other: F.struct(
         F.least("block", other).alias("x"), F.greatest("block", other).alias("y"),
         F.when(other == F.col("block"), 2).when(F.col("block") < other, 0).otherwise(1).alias("side")))
     dealt = dealt.select("unit", "keys", "copies", "bucket", F.explode(meets).alias("m")).select("unit", "keys", "copies", "bucket", "m.*")
-    found = dealt.groupBy("bucket", "x", "y").applyInArrow(_compared(threshold), "a binary, b binary, links long").checkpoint()
+    found = dealt.groupBy("bucket", "x", "y").applyInArrow(_compared(threshold, tables), "a binary, b binary, links long").checkpoint()
     links = found.groupBy("a").agg(F.sum("links").alias("links")).withColumnRenamed("a", "unit")
     groups = components(found.select("a", "b")).withColumnRenamed("node", "unit")
     ends = units.join(groups, "unit", "left").join(links, "unit", "left").withColumn("component", F.coalesce("component", "unit"))
