@@ -12,13 +12,14 @@ import pyarrow as pa
 from tokenizers import Tokenizer
 
 #: Words remembered by a process; beyond that it starts anew.
-CACHED_WORDS = 1_200_000
+CACHED_WORDS = 500_000
 #: Characters of the texts encoded at once.
-SLICE_CHARS = 1 << 21
+SLICE_CHARS = 1 << 19
 #: New words handed to the tokenizer at once.
 RUN = 1000
 
-_PIECE = re.compile(r"\s*\S+|\s+\Z")
+_PUNCTUATION = r"[!-&(-/:-@\[-`{-~]"  # of ASCII, without the apostrophe
+_PIECE = re.compile(rf"\s*\S*[A-Za-z](?={_PUNCTUATION}*(?:\s|\Z))|\s*\S+|\s+\Z")
 _SEPARATOR = re.compile("[\x1c-\x1f]")
 
 
@@ -26,7 +27,9 @@ class Encoder:
     """Encodes texts to ids, without special tokens.
 
     Both byte-level and word-end vocabularies split texts before white space, so each word
-    with the white space before it is encoded by itself. Texts with the separators that
+    with the white space before it is encoded by itself. They also split a letter from
+    punctuation after it, so the marks at a word's end go by themselves, and a word is
+    remembered once, whatever follows it. Texts with the separators that
     Python counts as white space and tokenizers don't are encoded as one piece.
     """
 
