@@ -12,8 +12,9 @@ from tokenizers import Tokenizer
 
 from cellscope.llm.tokens import encoder
 
-PIECES = ["word", "Word", "it's", "x'll.", "'s,", "end.", "a!!", "b.c,", "é", "É.", "é", "́", "≠", "7", "3.5%", "_", "a_", "'", '"', ",", "…",
-          "<|endoftext|>", "<|startoftext|>.", "漢字", "漢。", "🙂", " ", "  ", "\n", "\t", "\r\n", " ", " ", "\x85", "\x1c", "\x0b"]
+PIECES = ["word", "Word", "it's", "x'll.", "'s,", "end.", "a!!", "b.c,", "é", "É.", "é", "́", "̸", "7", "3.5%", "_", "a_",
+          "'", '"', ",", "=", "…", "<|endoftext|>", "<|startoftext|>.", "漢字", "漢。", "\U0001f642", " ", "  ", "\n", "\t",
+          "\r\n", " ", " ", "\x85", "\x1c", "\x0b"]
 
 
 @pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
