@@ -206,8 +206,8 @@ def file_licenses(files: DataFrame, templates: Mapping[str, tuple[str, ...]] = T
 
     A file's own notice decides (origin "notice"): an SPDX tag, a header or a sentence like one of
     the templates, or the text of a license. A file without one takes the license of the license
-    file in its directory or the nearest directory above with a known
-    license (origin "directory"). License files are named LICENSE, COPYING or UNLICENSE, with
+    file in its directory or the nearest directory above (origin "directory"), which is NULL if that
+    file's text is of no known license. License files are named LICENSE, COPYING or UNLICENSE, with
     or without an ending. Others get NULL. Of several license files in a directory, the best match
     counts, then the last license by name. Files with a NULL path have no directory; NULL and empty
     texts have no notice. Rows that repeat a path are files of their own.
@@ -218,8 +218,8 @@ def file_licenses(files: DataFrame, templates: Mapping[str, tuple[str, ...]] = T
     kinds = {name: rows.schema[name].dataType.simpleString() for name in ("doc_id", "path")}
     rows = rows.mapInArrow(_matched(matcher), f"doc_id {kinds['doc_id']}, path {kinds['path']}, whole boolean, own struct<similarity:double,license:string>").checkpoint()
     folder = F.regexp_replace("path", r"/?[^/]*$", "")
-    given = F.struct(F.col("own.similarity").alias("similarity"), F.col("own.license").alias("license"))
-    above = rows.where("whole AND own IS NOT NULL").select(folder.alias("above"), given.alias("given")).groupBy("above").agg(F.max("given").alias("given"))
+    given = F.struct(F.col("own.similarity").alias("similarity"), F.col("own.license").alias("license"))  # never NULL: unknown licenses count too
+    above = rows.where("whole").select(folder.alias("above"), given.alias("given")).groupBy("above").agg(F.max("given").alias("given"))
     folders = rows.select(folder.alias("folder")).where("folder IS NOT NULL").distinct()
     steps = F.split("folder", "/")
     parents = folders.select("folder", F.explode(F.sequence(F.lit(0), F.when(F.col("folder") == "", 0).otherwise(F.size(steps)))).alias("depth"))
