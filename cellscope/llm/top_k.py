@@ -53,6 +53,8 @@ def _grouped(size: int):
 def search_shard(vectors: np.ndarray, ids: np.ndarray, queries: np.ndarray, query_ids: np.ndarray, k: int) -> Iterator[tuple[int, int, int]]:
     """Yield (query, vector, score) for each query's k best vectors but itself, ties to the smaller id.
 
+    Of rows that share an id only the best counts, so that they take one place of the k.
+
     Each dimension has a list of the vectors by value, which a query reads from its favourable end.
     What the values at the present depth add up to bounds every vector not met yet. Reading stops
     when that is less than the kth best score. When a step would meet most of the shard, the rest
@@ -64,6 +66,7 @@ def search_shard(vectors: np.ndarray, ids: np.ndarray, queries: np.ndarray, quer
     x, q = vectors.astype(exact), queries.astype(exact)
     order = np.argsort(-vectors, axis=0, kind="stable")
     ranked = np.take_along_axis(vectors, order, axis=0)
+    repeated = len(np.unique(ids)) < n
     up, down = np.maximum(queries, 0), np.minimum(queries, 0)
     for row, own in enumerate(query_ids):
         rising, falling = np.flatnonzero(queries[row] > 0), np.flatnonzero(queries[row] < 0)
@@ -80,6 +83,9 @@ def search_shard(vectors: np.ndarray, ids: np.ndarray, queries: np.ndarray, quer
                     met[new] = True
                     scores[new] = (x[new] @ q[row]).astype(np.int64)
             found = np.flatnonzero(met & (ids != own))
+            if repeated:
+                found = found[np.lexsort((-scores[found], ids[found]))]
+                found = found[np.unique(ids[found], return_index=True)[1]]
             if len(found) > k:
                 found = found[scores[found] >= np.partition(scores[found], -k)[-k]]
             bound = int(up[row] @ ranked[depth - 1] + down[row] @ ranked[n - depth])
@@ -107,9 +113,10 @@ def top_k(vectors: DataFrame, queries: DataFrame, k: int = 5, scale: float = 256
     Both tables hold (vec_id, embedding, ...); components become floor(scale * component), and scores
     are exact integers. A vector isn't compared with a query of its own vec_id, nor with one of
     another length. Equal scores go to the smaller vec_id. Vectors that are NULL or empty, lack
-    an id, or hold NULL or non-finite components take no part. Rows that repeat a vec_id count as one.
+    an id, or hold NULL or non-finite components take no part. Rows that repeat a vec_id count as one,
+    with the highest score among them.
 
-    The query set meets all vectors in blocks, and each block returns k rows for a query.
+    The query set meets all vectors in blocks, and each block returns k different vec_ids for a query.
     """
     def ready(df: DataFrame, size: int) -> DataFrame:
         df = df.select(F.col("vec_id").cast("long"), F.col("embedding").cast("array<double>")).mapInArrow(_scaled(scale), "vec_id long, vector binary")
@@ -117,6 +124,6 @@ def top_k(vectors: DataFrame, queries: DataFrame, k: int = 5, scale: float = 256
 
     asked = ready(queries, QUERIES).select(F.col("dimensions").alias("d"), F.col("ids").alias("query_ids"), F.col("vectors").alias("queries"))
     pairs = ready(vectors, SHARD).crossJoin(asked).where("d = dimensions").drop("d")  # rows are whole blocks
-    found = pairs.mapInArrow(_searched(k), "query_id long, vec_id long, score long").distinct()
+    found = pairs.mapInArrow(_searched(k), "query_id long, vec_id long, score long").groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return found.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")

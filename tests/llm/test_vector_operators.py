@@ -56,3 +56,10 @@ def test_best_matches_equal_brute_force(spark, vectors):
         assert [got[q, k + 1] for k in range(5)] == [(i, -s) for s, i in best]
     assert len(got) == 30
     assert top_k(df.limit(0), df).collect() == []
+
+
+def test_repeated_vectors_take_one_place(spark):
+    rows = [(0, [1.0, 0.0], "q")] + [(1, [9.0, 0.0], "x")] * 5 + [(2, [8.0, 0.0], "x"), (2, [7.0, 0.0], "x")] + [(i, [8.0 - i, 1.0], "x") for i in range(3, 8)]
+    df = spark.createDataFrame(rows, SCHEMA).coalesce(1)
+    found = sorted(top_k(df, df.where("vec_id = 0"), k=5).collect(), key=lambda r: r["rank"])
+    assert [(r.vec_id, r.score) for r in found] == [(1, 9 << 16), (2, 8 << 16), (3, 5 << 16), (4, 4 << 16), (5, 3 << 16)]
