@@ -22,7 +22,7 @@ BAND = 4
 BANDS = 24
 #: Buckets of up to this many sets are compared pair by pair, larger ones through a hub.
 SMALL_BUCKET = 8
-#: Candidates go on to the comparison of full sets unless their estimate lies this far below the threshold (six deviations).
+#: Pairs of small buckets go on to the comparison of full sets unless their estimate lies this far below the threshold (six deviations).
 MARGIN = 0.22
 #: Hash slots that mark the texts to compare; this bounds what is broadcast, whatever the number of texts.
 SLOTS = 1 << 20
@@ -51,7 +51,8 @@ def _estimated(threshold: float):
                 a, b = (np.frombuffer(b"".join(batch.column(c).to_pylist()), np.uint16).reshape(batch.num_rows, -1) for c in ("registers_a", "registers_b"))
                 sizes = (batch.column(c).to_numpy() for c in ("n_a", "n_b"))
                 near = setsketch.similarity(a, b, *sizes) >= threshold - MARGIN
-                yield batch.select(["a", "b", "hub"]).filter(pa.array(near))
+                hub = batch.column("hub").to_numpy(zero_copy_only=False)  # what a set holds besides the hub is needed in any case
+                yield batch.select(["a", "b", "hub", "apart"]).filter(pa.array(near | hub))
 
     return keep
 
@@ -68,10 +69,10 @@ def _verified(threshold: float):
         recent = lru_cache(maxsize=4)(_shingles)
         for batch in (b.slice(i, PAIRS) for b in batches for i in range(0, b.num_rows, PAIRS)):
             out = []
-            for a, b, hub, x, y in zip(*(batch.column(c).to_pylist() for c in ("a", "b", "hub", "text_a", "text_b")), strict=True):
+            for a, b, hub, apart, x, y in zip(*(batch.column(c).to_pylist() for c in ("a", "b", "hub", "apart", "text_a", "text_b")), strict=True):
                 x, y = _shingles(x), recent(y)
                 both = np.intersect1d(x, y, assume_unique=True)
-                linked = 100 * len(both) >= percent * (len(x) + len(y) - len(both))
+                linked = apart and 100 * len(both) >= percent * (len(x) + len(y) - len(both))
                 rest = np.setdiff1d(x, both, assume_unique=True) if hub else x[:0]
                 out.append((a, b, linked, mix(rest ^ np.uint64(int.from_bytes(b[:8], "little"))).view(np.int64)))
             yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(
@@ -82,10 +83,11 @@ def _verified(threshold: float):
 
 
 def _candidates(buckets: DataFrame) -> DataFrame:
-    """Pairs (a, b, hub) to compare, of the buckets (bucket, content, weight, component).
+    """Pairs (a, b, hub, apart) to compare, apart if in different components, of the buckets (bucket, content, weight, component).
 
     Small buckets give all their pairs between components. In a larger one each set meets
     only the hub, the set of most weight, which is found in most large buckets of its group.
+    Sets of the hub's component meet it too, since others may be linked with them alone.
     """
     sizes = buckets.groupBy("bucket").agg(
         F.count("*").alias("size"), F.max(F.struct("weight", "content", "component")).alias("top"))
@@ -93,9 +95,9 @@ def _candidates(buckets: DataFrame) -> DataFrame:
     row = F.struct("content", "component")
     small = sized.where(F.col("size") <= SMALL_BUCKET).groupBy("bucket").agg(F.collect_list(row).alias("all"))
     pairs = small.select(F.explode("all").alias("x"), "all").select("x", F.explode("all").alias("y"))
-    pairs = pairs.where("x.content < y.content AND x.component <> y.component").selectExpr("x.content a", "y.content b", "false hub")
-    hubs = sized.where(F.col("size") > SMALL_BUCKET).where("component <> top.component").selectExpr("content a", "top.content b", "true hub")
-    return pairs.union(hubs).groupBy("a", "b").agg(F.max("hub").alias("hub"))
+    pairs = pairs.where("x.content < y.content AND x.component <> y.component").selectExpr("x.content a", "y.content b", "false hub", "true apart")
+    hubs = sized.where(F.col("size") > SMALL_BUCKET).where("content <> top.content").selectExpr("content a", "top.content b", "true hub", "component <> top.component apart")
+    return pairs.union(hubs).groupBy("a", "b").agg(F.max("hub").alias("hub"), F.max("apart").alias("apart"))
 
 
 def near_duplicates(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
@@ -111,10 +113,12 @@ def near_duplicates(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
 
     Equal sets are merged first. SetSketch bands then gather candidates, the likelihood
     estimate from both sketches drops those far below the threshold, and the others are
-    compared on their full sets. In a large bucket every set is compared with one hub.
+    compared on their full sets. In a large bucket every set is compared with one hub,
+    whatever the estimate.
     Two sets that are linked although one of them isn't linked with the hub share a
     shingle which the hub lacks, so shingles outside the hub make up the next round's buckets.
-    Rounds go on until one joins no more components.
+    The hub of such a bucket weighs less than the one before, so the rounds come to an end:
+    when no shingle outside a hub is shared by two components.
     """
     spark = docs.sparkSession
     docs = docs.select("doc_id", "text", F.xxhash64("text").alias("text_hash"))
@@ -137,7 +141,7 @@ def near_duplicates(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
         for side in ("a", "b"):
             pairs = pairs.join(sets.select(F.col("content").alias(side), F.col("n").alias(f"n_{side}"), F.col("registers").alias(f"registers_{side}")), side)
             pairs = in_few_tasks(pairs, size)
-        pairs = pairs.mapInArrow(_estimated(threshold), "a binary, b binary, hub boolean").checkpoint()
+        pairs = pairs.mapInArrow(_estimated(threshold), "a binary, b binary, hub boolean, apart boolean").checkpoint()
         if texts is None:
             wanted = pairs.select("a").union(pairs.select("b")).distinct().withColumnRenamed("a", "content")
             chosen = sketches.join(wanted, "content", "left_semi").groupBy("content").agg(F.min(F.struct("doc_id", "text_hash")).alias("row"))
@@ -151,10 +155,9 @@ def near_duplicates(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
             pairs = pairs.join(texts.select(F.col("content").alias(side), F.col("text").alias(f"text_{side}")), side)
         compared = pairs.mapInArrow(_verified(threshold), "a binary, b binary, linked boolean, rest array<long>").checkpoint()
         found = compared.where("linked").select("a", "b")
-        if found.isEmpty():
-            break
-        links = links.union(found)
-        groups = components(links)
+        if not found.isEmpty():
+            links = links.union(found)
+            groups = components(links)
         rest = compared.select(F.col("a").alias("content"), F.explode("rest").alias("bucket")).distinct()
         rest = rest.join(groups.withColumnRenamed("node", "content"), "content", "left").withColumn("component", F.coalesce("component", "content"))
         split = rest.groupBy("bucket").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x <> y").select("bucket")
