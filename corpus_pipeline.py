@@ -18,13 +18,18 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group whose texts share 80% of their five-word shingles. Rows that repeat a doc_id count once."""
-    found = near_duplicates.near_duplicates(docs, threshold=0.8).where("NOT kept").select("doc_id").distinct()
-    kept = docs.join(found, "doc_id", "left_anti")
-    repeated = docs.groupBy("doc_id").count().where("count > 1 AND doc_id IS NOT NULL").select("doc_id")
-    if repeated.isEmpty():
-        return kept
-    return kept.join(repeated, "doc_id", "left_anti").unionByName(kept.join(repeated, "doc_id").dropDuplicates(["doc_id"]))
+    """One document of each group whose texts share 80% of their five-word shingles.
+
+    Different texts under one doc_id, or without any, are documents of their own. Rows that repeat both count once.
+    """
+    key = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", F.unhex(F.md5("text")).alias("text"))  # rows with an id come first
+    docs = docs.withColumn("row_key", key)
+    found = near_duplicates.near_duplicates(docs.select(F.col("row_key").alias("doc_id"), "text"), threshold=0.8)
+    kept = docs.join(found.where("NOT kept").select(F.col("doc_id").alias("row_key")).distinct(), "row_key", "left_anti")
+    repeated = docs.groupBy("row_key").count().where("count > 1").select("row_key")
+    if not repeated.isEmpty():
+        kept = kept.join(repeated, "row_key", "left_anti").unionByName(kept.join(repeated, "row_key").dropDuplicates(["row_key"]))
+    return kept.drop("row_key")
 
 
 def remove_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
