@@ -11,7 +11,7 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cellscope.llm import embedding_duplicates, mixing, packing, quality, secrets, token_files, top_k, toxicity
+from cellscope.llm import embedding_duplicates, mixing, multi_index, packing, quality, secrets, token_files, top_k, toxicity, whitening
 from cellscope.llm.near_duplicates import near_duplicates
 
 #: Kinds of secrets that the patterns find, in order of report.
@@ -93,3 +93,26 @@ def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
     kinds = F.transform("secrets", lambda s: s["kind"])
     counts = [(F.size(kinds) - F.size(F.array_remove(kinds, kind))).cast("long").alias(f"n_{kind}") for kind in BASE_KINDS]
     return found.select("doc_id", *counts, F.sha2(places(base), 256).alias("base_sha256"), places(F.col("secrets")).alias("spans"))
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Every embedding along the 16 main directions of all embeddings, scaled to unit variance.
+
+    n and deviation tell how many distinct vectors the fit has and how far each vector lies from their mean.
+    explained is the direction's share of the variance, identity_error how far the covariance is from the identity.
+    """
+    rows = whitening.whole_numbers(_read(spark, folder, "embeddings"))
+    model = whitening.fit_whitening(rows, components=16)
+    schema = "vec_id long, component int, n long, deviation long, whitened double, explained double, identity_error double"
+    if model is None:
+        return spark.createDataFrame([], schema)
+    explained = F.array(*[F.lit(float(v / model.total)) for v in model.variances]).cast("array<double>")
+    found = whitening.whiten(rows, model).select("vec_id", "deviation", F.posexplode("whitened").alias("place", "whitened"))
+    return found.select("vec_id", (F.col("place") + 1).alias("component"), F.lit(model.n).cast("long").alias("n"), "deviation", "whitened",
+                        F.get(explained, "place").alias("explained"), F.lit(model.error).alias("identity_error"))
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 nearest neighbours found for every twentieth embedding among all others."""
+    vectors = _read(spark, folder, "embeddings")
+    return multi_index.nearest(vectors, vectors.where("vec_id % 20 = 0"), k=20)
