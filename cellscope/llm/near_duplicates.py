@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import math
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -17,9 +18,9 @@ from cellscope.llm.text import mix, shingle_hashes, slices, word_hashes
 
 SHINGLE_WORDS = 5
 #: Registers of a band. Sets of similarity s agree on a band with probability s ** BAND.
-BAND = 4
-#: Bands: a pair of similarity 0.8 shares none of 24 in 3 of a million cases, one of 0.85 in 2 of 100 million.
-BANDS = 24
+BAND = 8
+#: Share of pairs right at the threshold that may agree on no band.
+MISSED = 1e-5
 #: Buckets of up to this many sets are compared pair by pair, larger ones through a hub.
 SMALL_BUCKET = 8
 #: Pairs of small buckets go on to the comparison of full sets unless their estimate lies this far below the threshold (six deviations).
@@ -44,6 +45,32 @@ def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             ], ["doc_id", "text_hash", "n_shingles", "content", "registers"])
 
 
+def band_registers(threshold: float) -> np.ndarray:
+    """The registers of each band, one band a row: as many bands as the threshold asks for.
+
+    Every shuffle of the registers gives bands without a common register.
+    """
+    bands = math.ceil(math.log(MISSED) / math.log1p(-(threshold**BAND)))
+    random = np.random.default_rng(0)
+    return np.concatenate([random.permutation(setsketch.REGISTERS).reshape(-1, BAND) for _ in range(1 + bands * BAND // setsketch.REGISTERS)])[:bands]
+
+
+def _bands(threshold: float):
+    chosen = band_registers(threshold)
+    factors = mix(np.arange(1, BAND + 1, dtype=np.uint64)) | np.uint64(1)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            registers = np.frombuffer(b"".join(batch.column(1).to_pylist()), np.uint16).reshape(batch.num_rows, -1).astype(np.uint64)
+            keys = np.empty((batch.num_rows, len(chosen)), np.uint64)
+            for i, band in enumerate(chosen):
+                keys[:, i] = mix((registers[:, band] * factors).sum(axis=1) + np.uint64(i))
+            ends = np.arange(0, keys.size + 1, len(chosen), dtype=np.int32)
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.ListArray.from_arrays(pa.array(ends), pa.array(keys.view(np.int64).reshape(-1)))], ["content", "buckets"])
+
+    return run
+
+
 def _estimated(threshold: float):
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -62,6 +89,15 @@ def _shingles(text: str) -> np.ndarray:
     return next(shingle_hashes(*word_hashes(data, offsets), SHINGLE_WORDS))
 
 
+def passed_on(size: int, percent: int) -> int:
+    """How many of the least shingles that a set of so many has besides its hub must go on to the next round.
+
+    At most size - ceil(size * percent / 100) of its shingles are missing in a set linked with it. So if the
+    two share any shingle outside the hub, the least of them is among one more than that.
+    """
+    return size + 1 + -percent * size // 100
+
+
 def _verified(threshold: float):
     percent = round(100 * threshold)
 
@@ -73,7 +109,7 @@ def _verified(threshold: float):
                 x, y = _shingles(x), recent(y)
                 both = np.intersect1d(x, y, assume_unique=True)
                 linked = apart and 100 * len(both) >= percent * (len(x) + len(y) - len(both))
-                rest = np.setdiff1d(x, both, assume_unique=True) if hub else x[:0]
+                rest = np.setdiff1d(x, both, assume_unique=True)[: passed_on(len(x), percent)] if hub else x[:0]
                 out.append((a, b, linked, mix(rest ^ np.uint64(int.from_bytes(b[:8], "little"))).view(np.int64)))
             yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(
                 zip(*out, strict=True), (pa.binary(), pa.binary(), pa.bool_(), pa.list_(pa.int64())), strict=True)],
@@ -116,9 +152,11 @@ def near_duplicates(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     compared on their full sets. In a large bucket every set is compared with one hub,
     whatever the estimate.
     Two sets that are linked although one of them isn't linked with the hub share a
-    shingle which the hub lacks, so shingles outside the hub make up the next round's buckets.
-    The hub of such a bucket weighs less than the one before, so the rounds come to an end:
-    when no shingle outside a hub is shared by two components.
+    shingle which the hub lacks, unless the hub holds all that they share. So shingles outside the hub make up
+    the next round's buckets: the least few of each set, among which linked sets must meet. The hub of such a
+    bucket weighs less than the one before, so the rounds come to an end, when no such
+    shingle is shared by two components. A link is missed only if in every bucket that both sets
+    are in, they share nothing outside the hub.
     """
     spark = docs.sparkSession
     docs = docs.select("doc_id", "text", F.xxhash64("text").alias("text_hash"))
@@ -127,9 +165,8 @@ def near_duplicates(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
         _sketch, f"doc_id {kind}, text_hash long, n_shingles long, content binary, registers binary").checkpoint()
     sets = sketches.where("n_shingles > 0").groupBy("content").agg(
         F.min("doc_id").alias("first_id"), F.first("n_shingles").alias("n"), F.first("registers").alias("registers")).checkpoint()
-    band = F.explode(F.transform(F.sequence(F.lit(0), F.lit(BANDS - 1)), lambda i: F.xxhash64(
-        i, F.col("registers").substr(i * (2 * BAND) + 1, F.lit(2 * BAND)))))
-    members = sets.select("content", band.alias("bucket"))
+    members = sets.select("content", "registers").mapInArrow(_bands(threshold), "content binary, buckets array<long>")
+    members = members.select("content", F.explode("buckets").alias("bucket"))
     shared = members.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1")
     buckets = members.join(shared, "bucket").checkpoint()
     weights = buckets.groupBy("content").agg(F.sum("size").alias("weight")).checkpoint()
