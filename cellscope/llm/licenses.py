@@ -74,10 +74,14 @@ TEMPLATES = {
 TEXTS = Path(__file__).with_name("license_texts")
 #: A passage without one of these words is no notice.
 NOTICE = r"(?i)licen[cs]|permission is hereby|permission to use|redistribution and use|copyright|spdx|public domain"
-LICENSE_FILE = r"(?i)(^|/)(licen[cs]e|copying|unlicense)(\.\w+)?$"
+#: LICENSE, LICENSE.md, LICENSE-APACHE, COPYING.LESSER and the like, but no program such as license.py.
+LICENSE_FILE = (
+    r"(?i)(^|/)(licen[cs]e|copying|unlicense)([-_](\w|-|\.(?=\d))+)?"
+    r"(\.(te?xt|md|markdown|rst|adoc|html?|lesser|lib|(apache|mit|bsd|isc|mpl|cc|[al]?gpl)[\w.-]*))?$"
+)
 #: Least cosine of a notice with a template.
 SIMILARITY = 0.7
-#: Paragraphs that a header or a license inside a file may span.
+#: Runs of up to this many paragraphs are compared at every length, longer ones at lengths a tenth apart.
 PARAGRAPHS = 12
 TAG = re.compile(r"SPDX-License-Identifier:[ \t]*(\(*[\w.+-]+\)*(?:[ \t]+(?:AND|OR|WITH)[ \t]+\(*[\w.+-]+\)*)*)")
 #: Titles of license texts that differ from others of their family in a few words only.
@@ -112,6 +116,10 @@ class Matcher:
             for t, n in c.items():
                 self.weights[self.rows[t], column] = n * self.rarity[self.rows[t]]
         self.weights /= np.maximum(np.linalg.norm(self.weights, axis=0), 1e-9)
+        longest = max((len(_paragraphs(text)) for _, text, _ in known), default=0)
+        self.lengths = list(range(1, PARAGRAPHS + 1))  # paragraphs that a header or a license inside a file may span
+        while self.lengths[-1] < longest:
+            self.lengths.append(math.ceil(1.1 * self.lengths[-1]))
 
     def best(self, terms: Counter[str]) -> tuple[float, str] | None:
         """(similarity, license) of the closest template, ties to the first license by name."""
@@ -143,14 +151,22 @@ class Matcher:
                 return found
         paragraphs = _paragraphs(text)
         starts = [i for i, p in enumerate(paragraphs) if re.search(NOTICE, p)]
-        counts = {j: _terms(COPYRIGHT.sub("", paragraphs[j])) for i in starts for j in range(i, min(i + PARAGRAPHS, len(paragraphs)))}
-        found = []
+        counts = {j: _terms(COPYRIGHT.sub("", paragraphs[j])) for i in starts for j in range(i, min(i + self.lengths[-1], len(paragraphs)))}
+        found, end = [], 0
         for i in starts:
+            if i + PARAGRAPHS < end:
+                continue  # well inside a longer match
             terms: Counter[str] = Counter()
-            for j in range(i, min(i + PARAGRAPHS, len(paragraphs))):
-                terms.update(counts[j])
+            before = i
+            for length in self.lengths:
+                for j in range(before, min(i + length, len(paragraphs))):
+                    terms.update(counts[j])
+                before = i + length
                 if match := self.best(terms):
                     found.append(match)
+                    end = max(end, before)
+                if before >= len(paragraphs):
+                    break
         if not found:
             parts = {s for i in starts for s in [*re.split(r"(?<=[.!?])\s+(?=[A-Z])", paragraphs[i]), *paragraphs[i].split("\n")] if re.search(NOTICE, s)}
             found = [match for s in parts if (match := self.best(_terms(s)))]
@@ -207,8 +223,8 @@ def file_licenses(files: DataFrame, templates: Mapping[str, tuple[str, ...]] = T
     A file's own notice decides (origin "notice"): an SPDX tag, a header or a sentence like one of
     the templates, or the text of a license. A file without one takes the license of the license
     file in its directory or the nearest directory above (origin "directory"), which is NULL if that
-    file's text is of no known license. License files are named LICENSE, COPYING or UNLICENSE, with
-    or without an ending. Others get NULL. Of several license files in a directory, the best match
+    file's text is of no known license. License files are named LICENSE, COPYING or UNLICENSE, also
+    with a license's name or a text file's ending behind. Others get NULL. Of several license files in a directory, the best match
     counts, then the last license by name. Files with a NULL path have no directory; NULL and empty
     texts have no notice. Rows that repeat a path are files of their own.
     """

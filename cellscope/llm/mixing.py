@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 from cellscope.operators.lookup import broadcast_if_small
 
+#: Copies are drawn from a distribution of at most this mean, several times where the rate is higher.
+MEAN = 16.0
 #: Sources up to this number are broadcast with their rates; more meet their documents in a shuffle join.
 BROADCAST_SOURCES = 10_000
 
@@ -25,13 +27,13 @@ def poisson_steps(rate: Column, most: int) -> Column:
         lambda done: done["steps"])
 
 
-def source_rates(docs: DataFrame, weights: Mapping[str, float] | None = None, exponent: float = 0.7, epochs: float = 1.0, max_rate: float = 16.0) -> DataFrame:
+def source_rates(docs: DataFrame, weights: Mapping[str, float] | None = None, exponent: float = 0.7, epochs: float = 1.0, max_rate: float | None = None) -> DataFrame:
     """Return (source, chars, rate): how often each source's documents must appear on average.
 
     The mixture has epochs times the characters of docs, and a source's share of it is its
     weight. Without weights, shares follow the source's characters to the power exponent, which
-    raises small sources. Sources missing from weights get none. No source is repeated more
-    than max_rate times on average. A NULL source is a source of its own.
+    raises small sources. Sources missing from weights get none. With max_rate, no source is repeated more
+    often than that on average, and the others don't make up for it. A NULL source is a source of its own.
     """
     sizes = docs.groupBy("source").agg(F.sum(F.coalesce(F.length("text"), F.lit(0))).alias("chars"))
     if weights is None:
@@ -43,10 +45,10 @@ def source_rates(docs: DataFrame, weights: Mapping[str, float] | None = None, ex
     total = sizes.agg(F.sum("chars").alias("all_chars"), F.sum("weight").alias("all_weight"))
     rate = F.lit(epochs) * F.col("all_chars") * F.try_divide("weight", "all_weight")
     return sizes.join(F.broadcast(total)).select(  # one row
-        "source", "chars", F.least(F.coalesce(F.try_divide(rate, "chars"), F.lit(0.0)), F.lit(max_rate)).alias("rate"))
+        "source", "chars", F.least(F.coalesce(F.try_divide(rate, "chars"), F.lit(0.0)), F.lit(max_rate).cast("double")).alias("rate"))
 
 
-def mix_sources(docs: DataFrame, weights: Mapping[str, float] | None = None, exponent: float = 0.7, epochs: float = 1.0, max_rate: float = 16.0, seed: int = 0) -> DataFrame:
+def mix_sources(docs: DataFrame, weights: Mapping[str, float] | None = None, exponent: float = 0.7, epochs: float = 1.0, max_rate: float | None = None, seed: int = 0) -> DataFrame:
     """Repeat each document of docs (doc_id, text, source, ...) at its source's rate and shuffle all copies.
 
     Returns the columns of docs and copy, which counts a document's copies from 1. The number of
@@ -54,19 +56,24 @@ def mix_sources(docs: DataFrame, weights: Mapping[str, float] | None = None, exp
     inverting the distribution at a number hashed from the doc_id and the seed, so a rerun
     gives the same mixture. Documents of sources with a rate of 0, or without any text in their
     source, are left out. Rows that repeat a doc_id get the same number of copies.
-    Columns of docs named copy or beginning with mix_ are replaced.
+    A rate above MEAN is split into equal parts, and the copies of all parts add up. A column
+    of docs named copy is replaced.
     """
     docs = docs.drop("copy")
-    most = int(max_rate + 10 * max_rate**0.5 + 10)
-    rates = source_rates(docs, weights, exponent, epochs, max_rate)
-    rates = rates.select(F.col("source").alias("mix_source"), poisson_steps(F.col("rate"), most).alias("mix_steps")).where("mix_steps[0] < 1")
-    share = (F.xxhash64("doc_id", F.lit(seed)).bitwiseAND(F.lit((1 << 53) - 1)) + F.lit(0.5)) / F.lit(float(1 << 53))
-    copies = F.size(F.filter("mix_steps", lambda step: step < share))
+    draws = F.greatest(F.lit(1), F.ceil(F.col("rate") / MEAN))
+    steps = poisson_steps(F.col("rate") / draws, int(MEAN + 10 * MEAN**0.5 + 10))
+    rates = source_rates(docs, weights, exponent, epochs, max_rate).where("rate > 0").select("source", draws.alias("draws"), steps.alias("steps"))
+
+    def drawn(i: Column) -> Column:
+        share = (F.xxhash64("row.doc_id", F.lit(seed), i).bitwiseAND(F.lit((1 << 53) - 1)) + F.lit(0.5)) / F.lit(float(1 << 53))
+        return F.size(F.filter("steps", lambda step: step < share))
+
+    copies = F.aggregate(F.sequence(F.lit(1).cast("long"), "draws"), F.lit(0), lambda so_far, i: so_far + drawn(i))
+    rows = docs.select(F.struct(*(docs[c] for c in docs.columns)).alias("row"))  # its columns can't clash with those added here
     return (
-        docs.join(broadcast_if_small(rates, BROADCAST_SOURCES), docs.source.eqNullSafe(F.col("mix_source")))
-        .withColumn("mix_copies", copies).where("mix_copies > 0")
-        .withColumn("copy", F.explode(F.sequence(F.lit(1), "mix_copies")))
-        .withColumn("mix_place", F.xxhash64("doc_id", "copy", F.lit(seed + 1)))
-        .drop("mix_source", "mix_steps", "mix_copies")
-        .repartition("mix_place").sortWithinPartitions("mix_place").drop("mix_place")
+        rows.join(broadcast_if_small(rates, BROADCAST_SOURCES), F.col("row.source").eqNullSafe(F.col("source")))
+        .withColumn("copies", copies).where("copies > 0")
+        .select("row", F.explode(F.sequence(F.lit(1), "copies")).alias("copy"))
+        .withColumn("place", F.xxhash64("row.doc_id", "row.text", "copy", F.lit(seed + 1)))
+        .repartition("place").sortWithinPartitions("place").select("row.*", "copy")
     )

@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 from cellscope.llm import embedding_duplicates, mixing, multi_index, packing, quality, secrets, token_files, top_k, toxicity, whitening
 from cellscope.llm.near_duplicates import near_duplicates
 
-#: Kinds of secrets that the patterns find, in order of report.
-BASE_KINDS = [kind for kind, *_ in secrets.PATTERNS]
+#: Kinds of secrets that are counted and hashed; the others are in the list of all spans.
+BASE_KINDS = ["assign", "access", "hex"]
 
 
 def _read(spark: SparkSession, folder: str, table: str) -> DataFrame:

@@ -9,6 +9,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from cellscope.llm.blocks import meeting
+
 #: Vectors that are sorted and searched together, and queries that meet them at once.
 SHARD, QUERIES = 8192, 512
 #: List entries read in the first step; each step doubles the depth.
@@ -122,8 +124,8 @@ def top_k(vectors: DataFrame, queries: DataFrame, k: int = 5, scale: float = 256
         df = df.select(F.col("vec_id").cast("long"), F.col("embedding").cast("array<double>")).mapInArrow(_scaled(scale), "vec_id long, vector binary")
         return df.mapInArrow(_grouped(size), "dimensions long, ids binary, vectors binary").checkpoint()
 
-    asked = ready(queries, QUERIES).select(F.col("dimensions").alias("d"), F.col("ids").alias("query_ids"), F.col("vectors").alias("queries"))
-    pairs = ready(vectors, SHARD).crossJoin(asked).where("d = dimensions").drop("d")  # rows are whole blocks
+    asked = ready(queries, QUERIES).select("dimensions", F.col("ids").alias("query_ids"), F.col("vectors").alias("queries"))
+    pairs = meeting(ready(vectors, SHARD), asked)
     found = pairs.mapInArrow(_searched(k), "query_id long, vec_id long, score long").groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return found.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
