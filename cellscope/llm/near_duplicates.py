@@ -9,7 +9,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cellscope.llm import setsketch
@@ -21,10 +21,10 @@ SHINGLE_WORDS = 5
 BAND = 8
 #: Share of pairs right at the threshold that may agree on no band.
 MISSED = 1e-5
-#: Buckets of up to this many sets are compared pair by pair, larger ones through a hub.
-SMALL_BUCKET = 8
-#: Pairs of small buckets go on to the comparison of full sets unless their estimate lies this far below the threshold (six deviations).
-MARGIN = 0.22
+#: Buckets of up to this many sets are compared pair by pair, larger ones in blocks of sets.
+SMALL_BUCKET, BLOCK = 8, 256
+#: Pairs go on to the comparison of full sets unless their estimate lies this far below the threshold (four deviations).
+MARGIN = 0.14
 #: Hash slots that mark the texts to compare; this bounds what is broadcast, whatever the number of texts.
 SLOTS = 1 << 20
 #: Pairs of texts that are unpacked at once.
@@ -55,18 +55,23 @@ def band_registers(threshold: float) -> np.ndarray:
     return np.concatenate([random.permutation(setsketch.REGISTERS).reshape(-1, BAND) for _ in range(1 + bands * BAND // setsketch.REGISTERS)])[:bands]
 
 
+def band_keys(registers: np.ndarray, chosen: np.ndarray) -> np.ndarray:
+    """The bucket of each row of registers in every band."""
+    factors = mix(np.arange(1, BAND + 1, dtype=np.uint64)) | np.uint64(1)
+    keys = np.empty((len(registers), len(chosen)), np.uint64)
+    for i, band in enumerate(chosen):
+        keys[:, i] = mix((registers[:, band] * factors).sum(axis=1) + np.uint64(i))
+    return keys.view(np.int64)
+
+
 def _bands(threshold: float):
     chosen = band_registers(threshold)
-    factors = mix(np.arange(1, BAND + 1, dtype=np.uint64)) | np.uint64(1)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            registers = np.frombuffer(b"".join(batch.column(1).to_pylist()), np.uint16).reshape(batch.num_rows, -1).astype(np.uint64)
-            keys = np.empty((batch.num_rows, len(chosen)), np.uint64)
-            for i, band in enumerate(chosen):
-                keys[:, i] = mix((registers[:, band] * factors).sum(axis=1) + np.uint64(i))
+            keys = band_keys(_registers(batch.column(1)), chosen)
             ends = np.arange(0, keys.size + 1, len(chosen), dtype=np.int32)
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.ListArray.from_arrays(pa.array(ends), pa.array(keys.view(np.int64).reshape(-1)))], ["content", "buckets"])
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.ListArray.from_arrays(pa.array(ends), pa.array(keys.reshape(-1)))], ["content", "buckets"])
 
     return run
 
@@ -75,27 +80,31 @@ def _estimated(threshold: float):
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             if batch.num_rows:
-                a, b = (np.frombuffer(b"".join(batch.column(c).to_pylist()), np.uint16).reshape(batch.num_rows, -1) for c in ("registers_a", "registers_b"))
+                a, b = (_registers(batch.column(c)) for c in ("registers_a", "registers_b"))
                 sizes = (batch.column(c).to_numpy() for c in ("n_a", "n_b"))
                 near = setsketch.similarity(a, b, *sizes) >= threshold - MARGIN
-                hub = batch.column("hub").to_numpy(zero_copy_only=False)  # what a set holds besides the hub is needed in any case
-                yield batch.select(["a", "b", "hub", "apart"]).filter(pa.array(near | hub))
+                yield batch.select(["a", "b"]).filter(pa.array(near))
 
     return keep
 
 
+def _registers(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    return np.frombuffer(b"".join(column.to_pylist()), np.uint16).reshape(len(column), -1)
+
+
 def _shingles(text: str) -> np.ndarray:
     _, _, data, offsets = next(slices(pa.array([text])))
     return next(shingle_hashes(*word_hashes(data, offsets), SHINGLE_WORDS))
 
 
-def passed_on(size: int, percent: int) -> int:
-    """How many of the least shingles that a set of so many has besides its hub must go on to the next round.
-
-    At most size - ceil(size * percent / 100) of its shingles are missing in a set linked with it. So if the
-    two share any shingle outside the hub, the least of them is among one more than that.
-    """
-    return size + 1 + -percent * size // 100
+def linked(x: np.ndarray, y: np.ndarray, percent: int) -> bool:
+    """Whether two sorted sets share so many hundredths of their union."""
+    if 100 * min(len(x), len(y)) < percent * max(len(x), len(y)):
+        return False
+    both = np.concatenate([x, y])
+    both.sort(kind="stable")
+    both = int((both[1:] == both[:-1]).sum())
+    return 100 * both >= percent * (len(x) + len(y) - both)
 
 
 def _verified(threshold: float):
@@ -104,36 +113,80 @@ def _verified(threshold: float):
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         recent = lru_cache(maxsize=4)(_shingles)
         for batch in (b.slice(i, PAIRS) for b in batches for i in range(0, b.num_rows, PAIRS)):
-            out = []
-            for a, b, hub, apart, x, y in zip(*(batch.column(c).to_pylist() for c in ("a", "b", "hub", "apart", "text_a", "text_b")), strict=True):
-                x, y = _shingles(x), recent(y)
-                both = np.intersect1d(x, y, assume_unique=True)
-                linked = apart and 100 * len(both) >= percent * (len(x) + len(y) - len(both))
-                rest = np.setdiff1d(x, both, assume_unique=True)[: passed_on(len(x), percent)] if hub else x[:0]
-                out.append((a, b, linked, mix(rest ^ np.uint64(int.from_bytes(b[:8], "little"))).view(np.int64)))
-            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(
-                zip(*out, strict=True), (pa.binary(), pa.binary(), pa.bool_(), pa.list_(pa.int64())), strict=True)],
-                ["a", "b", "linked", "rest"])
+            found = [linked(_shingles(x), recent(y), percent) for x, y in zip(*(batch.column(c).to_pylist() for c in ("text_a", "text_b")), strict=True)]
+            yield batch.select(["a", "b"]).filter(pa.array(found, pa.bool_()))
 
     return compare
 
 
 def _candidates(buckets: DataFrame) -> DataFrame:
-    """Pairs (a, b, hub, apart) to compare, apart if in different components, of the buckets (bucket, content, weight, component).
+    """Pairs (a, b) to compare first: all pairs of small buckets (bucket, content, size, weight), and each set of a larger one with its hub.
 
-    Small buckets give all their pairs between components. In a larger one each set meets
-    only the hub, the set of most weight, which is found in most large buckets of its group.
-    Sets of the hub's component meet it too, since others may be linked with them alone.
+    The hub is the set of most weight, which is found in most large buckets of its group.
     """
-    sizes = buckets.groupBy("bucket").agg(
-        F.count("*").alias("size"), F.max(F.struct("weight", "content", "component")).alias("top"))
-    sized = buckets.join(sizes, "bucket")
-    row = F.struct("content", "component")
-    small = sized.where(F.col("size") <= SMALL_BUCKET).groupBy("bucket").agg(F.collect_list(row).alias("all"))
-    pairs = small.select(F.explode("all").alias("x"), "all").select("x", F.explode("all").alias("y"))
-    pairs = pairs.where("x.content < y.content AND x.component <> y.component").selectExpr("x.content a", "y.content b", "false hub", "true apart")
-    hubs = sized.where(F.col("size") > SMALL_BUCKET).where("content <> top.content").selectExpr("content a", "top.content b", "true hub", "component <> top.component apart")
-    return pairs.union(hubs).groupBy("a", "b").agg(F.max("hub").alias("hub"), F.max("apart").alias("apart"))
+    small = buckets.where(F.col("size") <= SMALL_BUCKET).groupBy("bucket").agg(F.collect_list("content").alias("all"))
+    pairs = small.select(F.explode("all").alias("a"), "all").select("a", F.explode("all").alias("b")).where("a < b")
+    large = buckets.where(F.col("size") > SMALL_BUCKET)
+    hubs = large.groupBy("bucket").agg(F.max(F.struct("weight", "content")).getField("content").alias("b"))
+    return pairs.union(large.join(hubs, "bucket").where("content <> b").select(F.least("content", "b"), F.greatest("content", "b"))).distinct()
+
+
+def _dealt(members: DataFrame) -> DataFrame:
+    """Deal the members (bucket, content, component) of large buckets to blocks, and return a row for each meeting of two blocks.
+
+    Only sets of different components need to meet. A bucket's largest component has blocks of its own, which meet
+    the other blocks but not each other; its number below zero tells such a block. Buckets of one component are left out.
+    """
+    sizes = members.groupBy("bucket", "component").agg(F.count("*").alias("n")).groupBy("bucket").agg(
+        F.max(F.struct("n", "component")).alias("top"), F.sum("n").alias("all"), F.count("*").alias("components")).where("components > 1")
+    apart = F.col("all") > BLOCK  # a small bucket is one block that meets itself
+    members = members.join(sizes, "bucket").withColumn("main", apart & (F.col("component") == F.col("top.component")))
+    mains = F.when(apart, F.ceil(F.col("top.n") / BLOCK)).otherwise(0).cast("int")
+    others = F.when(apart, F.ceil((F.col("all") - F.col("top.n")) / BLOCK)).otherwise(1).cast("int")
+    own = F.when(F.col("main"), -1 - F.pmod(F.xxhash64("content"), mains)).otherwise(F.pmod(F.xxhash64("content"), others)).cast("int")
+    met = F.sequence(F.when(F.col("main"), 0).otherwise(-mains), others - 1)
+    return members.withColumn("own", own).withColumn("met", F.explode(met)).select(
+        "bucket", F.least("own", "met").alias("x"), F.greatest("own", "met").alias("y"), "own", "content", "component")
+
+
+def _across(threshold: float):
+    """Compare the sets of two blocks and return links that join components: not all pairs, but enough to join the same ones."""
+    percent, chosen = round(100 * threshold), band_registers(threshold)
+
+    def compare(table: pa.Table) -> pa.Table:
+        registers, sizes, own = _registers(table["registers"]), table["n"].to_numpy(), table["own"].to_numpy()
+        keys = band_keys(registers, chosen)
+        band = int(np.flatnonzero(keys[0] == table["bucket"][0].as_py())[0])
+        _, component = np.unique(np.array(table["component"].to_pylist(), object), return_inverse=True)
+        x, y = np.flatnonzero(own == table["x"][0].as_py()), np.flatnonzero(own == table["y"][0].as_py())
+        met = []
+        for i in x.tolist():
+            j = y[y > i] if own[i] == table["y"][0].as_py() else y
+            j = j[component[j] != component[i]]
+            j = j[(registers[j] == registers[i]).mean(axis=1) >= threshold - 1.3 * MARGIN]  # a cheap estimate first
+            j = j[~(keys[j, :band] == keys[i, :band]).any(axis=1)]  # others met in an earlier bucket
+            if not len(j):
+                continue
+            similar = setsketch.similarity(np.broadcast_to(registers[i], (len(j), registers.shape[1])), registers[j], np.full(len(j), sizes[i]), sizes[j])
+            met += [(s, i, k) for s, k in zip(similar.tolist(), j.tolist(), strict=True) if s >= threshold - MARGIN]
+
+        def root(i: int) -> int:
+            while parent[i] != i:
+                i = parent[i]
+            return i
+
+        texts, found = table["text"], []
+        shingles = lru_cache(maxsize=None)(lambda i: _shingles(texts[i].as_py()))
+        first = {c: i for i, c in reversed(list(enumerate(component.tolist())))}
+        parent = [first[c] for c in component.tolist()]
+        for _, i, j in sorted(met, reverse=True):
+            if root(i) != root(j) and linked(shingles(i), shingles(j), percent):
+                parent[root(i)] = root(j)
+                found.append((i, j))
+        a, b = (table["content"].take(pa.array([pair[k] for pair in found], pa.int64())) for k in (0, 1))
+        return pa.table({"a": a, "b": b})
+
+    return compare
 
 
 def near_duplicates(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
@@ -147,18 +200,12 @@ def near_duplicates(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     as documents of their own under the same id; a NULL doc_id is never the smallest,
     so such a row is kept only if no other row of its component has an id.
 
-    Equal sets are merged first. SetSketch bands then gather candidates, the likelihood
-    estimate from both sketches drops those far below the threshold, and the others are
-    compared on their full sets. In a large bucket every set is compared with one hub,
-    whatever the estimate.
-    Two sets that are linked although one of them isn't linked with the hub share a
-    shingle which the hub lacks, unless the hub holds all that they share. So shingles outside the hub make up
-    the next round's buckets: the least few of each set, among which linked sets must meet. The hub of such a
-    bucket weighs less than the one before, so the rounds come to an end, when no such
-    shingle is shared by two components. A link is missed only if in every bucket that both sets
-    are in, they share nothing outside the hub.
+    Equal sets are merged first. Sets that agree on a band of SetSketch registers share a bucket; two at the threshold
+    share none in 1 of 100,000 cases. The likelihood estimate from both sketches drops pairs far below the threshold,
+    and the others are compared on their full sets: in small buckets every pair, in larger ones first each set with a hub.
+    That joins most of a dense group. Where a large bucket still holds several components, blocks of its
+    sets are compared with each other, and give only as many links as join the components.
     """
-    spark = docs.sparkSession
     docs = docs.select("doc_id", "text", F.xxhash64("text").alias("text_hash"))
     kind = docs.schema["doc_id"].dataType.simpleString()
     sketches = docs.mapInArrow(
@@ -169,36 +216,30 @@ def near_duplicates(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     members = members.select("content", F.explode("buckets").alias("bucket"))
     shared = members.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1")
     buckets = members.join(shared, "bucket").checkpoint()
-    weights = buckets.groupBy("content").agg(F.sum("size").alias("weight")).checkpoint()
-    buckets = buckets.drop("size").join(weights, "content").withColumn("component", F.col("content"))
-    texts, links = None, spark.createDataFrame([], "a binary, b binary")
-    groups = links.selectExpr("a node", "b component")
-    while size := buckets.count():
-        pairs = in_few_tasks(_candidates(in_few_tasks(buckets, size)), size)
-        for side in ("a", "b"):
-            pairs = pairs.join(sets.select(F.col("content").alias(side), F.col("n").alias(f"n_{side}"), F.col("registers").alias(f"registers_{side}")), side)
-            pairs = in_few_tasks(pairs, size)
-        pairs = pairs.mapInArrow(_estimated(threshold), "a binary, b binary, hub boolean, apart boolean").checkpoint()
-        if texts is None:
-            wanted = pairs.select("a").union(pairs.select("b")).distinct().withColumnRenamed("a", "content")
-            chosen = sketches.join(wanted, "content", "left_semi").groupBy("content").agg(F.min(F.struct("doc_id", "text_hash")).alias("row"))
-            chosen = chosen.select("content", F.col("row.doc_id").alias("id"), F.col("row.text_hash").alias("hash"))
-            slot = F.pmod("text_hash", F.lit(SLOTS))  # texts of other slots need no shuffle
-            slots = chosen.select(F.pmod("hash", F.lit(SLOTS)).alias("slot")).distinct()
-            texts = docs.join(F.broadcast(slots), slot == slots.slot, "left_semi")
-            texts = texts.join(chosen, docs.doc_id.eqNullSafe(chosen.id) & (docs.text_hash == chosen.hash))
-            texts = texts.select("content", "text").dropDuplicates(["content"]).checkpoint()
-        for side in ("a", "b"):
-            pairs = pairs.join(texts.select(F.col("content").alias(side), F.col("text").alias(f"text_{side}")), side)
-        compared = pairs.mapInArrow(_verified(threshold), "a binary, b binary, linked boolean, rest array<long>").checkpoint()
-        found = compared.where("linked").select("a", "b")
-        if not found.isEmpty():
-            links = links.union(found)
-            groups = components(links)
-        rest = compared.select(F.col("a").alias("content"), F.explode("rest").alias("bucket")).distinct()
-        rest = rest.join(groups.withColumnRenamed("node", "content"), "content", "left").withColumn("component", F.coalesce("component", "content"))
-        split = rest.groupBy("bucket").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x <> y").select("bucket")
-        buckets = rest.join(split, "bucket").join(weights, "content").checkpoint()
+    size = buckets.count()
+    weights = buckets.groupBy("content").agg(F.sum("size").alias("weight"))
+    pairs = in_few_tasks(_candidates(buckets.join(weights, "content")), size)
+    for side in ("a", "b"):
+        pairs = pairs.join(sets.select(F.col("content").alias(side), F.col("n").alias(f"n_{side}"), F.col("registers").alias(f"registers_{side}")), side)
+    pairs = pairs.mapInArrow(_estimated(threshold), "a binary, b binary").checkpoint()
+    crowded = buckets.where(F.col("size") > SMALL_BUCKET).select("bucket", "content")
+    wanted = pairs.selectExpr("a content").union(pairs.select("b")).union(crowded.select("content")).distinct()
+    chosen = sketches.join(wanted, "content", "left_semi").groupBy("content").agg(F.min(F.struct("doc_id", "text_hash")).alias("row"))
+    chosen = chosen.select("content", F.col("row.doc_id").alias("id"), F.col("row.text_hash").alias("hash"))
+    slot = F.pmod("text_hash", F.lit(SLOTS))  # texts of other slots need no shuffle
+    slots = chosen.select(F.pmod("hash", F.lit(SLOTS)).alias("slot")).distinct()
+    texts = docs.join(F.broadcast(slots), slot == slots.slot, "left_semi")
+    texts = texts.join(chosen, docs.doc_id.eqNullSafe(chosen.id) & (docs.text_hash == chosen.hash))
+    texts = texts.select("content", "text").dropDuplicates(["content"]).checkpoint()
+    for side in ("a", "b"):
+        pairs = pairs.join(texts.select(F.col("content").alias(side), F.col("text").alias(f"text_{side}")), side)
+    links = pairs.mapInArrow(_verified(threshold), "a binary, b binary").checkpoint()
+    groups = components(links)
+    crowded = crowded.join(groups.withColumnRenamed("node", "content"), "content", "left").withColumn("component", F.coalesce("component", "content"))
+    met = _dealt(crowded).join(sets.select("content", "n", "registers"), "content").join(texts, "content")
+    joins = met.groupBy("bucket", "x", "y").applyInArrow(_across(threshold), "a binary, b binary").checkpoint()
+    if not joins.isEmpty():
+        groups = components(links.union(joins))
     ends = sets.select(F.col("content").alias("node"), "first_id").join(groups, "node", "left")
     ends = ends.withColumn("component", F.coalesce("component", "node"))
     least = ends.groupBy("component").agg(F.min("first_id").alias("component_id"))
