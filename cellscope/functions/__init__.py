@@ -7,6 +7,7 @@ from cellscope.functions.codes import (
     code_int,
     is_blank,
     is_present,
+    row_digest,
 )
 from cellscope.functions.numeric import (
     ratio,
@@ -19,6 +20,7 @@ from cellscope.functions.dates import (
     age_years,
     arrival_hour,
     birth_date,
+    release_timestamp,
     text_date,
     text_timestamp,
     utc_date,
@@ -44,6 +46,8 @@ __all__ = [
     "birth_date",
     "text_date",
     "text_timestamp",
+    "release_timestamp",
+    "row_digest",
     "utc_date",
     "utc_hour",
     "micros_between",

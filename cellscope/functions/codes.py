@@ -47,3 +47,11 @@ def blank_to_null(c: Column | str) -> Column:
     """NULL where the text is '' or only white space, else the text unchanged."""
     c = _col(c)
     return F.when(~c.rlike(BLANK), c)
+
+
+def row_digest(columns: list[str]) -> Column:
+    """A SHA-256 digest of the columns that is equal only for equal rows, NULL equal to NULL.
+
+    Values are digested as text, which tells timestamps apart to the microsecond.
+    """
+    return F.unhex(F.sha2(F.to_json(F.array(*[F.col(c).cast("string") for c in columns])), 256))

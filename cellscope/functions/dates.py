@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, TimestampType
 
 _DATE_TIME_MS = r"^([0-9]{4})-([0-9]{2})-([0-9]{2}) ([0-9]{2}):([0-9]{2}):([0-9]{2}\.[0-9]{3})$"
+# Seconds with a second fraction behind the first: .ffffff.fff
+_DATE_TIME_TWICE = r"^([0-9]{4})-([0-9]{2})-([0-9]{2}) ([0-9]{2}):([0-9]{2}):([0-9]{2}\.[0-9]{6})\.[0-9]{3}$"
 _MICROS_PER_HOUR = 3_600_000_000
 
 
@@ -27,15 +29,15 @@ def text_date(c: Column | str, fmt: str = "yyyyMMdd") -> Column:
     return F.try_to_date(_col(c), fmt)
 
 
-def text_timestamp(c: Column | str) -> Column:
+def text_timestamp(c: Column | str, pattern: str = _DATE_TIME_MS) -> Column:
     """'yyyy-MM-dd HH:mm:ss.SSS' text as a UTC wall-clock timestamp (timestamp_ntz)."""
     c = _col(c)
 
     def part(i: int) -> Column:
-        return F.regexp_extract(c, _DATE_TIME_MS, i)
+        return F.regexp_extract(c, pattern, i)
 
     # make_timestamp reads second 60 as the next minute; a real time stops at 59.999
-    ok = c.rlike(_DATE_TIME_MS) & (part(6).try_cast("decimal(8,6)") < 60)
+    ok = c.rlike(pattern) & (part(6).try_cast("decimal(8,6)") < 60)
     ts = F.try_make_timestamp_ntz(
         part(1).try_cast("int"),
         part(2).try_cast("int"),
@@ -47,6 +49,12 @@ def text_timestamp(c: Column | str) -> Column:
     return F.when(ok, ts)
 
 
+def release_timestamp(c: Column | str) -> Column:
+    """A release time: as in ``text_timestamp``, or with a second fraction behind
+    the first ('12:00:00.997000.997'), of which the first counts."""
+    return F.coalesce(text_timestamp(c), text_timestamp(c, _DATE_TIME_TWICE))
+
+
 def arrival_hour(ds: Column | str, hs: Column | str) -> Column:
     """Start of the UTC hour given by an arrival day 'yyyyMMdd' and hour 'HH'.
 

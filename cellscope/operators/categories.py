@@ -62,7 +62,7 @@ def category_sql(rules: Mapping[int, tuple[int, ...] | None], t: str = "t", st:
         f"({t} = {k})" if codes is ALL else f"({t} = {k} AND {st} IN ({_codes_sql(codes)}))"
         for k, codes in rules.items()
     ]
-    return " OR ".join(terms)
+    return " OR ".join(terms) or "false"
 
 
 def other_sql(t: str = "t", st: str = "st", exclusive: bool = False,
@@ -74,30 +74,31 @@ def other_sql(t: str = "t", st: str = "st", exclusive: bool = False,
     list (so it counts as other for the subtyped types); by default a NULL
     subtype matches no subtype rule and counts nowhere.
     """
-    terms = [f"({t} IN ({_codes_sql(set(OTHER_TYPES))}))"]
-    for k in OTHER_SUBTYPED:
-        listed: set[int] = set()
-        for rules in categories.values():
-            if rules.get(k, ALL) is not ALL:
-                listed.update(rules[k])
-        if not exclusive and k in ALSO_OTHER:
-            listed -= set(ALSO_OTHER[k])
-        outside = f"{st} NOT IN ({_codes_sql(listed)})"
-        if null_subtype_is_other:
+    terms = []
+    for k in (*OTHER_TYPES, *OTHER_SUBTYPED):
+        rules = [types[k] for types in categories.values() if k in types]
+        if any(codes is ALL for codes in rules):
+            continue
+        listed = {code for codes in rules for code in codes}
+        if not exclusive:
+            listed -= set(ALSO_OTHER.get(k, ()))
+        outside = f"{st} NOT IN ({_codes_sql(listed)})" if listed else "true"
+        if null_subtype_is_other or k in OTHER_TYPES:
             outside = f"coalesce({outside}, true)"
         terms.append(f"({t} = {k} AND {outside})")
-    return " OR ".join(terms)
+    return " OR ".join(terms) or "false"
 
 
 def category_flags(t: str = "t", st: str = "st", exclusive: bool = False,
-                   null_subtype_is_other: bool = False) -> list[Column]:
+                   null_subtype_is_other: bool = False,
+                   categories: Mapping[str, Mapping[int, tuple[int, ...] | None]] = CATEGORIES) -> list[Column]:
     """Six non-NULL boolean columns ``is_<category>`` over integer code columns
     named ``t`` (type) and ``st`` (subtype).  Each predicate is one SQL
     expression, so the long code lists cost one call to build."""
     cols = [
-        F.expr(f"coalesce({category_sql(CATEGORIES[c], t, st)}, false)").alias(f"is_{c}")
+        F.expr(f"coalesce({category_sql(categories[c], t, st)}, false)").alias(f"is_{c}")
         for c in CATEGORY_ORDER[:-1]
     ]
-    other = other_sql(t, st, exclusive, null_subtype_is_other)
+    other = other_sql(t, st, exclusive, null_subtype_is_other, categories)
     cols.append(F.expr(f"coalesce({other}, false)").alias("is_other"))
     return cols

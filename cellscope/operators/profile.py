@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cellscope.operators.radio import radio_quality
+from cellscope.operators.settings import ProfileSettings
 from cellscope.operators.signalling import connection_drops
 from cellscope.operators.subscribers import (
     ATTRIBUTE_COLUMNS,
@@ -87,18 +88,20 @@ def assemble_profile(attributes: DataFrame, billing: DataFrame, traffic: DataFra
 def subscriber_profile(contracts: DataFrame, billing: DataFrame, http: DataFrame,
                        signalling: DataFrame, measurements: DataFrame, sites: DataFrame,
                        as_of: _dt.date | str | None = None, exclusive_other: bool = False,
-                       missing: str = "null", scenario_only: bool = False) -> DataFrame:
+                       missing: str = "null", scenario_only: bool = False,
+                       settings: ProfileSettings = ProfileSettings()) -> DataFrame:
     """One row per subscriber and linked SIM: attributes, spend, web experience,
     app usage, dropped connections and radio quality; ages on ``as_of``
-    (default: today)."""
+    (default: today), codes and limits from ``settings``."""
     linked = link_radio(
-        connection_drops(signalling, sites, scenario_only=scenario_only, missing=missing),
-        radio_quality(measurements, sites),
+        connection_drops(signalling, sites, scenario_only=scenario_only, missing=missing,
+                         keyword=settings.scenario),
+        radio_quality(measurements, sites, settings.signal_bands),
     )
     return assemble_profile(
         subscriber_attributes(contracts, as_of),
-        billing_summary(billing),
-        traffic_features(http, exclusive_other=exclusive_other, missing=missing),
+        billing_summary(billing, settings.spend_threshold),
+        traffic_features(http, exclusive_other=exclusive_other, missing=missing, settings=settings),
         linked,
     )
 

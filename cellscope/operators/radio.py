@@ -213,3 +213,69 @@ def approx_cell_subscribers(measurements: DataFrame, lg_config_k: int = 14) -> D
     return measurements.groupBy("eci", "ds").agg(
         F.count(F.lit(1)).alias("samples"), sims.cast("double").alias("approx_sims")
     )
+
+
+EARTH_RADIUS_KM = 6371.0
+
+
+def distance_km(lon_a: Column, lat_a: Column, lon_b: Column, lat_b: Column) -> Column:
+    """Great-circle distance between two positions in degrees."""
+    lon, lat = F.radians(lon_b - lon_a), F.radians(lat_b - lat_a)
+    half = F.pow(F.sin(lat / 2), 2) + F.cos(F.radians(lat_a)) * F.cos(F.radians(lat_b)) * F.pow(F.sin(lon / 2), 2)
+    return 2 * EARTH_RADIUS_KM * F.asin(F.sqrt(F.when(half > 1, 1.0).otherwise(half)))
+
+
+def _located() -> Column:
+    """Both coordinates are numbers."""
+    number = [F.col(c).isNotNull() & ~F.isnan(c) for c in ("longitude", "latitude")]
+    return number[0] & number[1]
+
+
+def site_position_check(measurements: DataFrame, sites: DataFrame) -> DataFrame:
+    """Per cell: the median position of its samples and how far the listed position lies from it.
+
+    Medians are exact.  Equal coordinates are counted first, map-side, and the
+    counts summed in order from both ends: the middle values are those with at
+    least half of the samples on either side.  No task holds a cell's samples.
+    Of several listed positions the nearest counts.
+    """
+    axes = F.explode(F.array(
+        F.struct(F.lit("x").alias("axis"), F.col("longitude").alias("value")),
+        F.struct(F.lit("y").alias("axis"), F.col("latitude").alias("value"))))
+    values = measurements.where(_located()).select("eci", axes.alias("a")).groupBy("eci", "a.axis", "a.value").agg(F.count(F.lit(1)).alias("n"))
+    by_cell = Window.partitionBy("eci", "axis")
+    values = values.withColumn("up_to", F.sum("n").over(by_cell.orderBy("value"))) \
+        .withColumn("from_it", F.sum("n").over(by_cell.orderBy(F.desc("value"))))
+    total = F.col("up_to") + F.col("from_it") - F.col("n")
+    middle = values.where((2 * F.col("up_to") >= total) & (2 * F.col("from_it") >= total)).withColumn("samples", total)
+
+    def median(axis: str) -> Column:
+        own = F.when(F.col("axis") == axis, F.col("value"))
+        return (F.min(own) + F.max(own)) / 2
+
+    cells = middle.groupBy("eci").agg(
+        F.max("samples").alias("samples"), median("x").alias("measured_longitude"), median("y").alias("measured_latitude"))
+    listed = sites.where(_located()).select("eci", "longitude", "latitude")
+    far = distance_km(F.col("measured_longitude"), F.col("measured_latitude"), F.col("longitude"), F.col("latitude"))
+    keys = ["eci", "samples", "measured_longitude", "measured_latitude"]
+    return cells.join(broadcast_if_small(listed), "eci", "left").groupBy(*keys).agg(F.min(far).alias("distance_km"))
+
+
+def roaming_cells(measurements: DataFrame, sites: DataFrame) -> DataFrame:
+    """Cells visited by SIMs whose home cell lies in another city.
+
+    Samples are counted per SIM and cell first; only these counts meet the
+    cell list.  A SIM's home cell has most of its samples (ties to the smallest
+    id); a cell's city is the smallest of those it is listed under.
+    """
+    pairs = measurements.where(is_present("imsi")).groupBy("imsi", "eci").agg(F.count(F.lit(1)).alias("n"))
+    most_first = Window.partitionBy("imsi").orderBy(F.desc("n"), "eci")
+    pairs = pairs.withColumn("home", F.first("eci").over(most_first))
+    cities = broadcast_if_small(sites.where(is_present("city")).groupBy("eci").agg(F.min("city").alias("city")))
+    homes = cities.select(F.col("eci").alias("home"), F.col("city").alias("home_city"))
+    visit = F.coalesce(F.col("home_city") != F.col("city"), F.lit(False))
+    return pairs.join(cities, "eci").join(homes, "home", "left").groupBy("eci", "city").agg(
+        F.count(F.lit(1)).alias("sims"), F.count_if(visit).alias("visiting_sims"),
+        F.sum(F.when(visit, F.col("n"))).alias("visiting_samples"),
+        F.count_distinct(F.when(visit, F.col("home_city"))).alias("home_cities"),
+    ).where("visiting_sims > 0")

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cellscope.functions import code_int, is_present, text_timestamp
+from cellscope.functions import code_int, is_present, release_timestamp
 from cellscope.operators.lookup import broadcast_if_small, fits_broadcast
 
 CONTEXT_RELEASE = 21                  # procedure type of a UE context release
@@ -114,7 +114,7 @@ def multi_sim_numbers(signalling: DataFrame) -> DataFrame:
 
 def imsi_msisdn_map(signalling: DataFrame) -> DataFrame:
     """SIM-to-number pairs with event counts and first and last release times."""
-    t = text_timestamp("release_time")
+    t = release_timestamp("release_time")
     return _linked(signalling).groupBy("imsi", "msisdn").agg(
         F.count(F.lit(1)).alias("events"),
         F.min(t).alias("first_release"),

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType
 
 from cellscope.operators.signalling import connection_drops
 from cellscope.operators.subscribers import latest_contract, latest_per_key
@@ -82,3 +83,27 @@ def promoter_score_by_drops(survey: DataFrame, signalling: DataFrame, sites: Dat
     r = respondents(survey).join(per_number, "msisdn", "left")
     band = drop_band(F.coalesce(F.col("drops"), F.lit(0))).alias("band")
     return r.groupBy(band).agg(*nps_measures())
+
+
+def promoter_drivers(survey: DataFrame, profile: DataFrame) -> DataFrame:
+    """Per numeric profile column: its mean over promoters and detractors, and its
+    correlation with the score.
+
+    Each profile row of a respondent is an observation; rows where the column
+    is NULL don't count for it.  One aggregate computes all columns, and its
+    single row is unrolled, so every column has a row also without data.
+    """
+    columns = [f.name for f in profile.schema.fields if isinstance(f.dataType, NumericType)]
+    seen = profile.join(respondents(survey).select("msisdn", F.col("score").cast("double").alias("_score")), "msisdn")
+    score = F.col("_score")
+    measures = []
+    for i, name in enumerate(columns):
+        x = F.col(name).cast("double")
+        own = F.when(x.isNotNull(), score)
+        varied = (F.min(x) < F.max(x)) & (F.min(own) < F.max(own))
+        measures.append(F.struct(
+            F.lit(name).alias("feature"), F.count(x).alias("observations"),
+            F.avg(F.when(score >= PROMOTER_MIN, x)).alias("promoter_mean"),
+            F.avg(F.when(score <= DETRACTOR_MAX, x)).alias("detractor_mean"),
+            F.when(varied, F.round(F.try_divide(F.covar_pop(x, score), F.stddev_pop(x) * F.stddev_pop(own)), 6)).alias("correlation")).alias(f"_{i}"))
+    return seen.agg(*measures).select(F.inline(F.array(*[f"_{i}" for i in range(len(columns))])))

@@ -27,12 +27,9 @@ from cellscope.functions import (
 )
 from cellscope.operators.categories import CATEGORY_ORDER, category_flags
 from cellscope.operators.lookup import fits_broadcast
+from cellscope.operators.settings import ProfileSettings
 from cellscope.operators.signalling import HOSPITAL
 
-PAY_APP = 9               # app_type of payment applications
-IM_APP = 1                # app_type of instant messaging
-LARGE_BYTES = 200_000     # a page load of at least this many downloaded bytes is large
-SLOW_RATE = 500_000       # a large load below this many bytes per second is slow
 OK_STATUS = 400           # HTTP status codes below this are successes
 TCP = 0                   # l4_protocol of TCP
 CONNECTED = 0             # tcp_conn_flag of an established connection
@@ -70,7 +67,8 @@ def _flag(c: Column) -> Column:
     return F.coalesce(c, F.lit(False))
 
 
-def record_flags(http: DataFrame, exclusive_other: bool = False, missing: str = "null") -> DataFrame:
+def record_flags(http: DataFrame, exclusive_other: bool = False, missing: str = "null",
+                 settings: ProfileSettings = ProfileSettings()) -> DataFrame:
     """One row per record with every predicate and latency term the features use.
 
     Each predicate is evaluated once per record here, so the aggregate that
@@ -89,18 +87,19 @@ def record_flags(http: DataFrame, exclusive_other: bool = False, missing: str =
     else:
         handshake = F.coalesce(syn, F.lit(0)) + F.coalesce(ack, F.lit(0))
         setup = handshake + F.coalesce(frq, F.lit(0))
-    large = _flag((dl >= LARGE_BYTES) & (lcl > 0))
+    large = _flag((dl >= settings.large_bytes) & (lcl > 0))
     rate = F.round(F.try_divide(dl.cast("double"), lcl / F.lit(1000.0)), 2)
     tcp = _flag(F.col("l4") == TCP)
-    cats = category_flags(exclusive=exclusive_other, null_subtype_is_other=blank)
+    cats = category_flags(exclusive=exclusive_other, null_subtype_is_other=blank,
+                          categories=settings.category_book())
     return p.select(
         "msisdn", "eci",
         large.alias("large"),
-        (large & _flag(rate < SLOW_RATE)).alias("slow"),
+        (large & _flag(rate < settings.slow_rate)).alias("slow"),
         F.when(large, dl).alias("dl_large"),
         F.when(large, lcl).alias("lcl_large"),
-        _flag(F.col("t") == PAY_APP).alias("pay"),
-        _flag(F.col("t") == IM_APP).alias("im"),
+        _flag(F.col("t").isin(*settings.pay_apps)).alias("pay"),
+        _flag(F.col("t").isin(*settings.im_apps)).alias("im"),
         _flag((status < OK_STATUS) & (fpl > 0)).alias("responded"),
         _flag((status < OK_STATUS) & (lcl > 0)).alias("displayed"),
         tcp.alias("tcp"),
@@ -163,7 +162,8 @@ def _category_measures() -> list[Column]:
     return [F.count_if(F.col(f"is_{c}")).alias(f"{c}_count") for c in CATEGORY_ORDER]
 
 
-def traffic_features(http: DataFrame, exclusive_other: bool = False, missing: str = "null") -> DataFrame:
+def traffic_features(http: DataFrame, exclusive_other: bool = False, missing: str = "null",
+                     settings: ProfileSettings = ProfileSettings()) -> DataFrame:
     """All per-number web experience and app usage features (one scan, one shuffle).
 
     One row per msisdn text of the records, NULL and '' included.
@@ -171,8 +171,9 @@ def traffic_features(http: DataFrame, exclusive_other: bool = False, missing: st
     term removes the row from a latency sum but not from its count, and a
     missing subtype falls outside every subtype list (so counts as other).
     ``exclusive_other`` removes the social subtypes of type 19 from other.
+    ``settings`` holds the service codes, limits and categories.
     """
-    flags = record_flags(http, exclusive_other, missing)
+    flags = record_flags(http, exclusive_other, missing, settings)
     feats = flags.groupBy("msisdn").agg(
         *_download_measures(), *_experience_measures(missing), *_category_measures())
     return feats.select(*TRAFFIC_COLUMNS)
@@ -193,6 +194,44 @@ def tcp_experience(http: DataFrame) -> DataFrame:
         "msisdn", "pay_tcp_pct", "pay_tcp_latency", "im_tcp_pct", "im_tcp_latency")
 
 
+def web_totals(http: DataFrame) -> DataFrame:
+    """Per number: sums and counts from which its web experience follows.
+
+    Totals of several days add up to those of all their records, so rates and
+    means over any period need no record twice.
+    """
+    terms = []
+    for name in ("pay", "im"):
+        responded = F.col(name) & F.col("responded")
+        terms += [
+            F.count_if(F.col(name)).alias(name), F.count_if(responded).alias(f"{name}_responded"),
+            F.coalesce(F.sum(F.when(responded, F.col("response_time"))), F.lit(0)).alias(f"{name}_response_time"),
+        ]
+    return record_flags(http).groupBy("msisdn").agg(
+        F.count(F.lit(1)).alias("records"), F.count_if("large").alias("large"), F.count_if("slow").alias("slow"),
+        *[F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in ("dl_large", "lcl_large")], *terms)
+
+
+def trailing_experience(totals: DataFrame, days: int = 3) -> DataFrame:
+    """Web experience of each number over the given number of days up to each day.
+
+    ``totals`` holds the ``web_totals`` of each ``day``.  A day's totals count for
+    it and the days after, up to the last day of the table.
+    """
+    last = totals.agg(F.max("day").alias("last"))  # one row
+    spread = totals.where(is_present("msisdn")).crossJoin(F.broadcast(last)).select(
+        F.explode(F.sequence("day", F.least("last", F.date_add("day", days - 1)))).alias("day"),
+        *[c for c in totals.columns if c != "day"])
+    sums = spread.groupBy("day", "msisdn").agg(*[F.sum(c).alias(c) for c in totals.columns if c not in ("day", "msisdn")])
+    return sums.select(
+        "day", "msisdn", "records",
+        F.coalesce(F.round(ratio(F.col("dl_large"), F.col("lcl_large")), 2), F.lit(0.0)).alias("download_rate"),
+        F.coalesce(pct_points(ratio(F.col("slow"), F.col("large"))), F.lit(0.0)).alias("slow_download_pct"),
+        *[share_pct(F.col(f"{x}_responded"), F.col(x)).alias(f"{x}_response_pct") for x in ("pay", "im")],
+        *[F.round(ratio(F.col(f"{x}_response_time"), F.col(f"{x}_responded")), 2).alias(f"{x}_response_latency") for x in ("pay", "im")],
+    )
+
+
 def app_category_usage(http: DataFrame, exclusive: bool = False) -> DataFrame:
     codes = http.select("msisdn", code_int("app_type").alias("t"), code_int("app_subtype").alias("st"))
     flags = codes.select("msisdn", *category_flags(exclusive=exclusive))

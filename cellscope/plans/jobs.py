@@ -11,7 +11,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cellscope.operators import network, profile, quality, radio, signalling, subscribers, survey, traffic
+from cellscope.operators import network, profile, quality, radio, sequences, signalling, subscribers, survey, traffic
+from cellscope.operators.categories import ALL, CATEGORIES
+from cellscope.operators.settings import ProfileSettings
 from cellscope.operators.subscribers import AS_OF
 from cellscope.plans import reports
 from cellscope.plans.workspace import work_path
@@ -168,8 +170,22 @@ def approx_cell_subscribers(spark: SparkSession, root: str) -> DataFrame:
     return radio.approx_cell_subscribers(_t(spark, root, "measurements"))
 
 
+def site_position_check(spark: SparkSession, root: str) -> DataFrame:
+    return radio.site_position_check(_t(spark, root, "measurements"), _t(spark, root, "sites"))
+
+
+def roaming_cells(spark: SparkSession, root: str) -> DataFrame:
+    """Over the tables of a region of several cities."""
+    return radio.roaming_cells(read_table(spark, table_path(root, "regional_measurements"), "measurements"),
+                               read_table(spark, table_path(root, "regional_sites"), "sites"))
+
+
 # Signalling --------------------------------------------------------------
 
+def drop_app_context(spark: SparkSession, root: str) -> DataFrame:
+    return sequences.drop_app_context(_t(spark, root, "signalling"), _t(spark, root, "http_records"))
+
+
 def connection_drops(spark: SparkSession, root: str) -> DataFrame:
     return signalling.connection_drops(_t(spark, root, "signalling"), _t(spark, root, "sites"))
 
@@ -284,17 +300,28 @@ def app_category_share_by_plan(spark: SparkSession, root: str) -> DataFrame:
                                               _t(spark, root, "http_records"))
 
 
+def cell_move_flows(spark: SparkSession, root: str) -> DataFrame:
+    return sequences.cell_move_flows(_t(spark, root, "http_records"))
+
+
 def slow_download_cells(spark: SparkSession, root: str) -> DataFrame:
     return traffic.slow_download_cells(_t(spark, root, "http_records"))
 
 
 # Profile -----------------------------------------------------------------
 
-def _profile(spark: SparkSession, root: str) -> DataFrame:
+#: A market with its own service codes, slower targets and campuses in view.
+CAMPUS_SETTINGS = ProfileSettings(
+    pay_apps=(9, 17), im_apps=(1, 3), large_bytes=100_000, slow_rate=250_000, spend_threshold=80,
+    signal_bands=(-110.0, -100.0), scenario="高校",
+    categories={"news": CATEGORIES["news"] | {4: ALL}, "video": CATEGORIES["video"] | {15: (1, 2)}})
+
+
+def _profile(spark: SparkSession, root: str, settings: ProfileSettings = ProfileSettings()) -> DataFrame:
     return profile.subscriber_profile(
         _t(spark, root, "contracts"), _t(spark, root, "billing"), _t(spark, root, "http_records"),
         _t(spark, root, "signalling"), _t(spark, root, "measurements"), _t(spark, root, "sites"),
-        as_of=AS_OF)
+        as_of=AS_OF, settings=settings)
 
 
 def subscriber_profile(spark: SparkSession, root: str) -> DataFrame:
@@ -307,6 +334,13 @@ def subscriber_profile_report(spark: SparkSession, root: str) -> DataFrame:
     return reports.read_report(spark, path, reports.PROFILE_REPORT)
 
 
+def subscriber_profile_custom(spark: SparkSession, root: str) -> DataFrame:
+    """The profile report under CAMPUS_SETTINGS instead of the built-in codes and limits."""
+    path = work_path(spark, root, "reports", "profile_campus")
+    reports.write_profile_report(_profile(spark, root, CAMPUS_SETTINGS), path)
+    return reports.read_report(spark, path, reports.PROFILE_REPORT)
+
+
 def feature_fill_rates(spark: SparkSession, root: str) -> DataFrame:
     return profile.feature_fill_rates(_profile(spark, root))
 
@@ -349,3 +383,11 @@ def record_quality_report(spark: SparkSession, root: str) -> DataFrame:
     return quality.record_quality_report(_t(spark, root, "http_records"),
                                          _t(spark, root, "signalling"),
                                          _t(spark, root, "measurements"))
+
+
+def promoter_drivers(spark: SparkSession, root: str) -> DataFrame:
+    return survey.promoter_drivers(_t(spark, root, "survey_responses"), _profile(spark, root))
+
+
+def nightly_input_check(spark: SparkSession, root: str) -> DataFrame:
+    return quality.nightly_input_check({name: _t(spark, root, name) for name in reports.NIGHTLY_INPUTS})

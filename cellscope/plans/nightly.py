@@ -15,9 +15,11 @@ from __future__ import annotations
 import argparse
 import datetime as dt
 import sys
+from pathlib import Path
 
 from pyspark.sql import SparkSession
 
+from cellscope.operators.settings import ProfileSettings, settings_from_json
 from cellscope.plans.reports import NIGHTLY_INPUTS, nightly_reports
 from cellscope.sources.readers import table_path
 
@@ -31,6 +33,7 @@ def parse_args(argv: list[str]) -> argparse.Namespace:
     p.add_argument("--as-of", default="2018-06-01", help="date for subscriber ages (yyyy-mm-dd)")
     p.add_argument("--profile-parts", action="store_true",
                    help="write the profile report as one part per task instead of one file")
+    p.add_argument("--settings", metavar="FILE", help="JSON file with the operator's own codes and limits for the profile")
     return p.parse_args(argv)
 
 
@@ -53,9 +56,12 @@ def input_specs(args: argparse.Namespace) -> dict[str, object]:
 def main(argv: list[str] | None = None, spark: SparkSession | None = None) -> list[tuple[str, int]]:
     args = parse_args(sys.argv[1:] if argv is None else argv)
     session = spark or SparkSession.builder.appName("cellscope-nightly").getOrCreate()
+    settings = ProfileSettings()
+    if args.settings:
+        settings = settings_from_json(Path(args.settings).read_text(encoding="utf-8"))
     counts = nightly_reports(session, input_specs(args), args.output,
                              as_of=dt.date.fromisoformat(args.as_of),
-                             profile_single_file=not args.profile_parts)
+                             profile_single_file=not args.profile_parts, settings=settings)
     rows = [(r.report, r.row_count) for r in counts.collect()]
     for report, n in rows:
         print(f"{report}\t{n}")

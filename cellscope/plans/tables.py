@@ -12,6 +12,8 @@ re-applying a snapshot at or before it changes nothing.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,6 +22,7 @@ from pyspark.sql.types import (
     DateType,
     DoubleType,
     IntegerType,
+    LongType,
     StringType,
     StructField,
     StructType,
@@ -27,6 +30,7 @@ from pyspark.sql.types import (
 
 from cellscope.functions import text_date
 from cellscope.operators.subscribers import billing_totals, contract_order, latest_per_key, spend_tier
+from cellscope.operators.traffic import trailing_experience, web_totals
 from cellscope.plans.workspace import work_path
 from cellscope.sources.readers import read_table, table_path
 from cellscope.sources.writers import write_table
@@ -79,6 +83,41 @@ def billing_month_upsert(spark: SparkSession, root: str) -> DataFrame:
     return read_billing_months(spark, path)
 
 
+# Daily web totals ----------------------------------------------------------
+
+WEB_TOTALS = StructType([StructField("msisdn", StringType())] + [StructField(c, LongType()) for c in (
+    "records", "large", "slow", "dl_large", "lcl_large", "pay", "pay_responded", "pay_response_time",
+    "im", "im_responded", "im_response_time")] + [StructField("day", DateType())])
+
+
+def load_web_day(http: DataFrame, path: str, day: dt.date) -> None:
+    """Store the totals of one arrival day, replacing what the table holds for it.
+
+    Only the day's records are read: the filter on ``ds`` reaches the scan.
+    A day without records leaves an empty partition.
+    """
+    totals = web_totals(http.where(F.col("ds") == f"{day:%Y%m%d}"))
+    totals.select(*[F.col(f.name).cast(f.dataType) for f in WEB_TOTALS.fields[:-1]]).write.mode("overwrite").parquet(f"{path}/day={day}")
+
+
+def read_trailing_experience(spark: SparkSession, path: str, days: int = 3) -> DataFrame:
+    """Web experience per day and number over the trailing days, from the stored totals alone."""
+    return trailing_experience(spark.read.schema(WEB_TOTALS).parquet(path), days)
+
+
+def web_experience_trailing(spark: SparkSession, root: str) -> DataFrame:
+    """Load every arrival day of the HTTP records, one by one, then report the trailing three days."""
+    http = read_table(spark, table_path(root, "http_records"), "http_records")
+    path = work_path(spark, root, "tables", "web_totals")
+    day = F.when(F.col("ds").rlike("^[0-9]{8}$"), text_date("ds"))
+    days = sorted(r[0] for r in http.select(day.alias("day")).distinct().collect() if r[0] is not None)
+    for d in days:
+        load_web_day(http, path, d)
+    if not days:
+        return trailing_experience(spark.createDataFrame([], WEB_TOTALS))
+    return read_trailing_experience(spark, path)
+
+
 # Versioned tables ---------------------------------------------------------
 
 def _versions(spark: SparkSession, path: str, schema: StructType) -> list[str]:

@@ -45,7 +45,7 @@ from pyspark.sql.types import (
     TimestampNTZType,
 )
 
-from cellscope.functions import arrival_hour, text_timestamp
+from cellscope.functions import arrival_hour, release_timestamp, row_digest
 from cellscope.functions.dates import epoch_seconds
 from cellscope.operators.radio import radio_quality
 from cellscope.operators.signalling import is_drop
@@ -146,8 +146,7 @@ def record_dedup_stream(records: DataFrame, output: str, checkpoint: str,
                         available_now: bool = True) -> StreamingQuery:
     """Each distinct row once, however late its repeat arrives."""
     cols = records.columns
-    digest = F.unhex(F.sha2(F.to_json(F.struct(*[F.col(c) for c in cols])), 256))
-    distinct = records.withColumn("_row", digest).dropDuplicates(["_row"]).select(*cols)
+    distinct = records.withColumn("_row", row_digest(cols)).dropDuplicates(["_row"]).select(*cols)
     w = (distinct.writeStream.outputMode("append").format("parquet")
          .option("path", output).option("checkpointLocation", checkpoint))
     w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="1 minute")
@@ -286,7 +285,7 @@ def drop_window_stream(signalling: DataFrame, output: str, checkpoint: str,
                        window_minutes: int = 60, lateness_hours: int = 2,
                        available_now: bool = True) -> StreamingQuery:
     """Final hourly dropped-connection counts per cell, with distinct SIMs."""
-    t = text_timestamp("release_time")
+    t = release_timestamp("release_time")
     drop = is_drop(require_release_time=False) & t.isNotNull()
     ident = F.when(~F.col("imsi").rlike(r"^\s*$"), F.col("imsi"))
     w = final_windows(signalling, t, window_minutes * 60, lateness_hours * 3600, F.lit(None), ident,

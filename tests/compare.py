@@ -11,7 +11,8 @@ import duckdb
 
 SQL_DIR = Path(__file__).resolve().parent.parent / "cellscope" / "operators" / "sql"
 TABLES = ("gsm_counters", "wcdma_counters", "lte_counters", "sites", "contracts", "billing",
-          "measurements", "signalling", "http_records", "survey_responses")
+          "measurements", "signalling", "http_records", "survey_responses",
+          "regional_measurements", "regional_sites")
 
 
 def reference_sql(name: str) -> str:
