@@ -22,14 +22,15 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
     Different texts under one doc_id, or without any, are documents of their own. Rows that repeat both count once.
     """
-    key = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", F.unhex(F.md5("text")).alias("text"))  # rows with an id come first
-    docs = docs.withColumn("row_key", key)
-    found = near_duplicates.near_duplicates(docs.select(F.col("row_key").alias("doc_id"), "text"), threshold=0.8)
-    kept = docs.join(found.where("NOT kept").select(F.col("doc_id").alias("row_key")).distinct(), "row_key", "left_anti")
-    repeated = docs.groupBy("row_key").count().where("count > 1").select("row_key")
+    key = max(docs.columns, key=len) + "_key"  # longer than every column, so none has this name
+    row = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", F.unhex(F.md5("text")).alias("text"))  # rows with an id come first
+    docs = docs.withColumn(key, row)
+    found = near_duplicates.near_duplicates(docs.select(F.col(key).alias("doc_id"), "text"), threshold=0.8)
+    kept = docs.join(found.where("NOT kept").select(F.col("doc_id").alias(key)).distinct(), key, "left_anti")
+    repeated = docs.groupBy(key).count().where("count > 1").select(key)
     if not repeated.isEmpty():
-        kept = kept.join(repeated, "row_key", "left_anti").unionByName(kept.join(repeated, "row_key").dropDuplicates(["row_key"]))
-    return kept.drop("row_key")
+        kept = kept.join(repeated, key, "left_anti").unionByName(kept.join(repeated, key).dropDuplicates([key]))
+    return kept.drop(key)
 
 
 def remove_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
