@@ -86,7 +86,7 @@ def fit_segment_model(features: DataFrame, k: int = 5, seed: int = 7) -> Pipelin
     """k-means on the standardised features; predictions in column ``segment``."""
     return Pipeline(stages=_prep() + [
         KMeans(featuresCol="features", predictionCol="segment", k=k, seed=seed, maxIter=30)
-    ]).fit(features)
+    ]).fit(_fillable(features))
 
 
 def _stored_features(spark: SparkSession, root: str) -> DataFrame:

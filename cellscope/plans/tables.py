@@ -33,7 +33,7 @@ from cellscope.operators.subscribers import billing_totals, contract_order, late
 from cellscope.operators.traffic import trailing_experience, web_totals
 from cellscope.plans.workspace import work_path
 from cellscope.sources.readers import read_table, table_path
-from cellscope.sources.writers import write_table
+from cellscope.sources.writers import partition_folder, write_table
 
 VERSION = "applied"
 
@@ -50,17 +50,14 @@ def month_summary(billing_month_rows: DataFrame) -> DataFrame:
     )
 
 
-def upsert_billing_months(billing: DataFrame, path: str, months: list[str] | None = None) -> None:
-    """Replace the given months (default: every month in ``billing``) of the
-    summary table with summaries of their rows, in one scan.
+def upsert_billing_month(billing: DataFrame, path: str, month: str) -> None:
+    """Replace one month of the summary table with the summary of its rows in ``billing``.
 
-    The table is partitioned by month and written with dynamic partition
-    overwrite, so each month present in the input replaces its own
-    partition and other months stay as they are; loading a month twice, or
-    months in any order, gives the same table.
+    The month is a partition of its own, overwritten as a whole: without rows it
+    ends up empty.  Loading months in any order, or twice, gives the same table.
     """
-    rows = billing if months is None else billing.where(F.col("billing_month").isin(*months))
-    write_table(month_summary(rows), path, partition_by=["billing_month"])
+    rows = month_summary(billing.where(F.col("billing_month") == month)).drop("billing_month")
+    rows.write.mode("overwrite").parquet(partition_folder(path, "billing_month", month))
 
 
 BILLING_MONTHS = StructType([
@@ -79,7 +76,11 @@ def billing_month_upsert(spark: SparkSession, root: str) -> DataFrame:
     """Upsert every month of the billing input into the monthly summary table."""
     billing = read_table(spark, table_path(root, "billing"), "billing")
     path = work_path(spark, root, "tables", "billing_monthly")
-    upsert_billing_months(billing, path)
+    months = sorted(r[0] for r in billing.select("billing_month").distinct().collect() if r[0])
+    if not months:
+        return spark.createDataFrame([], BILLING_MONTHS).select("msisdn", "billing_month", "spend_tier", "total_revenue", "service_types")
+    for month in months:
+        upsert_billing_month(billing, path, month)
     return read_billing_months(spark, path)
 
 
@@ -124,7 +125,9 @@ def _versions(spark: SparkSession, path: str, schema: StructType) -> list[str]:
     full = StructType(schema.fields + [StructField(VERSION, StringType())])
     try:
         rows = spark.read.schema(full).parquet(path).select(VERSION).distinct().collect()
-    except AnalysisException:
+    except AnalysisException as e:
+        if e.getCondition() != "PATH_NOT_FOUND":
+            raise
         return []
     return sorted(r[0] for r in rows if r[0] is not None)
 

@@ -58,6 +58,14 @@ def register_views(tables: Mapping[str, DataFrame]) -> None:
         df.createOrReplaceTempView(name)
 
 
+def check_columns(spark: SparkSession, path: str, name: str, extra: tuple[str, ...] = ()) -> None:
+    """Raise MissingColumnsError if a Parquet input lacks a required column, which its declared schema would read as NULL."""
+    found = {c.lower() for c in spark.read.parquet(path).columns}
+    missing = [c for c in (*extra, *REQUIRED.get(name, ())) if c not in found]
+    if missing:
+        raise MissingColumnsError(f"{name}: missing columns {missing}")
+
+
 def read_tables(spark: SparkSession, root: str, *names: str) -> list[DataFrame]:
     """Read several typed tables from a folder of ``<name>.parquet`` files."""
     return [read_table(spark, table_path(root, n), n) for n in names]
@@ -126,14 +134,14 @@ def read_records(spark: SparkSession, path: str, name: str) -> DataFrame:
     """Read a headerless tab-separated record feed into the declared schema.
 
     Lines are split on tabs by position with no quoting, so a stray quote is
-    ordinary text; an empty field is '' (as exported) and a field missing
-    from a short row is NULL; fields beyond the schema are ignored.
+    ordinary text; an empty field, or one missing from a short row, is NULL,
+    since a feed can't tell the two apart; fields beyond the schema are ignored.
     """
     if name not in RECORD_FEEDS:
         raise ValueError(f"{name} is not a record feed")
     schema = SCHEMAS[name]
     fields = F.split(F.col("value"), "\t", -1)
     raw = spark.read.text(path).select(*[
-        F.try_element_at(fields, F.lit(i + 1)).alias(f.name) for i, f in enumerate(schema.fields)
+        F.nullif(F.try_element_at(fields, F.lit(i + 1)), F.lit("")).alias(f.name) for i, f in enumerate(schema.fields)
     ])
     return raw.select(*[_typed(F.col(f.name), f.dataType).alias(f.name) for f in schema.fields])

@@ -48,3 +48,11 @@ def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = (),
     else:
         w = w.mode("overwrite")
     w.save(path)
+
+
+def partition_folder(path: str, column: str, value: str | None) -> str:
+    """The folder of one partition of a table, named as Spark names it."""
+    if not value:
+        return f"{path}/{column}=__HIVE_DEFAULT_PARTITION__"
+    special = "\"#%'*/:=?\\{[]^\x7f"
+    return f"{path}/{column}=" + "".join(f"%{ord(c):02X}" if c in special or c < " " else c for c in value)

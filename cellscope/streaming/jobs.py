@@ -81,7 +81,9 @@ def _compacted_versions(spark: SparkSession, path: str, schema: StructType) -> l
                                        StructField(THROUGH, LongType())])
     try:
         rows = spark.read.schema(full).parquet(path + COMPACTED).select(THROUGH).distinct().collect()
-    except AnalysisException:
+    except AnalysisException as e:
+        if e.getCondition() != "PATH_NOT_FOUND":
+            raise
         return []
     return sorted(r[0] for r in rows if r[0] is not None)
 

@@ -1,6 +1,7 @@
 """The nightly batch from raw files: comma-separated exports with the
 operator's header names and headerless tab-separated record feeds, written
-from the sf0.001 tables, give the same four reports as the typed tables."""
+from the tables, give the same four reports as the typed tables.  A feed
+can't tell '' from NULL, so '' in the record tables counts as NULL here."""
 
 from __future__ import annotations
 
@@ -8,6 +9,7 @@ import glob
 import os
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from cellscope.plans.reports import NIGHTLY_INPUTS, PROFILE_REPORT, nightly_reports, read_report
@@ -34,17 +36,21 @@ def _export_tsv(df, folder, name):
     return out + "/part-*"
 
 
-def test_reports_from_raw_files_match_typed_tables(spark, sf001):
+@pytest.mark.parametrize("tables", ["sf001", "odd"])
+def test_reports_from_raw_files_match_typed_tables(spark, request, tables):
+    root = request.getfixturevalue(tables)
     folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
-    inputs = {}
+    inputs, typed = {}, {}
     for name in NIGHTLY_INPUTS:
-        df = read_table(spark, table_path(sf001, name), name)
+        df = read_table(spark, table_path(root, name), name)
+        typed[name] = df
         if name in RECORD_FEEDS:
+            typed[name] = df.select(*[F.nullif(F.col(c), F.lit("")).alias(c) if t == "string" else c for c, t in df.dtypes])
             inputs[name] = ("tsv", _export_tsv(df, folder, name))
         else:
             inputs[name] = ("csv", _export_csv(df, name, folder))
     from_files = nightly_reports(spark, inputs, os.path.join(folder, "from_files"))
-    from_tables = nightly_reports(spark, sf001, os.path.join(folder, "from_tables"))
+    from_tables = nightly_reports(spark, typed, os.path.join(folder, "from_tables"))
     assert sorted(map(tuple, from_files.collect())) == sorted(map(tuple, from_tables.collect()))
     for report in ("kpi_2g", "kpi_3g", "kpi_4g"):
         a = open(glob.glob(os.path.join(folder, "from_files", report, "part-*.csv"))[0]).read()

@@ -63,6 +63,11 @@ def test_segment_model_separates_clear_groups(spark):
     assert len({r.s for r in per_group}) == 3
 
 
+def test_segments_with_a_feature_that_has_no_value(spark):
+    df = spark.createDataFrame(made_up_profiles(60, 8)).withColumn("avg_rsrp", F.lit(None).cast("double"))
+    assert models.fit_segment_model(df, k=2, seed=1).transform(df).where("segment IN (0, 1)").count() == 60
+
+
 def test_model_jobs_cover_the_profile(spark, sf01):
     prof = subscriber_profile(spark, sf01)
     n = prof.count()

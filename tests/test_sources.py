@@ -53,7 +53,7 @@ def test_record_feed_positions_blanks_quotes_and_short_rows(spark):
         f.write("\t".join(['2560"0258', "4600", '"13000000002'] + fields[3:]) + "\textra\n")
         f.write("\t".join(fields[:5]) + "\n")
     rows = read_records(spark, path, "signalling").collect()
-    assert rows[0].procedure_type == " 21" and rows[0].release_time == "" and rows[0].orig_lon == 100.1
+    assert rows[0].procedure_type == " 21" and rows[0].release_time is None and rows[0].orig_lon == 100.1
     assert rows[1].eci == '2560"0258' and rows[1].msisdn == '"13000000002' and rows[1].city == "0371"
     assert rows[2].release_time is None and rows[2].city is None
 

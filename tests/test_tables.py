@@ -4,9 +4,11 @@ recomputation from the whole input."""
 from __future__ import annotations
 
 import pandas as pd
+import pytest
 
 from cellscope.plans import loads, tables
-from cellscope.sources.readers import read_table, table_path
+from cellscope.sources.layouts import SCHEMAS
+from cellscope.sources.readers import MissingColumnsError, read_table, table_path
 from tests.compare import assert_same_rows, duckdb_rows
 
 
@@ -75,7 +77,7 @@ def test_http_load_keeps_rows_types_codes_and_quarantines(spark, odd):
     assert dict(typed.dtypes)["app_type"] == "int"
     bad = raw.where("app_type = '\\\\N'").count()
     assert typed.where("app_type is null").count() >= bad
-    q = spark.read.parquet(typed.inputFiles()[0].rsplit("/ds=", 1)[0] + "_quarantine")
+    q = loads.read_quarantine(spark, typed.inputFiles()[0].rsplit(f"/{loads.PART}=", 1)[0], "http_records")
     assert q.where("app_type = '\\\\N'").count() == bad
 
 
@@ -91,16 +93,19 @@ def test_reloading_a_month_replaces_only_that_month(spark, sf01):
     from pyspark.sql import functions as F
     path = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/billing_monthly"
     billing = read_table(spark, table_path(sf01, "billing"), "billing")
-    tables.upsert_billing_months(billing, path)
+    for month in ("201803", "201802", "201802"):
+        tables.upsert_billing_month(billing, path, month)
     before = {tuple(r) for r in tables.read_billing_months(spark, path).collect()}
     subset = billing.where(F.col("msisdn").endswith("1"))
-    tables.upsert_billing_months(subset, path, months=["201803"])
+    tables.upsert_billing_month(subset, path, "201803")
     after = {tuple(r) for r in tables.read_billing_months(spark, path).collect()}
     assert {r for r in after if r[1] == "201802"} == {r for r in before if r[1] == "201802"}
     march = {r for r in after if r[1] == "201803"}
     assert march and all(r[0].endswith("1") for r in march)
     assert march == {tuple(r) for r in tables.month_summary(
         subset.where("billing_month = '201803'")).collect()}
+    tables.upsert_billing_month(subset.limit(0), path, "201803")  # a month without rows loses its old ones
+    assert {r[1] for r in tables.read_billing_months(spark, path).collect()} == {"201802"}
 
 
 def test_billing_load_keeps_rows_and_types_months(spark, odd):
@@ -125,3 +130,27 @@ def test_nightly_report_counts_match_reference_sql(spark, sf001):
         "profile": len(duckdb_rows(sf001, reference_sql("subscriber_profile_report"))),
     }
     assert counts == expected
+
+
+def test_reloaded_day_replaces_typed_and_unreadable_rows(spark, tmp_path):
+    """Codes and days are made up for the test."""
+    schema = SCHEMAS["http_records"]
+
+    def feed(*rows):
+        return spark.createDataFrame([tuple({"ds": d, "app_type": a}.get(f.name) for f in schema.fields) for d, a in rows], schema)
+
+    path = str(tmp_path / "http")
+    first = loads.load_http_records(spark, feed(("20180301", "x"), ("20180301", "1"), ("20180302", "y"), ("", "z"), (None, "2")), path)
+    assert sorted(((r.ds, r.app_type) for r in first.where("ds IS NOT NULL").collect()), key=str) == sorted(
+        [("20180301", None), ("20180301", 1), ("20180302", None), ("", None)], key=str)
+    assert first.count() == 5
+    second = loads.load_http_records(spark, feed(("20180301", "1"), ("20180301", "3")), path)
+    assert sorted(r.app_type for r in second.collect()) == [1, 3]  # the loaded day alone
+    assert {(r.ds, r.app_type) for r in loads.read_quarantine(spark, path, "http_records").collect()} == {("20180302", "y"), ("", "z")}
+
+
+@pytest.mark.parametrize(("name", "column"), [("contracts", "contract_end"), ("contracts", "billing_date"), ("billing", "billing_month"), ("billing", "revenue")])
+def test_load_without_a_required_column_fails(spark, sf001, tmp_path, name, column):
+    spark.read.parquet(table_path(sf001, name)).drop(column).write.parquet(f"{tmp_path}/{name}.parquet")
+    with pytest.raises(MissingColumnsError, match=column):
+        getattr(loads, f"{name}_load")(spark, str(tmp_path))
