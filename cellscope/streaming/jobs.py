@@ -19,34 +19,22 @@ query restarts from its last committed batch without double counting.
   with a per-row lateness rule (a row is late when it arrives more than the
   allowed lateness after its window's end).  Event time for the watermark is
   the arrival hour, which only moves forward, so out-of-order record times
-  never make Spark drop a row the rule keeps.  Each cell keeps its open
-  windows (running totals and distinct identities) in
-  ``applyInPandasWithState`` state; a window is emitted once, when the
-  arrival watermark passes its end plus the allowed lateness.
+  never close a window early.  A window is emitted once, when the arrival
+  watermark passes its end plus the allowed lateness.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
 
-import pandas as pd
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
-from pyspark.sql.types import (
-    ArrayType,
-    BooleanType,
-    LongType,
-    StringType,
-    StructField,
-    StructType,
-    TimestampNTZType,
-)
+from pyspark.sql.types import LongType, StructField, StructType
 
 from cellscope.functions import arrival_hour, release_timestamp, row_digest
-from cellscope.functions.dates import epoch_seconds
+from cellscope.functions.dates import epoch_seconds, ntz_from_epoch_seconds
 from cellscope.operators.radio import radio_quality
 from cellscope.operators.signalling import is_drop
 from cellscope.operators.traffic import nonempty, traffic_features
@@ -155,69 +143,6 @@ def record_dedup_stream(records: DataFrame, output: str, checkpoint: str,
     return w.start()
 
 
-WINDOW_OUT = StructType([
-    StructField("eci", StringType()), StructField("window_start", TimestampNTZType()),
-    StructField("rows", LongType()), StructField("total", LongType()),
-    StructField("ids", LongType()),
-])
-# State per cell: its open windows as parallel arrays (window start in epoch
-# microseconds, close time in epoch milliseconds, rows, value total, whether
-# any value was present, distinct identities).
-WINDOW_STATE = StructType([
-    StructField("starts", ArrayType(LongType())), StructField("finals", ArrayType(LongType())),
-    StructField("rows", ArrayType(LongType())), StructField("totals", ArrayType(LongType())),
-    StructField("has_total", ArrayType(BooleanType())),
-    StructField("ids", ArrayType(ArrayType(StringType()))),
-])
-
-
-def _emit(eci, done: list[tuple[int, list]]) -> pd.DataFrame:
-    return pd.DataFrame({
-        "eci": pd.Series([eci] * len(done), dtype=object),
-        "window_start": pd.to_datetime(pd.Series([s for s, _ in done], dtype="int64"), unit="us"),
-        "rows": pd.Series([w[1] for _, w in done], dtype="int64"),
-        "total": pd.Series([w[2] if w[3] else None for _, w in done], dtype="Int64"),
-        "ids": pd.Series([len(w[4]) for _, w in done], dtype="int64"),
-    })
-
-
-def _cell_windows(key: tuple, batches, state: GroupState):
-    """Fold a cell's new rows into its open windows; emit the windows whose
-    close time the arrival watermark has passed."""
-    open_windows: dict[int, list] = {}
-    if state.exists:
-        starts, finals, rows, totals, has_total, ids = state.get
-        for i, start in enumerate(starts):
-            open_windows[start] = [finals[i], rows[i], totals[i], has_total[i], set(ids[i])]
-    if not state.hasTimedOut:
-        for pdf in batches:
-            for start, g in pdf.groupby("start_us", sort=False):
-                w = open_windows.get(start)
-                if w is None:
-                    w = open_windows[start] = [int(g["final_ms"].iat[0]), 0, 0, False, set()]
-                w[1] += len(g)
-                v = g["value"].dropna()
-                if len(v):
-                    w[2] += int(v.sum())
-                    w[3] = True
-                w[4].update(g["ident"].dropna().tolist())
-    wm = state.getCurrentWatermarkMs() or 0
-    done = sorted((start, w) for start, w in open_windows.items() if w[0] <= wm)
-    for start, _ in done:
-        del open_windows[start]
-    if open_windows:
-        items = sorted(open_windows.items())
-        state.update((
-            [s for s, _ in items], [w[0] for _, w in items], [w[1] for _, w in items],
-            [w[2] for _, w in items], [w[3] for _, w in items], [sorted(w[4]) for _, w in items],
-        ))
-        state.setTimeoutTimestamp(min(w[0] for _, w in items))
-    else:
-        state.remove()
-    if done:
-        yield _emit(key[0], done)
-
-
 def final_windows(rows: DataFrame, event_time: Column, window_seconds: int, lateness_seconds: int,
                   value: Column, ident: Column, keep: Column | None = None,
                   disorder_hours: int = 24) -> DataFrame:
@@ -226,42 +151,45 @@ def final_windows(rows: DataFrame, event_time: Column, window_seconds: int, late
     ``rows`` must carry ``eci``, ``ds`` and ``hs``.  Only rows where ``keep``
     holds are counted; a row whose arrival hour is more than
     ``lateness_seconds`` after its window's end, or whose arrival cannot be
-    read, is dropped.  Every row with a readable arrival advances the arrival
-    watermark, counted or not.  Per (eci, window): row count, sum of
+    read, is late and not counted.  Per (eci, window): row count, sum of
     ``value`` (NULL when all NULL) and distinct non-NULL ``ident``.
 
-    Files may be read in another order than their rows arrived:
-    ``disorder_hours`` is how far a row's arrival may lie behind the latest one
-    read before it.  Windows are emitted that much later.
-
-    State is kept per cell (its open windows), so each micro-batch calls the
-    state function once per active cell, not once per cell and window.
+    A window closes when arrival time, less ``disorder_hours``, passes its end
+    plus the allowed lateness.  Every row with a readable arrival moves arrival
+    time forward, counted or not.  ``disorder_hours`` is how far a row's arrival
+    may lie behind the latest one read before it; rows further back find their
+    window closed, and ``rows_after_close`` tells how many did.  Over a static
+    table the same call returns the windows of all rows, whatever their order,
+    from which such windows can be corrected.
+
+    Each row opens a session from its arrival to the time its window closes, so all
+    rows of a window share one session, which ends then.  Rows are first summed per
+    identity, so a cell with a large share of all rows is spread over tasks, and then
+    per cell.
     """
-    arrival = arrival_hour("ds", "hs")
-    start_sec = F.floor(epoch_seconds(event_time) / window_seconds) * window_seconds
-    final_sec = start_sec + window_seconds + lateness_seconds
+    arrival = epoch_seconds(arrival_hour("ds", "hs"))
+    start = F.floor(epoch_seconds(event_time) / window_seconds) * window_seconds
     shaped = rows.select(
-        "eci",
-        (start_sec * 1_000_000).cast("bigint").alias("start_us"),
-        F.timestamp_seconds(epoch_seconds(arrival)).alias("arrival_ts"),
-        (final_sec * 1000).cast("bigint").alias("final_ms"),
-        epoch_seconds(arrival).alias("arrival_sec"), final_sec.alias("final_sec"),
+        "eci", start.alias("start"), F.timestamp_seconds(arrival).alias("arrival"),
+        (start + window_seconds + lateness_seconds - arrival).alias("left"),
         value.cast("bigint").alias("value"), ident.alias("ident"),
-        F.coalesce(F.lit(True) if keep is None else keep, F.lit(False)).alias("_keep"),
-    ).where(F.col("arrival_ts").isNotNull())
-    # One predicate that references the event-time column: Catalyst pushes
-    # filters that do not below the watermark, and then uncounted rows would
-    # no longer move arrival time forward.
-    counted_rows = F.col("arrival_ts").isNotNull() & F.col("_keep") \
-        & F.col("start_us").isNotNull() & (F.col("arrival_sec") <= F.col("final_sec"))
-    counted = shaped.withWatermark("arrival_ts", f"{disorder_hours} hours").where(
-        F.coalesce(counted_rows, F.lit(False)))
-    return (
-        counted.select("eci", "start_us", "final_ms", "value", "ident", "arrival_ts")
-        .groupBy("eci")
-        .applyInPandasWithState(_cell_windows, WINDOW_OUT, WINDOW_STATE, "append",
-                                GroupStateTimeout.EventTimeTimeout)
-    )
+        F.coalesce(F.lit(True) if keep is None else keep, F.lit(False)).alias("keep"))
+    # One condition that can't be split: parts without the arrival would be applied
+    # before the watermark, and rows that aren't counted would no longer move it.
+    counted = shaped.withWatermark("arrival", f"{disorder_hours} hours").where(
+        "coalesce(arrival IS NOT NULL AND left >= 0 AND keep, false)")
+    open_for = F.concat((F.col("left") + 1).cast("string"), F.lit(" seconds"))
+    per_ident = counted.groupBy("eci", "start", "ident", F.session_window("arrival", open_for).alias("open")).agg(
+        F.count("*").alias("rows"), F.sum("value").alias("total"))
+    return per_ident.groupBy("eci", "start", F.window(F.window_time("open"), "1 second")).agg(
+        F.sum("rows").alias("rows"), F.sum("total").alias("total"), F.count("ident").alias("ids"),
+    ).select("eci", ntz_from_epoch_seconds(F.col("start")).alias("window_start"), "rows", "total", "ids")
+
+
+def rows_after_close(query: StreamingQuery) -> int:
+    """Rows, summed per task and identity, that came after their window was emitted, in the batches
+    of which the query still holds the progress."""
+    return sum(op.numRowsDroppedByWatermark for p in query.recentProgress for op in p.stateOperators)
 
 
 def _start_append(df: DataFrame, output: str, checkpoint: str, available_now: bool) -> StreamingQuery:
@@ -273,11 +201,11 @@ def _start_append(df: DataFrame, output: str, checkpoint: str, available_now: bo
 
 def cell_volume_windows_stream(records: DataFrame, output: str, checkpoint: str,
                                window_minutes: int = 15, lateness_hours: int = 2,
-                               available_now: bool = True) -> StreamingQuery:
+                               available_now: bool = True, disorder_hours: int = 24) -> StreamingQuery:
     """Final 15-minute traffic volume per cell: records, downloaded bytes, subscribers."""
     ident = F.when(nonempty("msisdn"), F.col("msisdn"))
     w = final_windows(records, F.col("starttime"), window_minutes * 60, lateness_hours * 3600,
-                      F.col("data_dl"), ident)
+                      F.col("data_dl"), ident, disorder_hours=disorder_hours)
     out = w.select("eci", "window_start", F.col("rows").alias("records"),
                    F.col("total").alias("dl_bytes"), F.col("ids").alias("subscribers"))
     return _start_append(out, output, checkpoint, available_now)
@@ -285,12 +213,12 @@ def cell_volume_windows_stream(records: DataFrame, output: str, checkpoint: str,
 
 def drop_window_stream(signalling: DataFrame, output: str, checkpoint: str,
                        window_minutes: int = 60, lateness_hours: int = 2,
-                       available_now: bool = True) -> StreamingQuery:
+                       available_now: bool = True, disorder_hours: int = 24) -> StreamingQuery:
     """Final hourly dropped-connection counts per cell, with distinct SIMs."""
     t = release_timestamp("release_time")
     drop = is_drop(require_release_time=False) & t.isNotNull()
     ident = F.when(~F.col("imsi").rlike(r"^\s*$"), F.col("imsi"))
     w = final_windows(signalling, t, window_minutes * 60, lateness_hours * 3600, F.lit(None), ident,
-                      keep=drop)
+                      keep=drop, disorder_hours=disorder_hours)
     out = w.select("eci", "window_start", F.col("rows").alias("drops"), F.col("ids").alias("sims"))
     return _start_append(out, output, checkpoint, available_now)
