@@ -5,6 +5,7 @@ The texts are made up to hold every kind of boundary between letters, marks and
 
 import os
 
+import pyarrow as pa
 import pytest
 from hypothesis import example, given, settings
 from hypothesis import strategies as st
@@ -27,8 +28,8 @@ def test_ids_equal_those_of_whole_texts(name):
     @given(st.lists(st.lists(st.sampled_from(PIECES), max_size=12).map("".join), min_size=1, max_size=4))
     @example(["", "a,, b", "word' 's."])
     def check(texts):
-        ids, starts = encoder(path).encode(texts, 2)
-        assert [ids[a:b].tolist() for a, b in zip(starts[:-1], starts[1:], strict=True)] == [
+        runs = list(encoder(path).slices(pa.array(texts, pa.string()), 2))
+        assert [ids[a:b].tolist() for _, _, ids, starts in runs for a, b in zip(starts[:-1], starts[1:], strict=True)] == [
             plain.encode(t, add_special_tokens=False).ids + [2] for t in texts]
 
     check()
