@@ -20,6 +20,8 @@ MISSED = 1e-5
 BLOCK = 1024
 #: Standard deviations of the estimate's error that the confidence bound allows for.
 CONFIDENCE = 6.0
+#: Signs that travel with a vector to its buckets, at least.
+CODE_BITS = 128
 
 
 def tables_and_bits(vectors: int, threshold: float) -> tuple[int, int]:
@@ -65,31 +67,75 @@ def _distinct(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(units, pa.binary())], ["vec_id", "unit"])
 
 
-def _keys(tables: int, bits: int):
+def _buckets(x: np.ndarray, tables: int, bits: int) -> np.ndarray:
+    """The bucket of each vector in each of the first tables."""
+    d = x.shape[1]
+    found = np.zeros((len(x), tables), np.int64)
+    for t in range(tables):
+        signs = x @ rotation(d, t + 1)[:, :bits] >= 0
+        found[:, t] = (signs << np.arange(signs.shape[1])).sum(axis=1) + (d << bits)
+    return found
+
+
+def _dealt(tables: int, bits: int):
+    """Turn vectors into binary codes, with the buckets they belong to."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            units = batch.column(0).to_pylist()
-            keys = np.zeros((len(units), tables), np.int64)
+            nodes, units = batch.column(0), batch.column(1).to_pylist()
             sizes = np.array([len(u) // 8 for u in units])
-            for d in np.unique(sizes):
+            for d in np.unique(sizes).tolist():
                 rows = np.flatnonzero(sizes == d)
                 x = np.frombuffer(b"".join(units[i] for i in rows), np.float64).reshape(-1, d)
-                for t in range(tables):
-                    signs = x @ rotation(int(d), t + 1)[:, :bits] >= 0
-                    keys[rows, t] = ((signs << np.arange(signs.shape[1])).sum(axis=1) + (int(d) << bits)) * tables + t
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(keys.tolist(), pa.list_(pa.int64()))], ["unit", "keys"])
+                signs = np.concatenate([code(x, tables + 1 + k)[0] > 0 for k in range(-(-CODE_BITS // d))], axis=1)
+                keys = _buckets(x, tables, bits) * tables + np.arange(tables)
+                yield pa.RecordBatch.from_arrays([
+                    nodes.take(pa.array(rows)), pa.array([c.tobytes() for c in np.packbits(signs, axis=1)], pa.binary()),
+                    pa.array(keys.tolist(), pa.list_(pa.int64()))], ["node", "code", "keys"])
 
     return run
 
 
-def _compared(threshold: float, tables: int):
+def _blocks(dealt: DataFrame) -> DataFrame:
+    """Split the buckets of dealt (bucket, node, ...) into blocks and pair these up as (bucket, x, y).
+
+    side tells a block that meets itself (2) from the first (0) and the second (1) of two. Buckets of one vector go.
+    """
+    sizes = dealt.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1")
+    blocks = sizes.select("bucket", F.ceil(F.col("size") / BLOCK).cast("int").alias("blocks"))
+    placed = dealt.join(blocks, "bucket").withColumn("block", F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int"))
+    meets = F.transform(F.sequence(F.lit(0), F.col("blocks") - 1), lambda other: F.struct(
+        F.least("block", other).alias("x"), F.greatest("block", other).alias("y"),
+        F.when(other == F.col("block"), 2).when(F.col("block") < other, 0).otherwise(1).alias("side")))
+    paired = placed.withColumn("m", F.explode(meets)).select(*dealt.columns, "m.*")
+    return paired.repartition("bucket", "x", "y")  # not by bucket alone, as one may hold most vectors
+
+
+def _close(threshold: float):
+    """Keep the vectors of two blocks whose code is as near to another's as those of linked vectors are."""
+    differ = np.arccos(threshold) / np.pi  # share of signs in which vectors right at the threshold differ
+
+    def close(table: pa.Table) -> pa.Table:
+        signs = np.unpackbits(np.frombuffer(b"".join(table["code"].to_pylist()), np.uint8).reshape(table.num_rows, -1), axis=1)
+        signs = signs.astype(np.float32) * 2 - 1
+        width = signs.shape[1]
+        side = table["side"].to_numpy()
+        a, b = np.flatnonzero(side != 1), np.flatnonzero(side != 0)
+        near = signs[a] @ signs[b].T >= width - 2 * (differ * width + CONFIDENCE * np.sqrt(differ * (1 - differ) * width))
+        if len(a) and side[0] == 2:
+            np.fill_diagonal(near, False)
+        found = np.union1d(a[near.any(axis=1)], b[near.any(axis=0)])
+        return table.select(["bucket", "node"]).take(pa.array(found, pa.int64()))
+
+    return close
+
+
+def _compared(threshold: float, tables: int, bits: int):
     def compare(table: pa.Table) -> pa.Table:
         units = table["unit"].to_pylist()
         x = np.frombuffer(b"".join(units), np.float64).reshape(len(units), -1)
-        keys = np.array(table["keys"].to_pylist())
         copies = table["copies"].to_numpy()
         side = table["side"].to_numpy()
-        current = table["bucket"][0].as_py() % tables
+        keys = _buckets(x, table["bucket"][0].as_py() % tables, bits)  # of the tables before this one
         a, b = np.flatnonzero(side != 1), np.flatnonzero(side != 0)  # side 2: the block meets itself
         turned = x @ rotation(x.shape[1], 0)
         signs, factors = code(x[b])
@@ -100,7 +146,7 @@ def _compared(threshold: float, tables: int):
             i, j = i[i < j], j[i < j]
         exact = np.concatenate([np.einsum("ij,ij->i", x[i[k : k + 65536]], x[j[k : k + 65536]]) for k in range(0, len(i), 65536)] or [np.zeros(0)])
         i, j = i[exact >= threshold], j[exact >= threshold]
-        earlier = np.concatenate([(keys[i[k : k + 65536], :current] == keys[j[k : k + 65536], :current]).any(axis=1) for k in range(0, len(i), 65536)] or [np.zeros(0, bool)])
+        earlier = np.concatenate([(keys[i[k : k + 65536]] == keys[j[k : k + 65536]]).any(axis=1) for k in range(0, len(i), 65536)] or [np.zeros(0, bool)])
         i, j = i[~earlier], j[~earlier]  # each link counts in the first table that finds it
         links = np.bincount(i, copies[j], len(x)) + np.bincount(j, copies[i], len(x))
         parent = np.arange(len(x))  # one link from each vector to the first of its group here joins the same vectors
@@ -113,7 +159,7 @@ def _compared(threshold: float, tables: int):
             if (parent == before).all():
                 break
         rows = np.flatnonzero(links > 0)
-        return pa.table({"a": table["unit"].take(pa.array(rows)), "b": table["unit"].take(pa.array(parent[rows])), "links": pa.array(links[rows].astype(np.int64))})
+        return pa.table({"a": table["node"].take(pa.array(rows)), "b": table["node"].take(pa.array(parent[rows])), "links": pa.array(links[rows].astype(np.int64))})
 
     return compare
 
@@ -128,7 +174,8 @@ def near_duplicate_vectors(vectors: DataFrame, threshold: float = 0.95) -> DataF
 
     Equal directions are merged first. Random rotations deal the others to buckets by the signs
     of their first coordinates, often enough that a pair at the threshold meets but for 1 in 100,000 cases.
-    Buckets are compared in blocks: each pair is estimated from a binary code and its stored
+    Only binary codes travel to the buckets; full vectors follow where a code has another near it.
+    Buckets are compared in blocks: each pair is estimated from a binary code and its
     correction factor, and the cosine is computed where the confidence bound reaches the threshold.
     Blocks return the number of links of each vector and links enough to join its group, not all pairs.
     """
@@ -136,20 +183,16 @@ def near_duplicate_vectors(vectors: DataFrame, threshold: float = 0.95) -> DataF
     plain = vectors.select("vec_id", F.col("embedding").cast("array<double>").alias("embedding"))
     rows = plain.mapInArrow(_distinct, f"vec_id {kind}, unit binary").checkpoint()
     units = rows.where("unit IS NOT NULL").groupBy("unit").agg(F.min("vec_id").alias("first_id"), F.count("*").alias("copies"))
-    units = units.checkpoint()
+    units = units.withColumn("node", F.monotonically_increasing_id()).checkpoint()
     tables, bits = tables_and_bits(units.count(), threshold)
-    keyed = units.select("unit").mapInArrow(_keys(tables, bits), "unit binary, keys array<long>").join(units.select("unit", "copies"), "unit")
-    dealt = keyed.select("unit", "keys", "copies", F.explode("keys").alias("bucket"))
-    blocks = dealt.groupBy("bucket").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"), F.count("*").alias("size")).where("size > 1")
-    dealt = dealt.join(blocks, "bucket").withColumn("block", F.pmod(F.xxhash64("unit"), F.col("blocks")).cast("int"))
-    meets = F.transform(F.sequence(F.lit(0), F.col("blocks") - 1), lambda other: F.struct(
-        F.least("block", other).alias("x"), F.greatest("block", other).alias("y"),
-        F.when(other == F.col("block"), 2).when(F.col("block") < other, 0).otherwise(1).alias("side")))
-    dealt = dealt.select("unit", "keys", "copies", "bucket", F.explode(meets).alias("m")).select("unit", "keys", "copies", "bucket", "m.*")
-    found = dealt.groupBy("bucket", "x", "y").applyInArrow(_compared(threshold, tables), "a binary, b binary, links long").checkpoint()
-    links = found.groupBy("a").agg(F.sum("links").alias("links")).withColumnRenamed("a", "unit")
-    groups = components(found.select("a", "b")).withColumnRenamed("node", "unit")
-    ends = units.join(groups, "unit", "left").join(links, "unit", "left").withColumn("component", F.coalesce("component", "unit"))
+    dealt = units.select("node", "unit").mapInArrow(_dealt(tables, bits), "node long, code binary, keys array<long>")
+    dealt = dealt.select("node", "code", F.explode("keys").alias("bucket"))
+    near = _blocks(dealt).groupBy("bucket", "x", "y").applyInArrow(_close(threshold), "bucket long, node long").distinct().checkpoint()
+    full = _blocks(near.join(units.select("node", "unit", "copies"), "node"))
+    found = full.groupBy("bucket", "x", "y").applyInArrow(_compared(threshold, tables, bits), "a long, b long, links long").checkpoint()
+    links = found.groupBy("a").agg(F.sum("links").alias("links")).withColumnRenamed("a", "node")
+    groups = components(found.select("a", "b")).select("node", "component")
+    ends = units.join(groups, "node", "left").join(links, "node", "left").withColumn("component", F.coalesce("component", "node"))
     least = ends.groupBy("component").agg(F.min("first_id").alias("component_id"))
     ends = ends.join(least, "component").select("unit", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"), "component_id")
     return rows.join(ends, "unit", "left").select(
