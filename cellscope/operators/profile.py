@@ -59,11 +59,13 @@ def link_radio(drops: DataFrame, radio: DataFrame) -> DataFrame:
 
     Signalling is the only bridge from SIM to number: measurement SIMs never
     seen in signalling give no row, and a NULL imsi matches nothing.  Rows
-    without a SIM skip the join, since they would all meet in one task.
+    without a SIM are joined by a key made from their number, since they would
+    otherwise all meet in one task.
     """
-    linked = drops.where("imsi IS NOT NULL").join(radio, "imsi", "left")
-    return linked.select("imsi", "msisdn", "drop_count", *RADIO_COLUMNS).unionByName(
-        drops.where("imsi IS NULL").select("imsi", "msisdn", "drop_count"), allowMissingColumns=True)
+    key = F.coalesce("imsi", F.concat(F.lit("\0"), F.coalesce("msisdn", F.lit(""))))
+    linked = drops.withColumn("_sim", key).join(radio.withColumnRenamed("imsi", "_radio_sim"),
+                                                F.expr("_sim = _radio_sim AND imsi IS NOT NULL"), "left")
+    return linked.select("imsi", "msisdn", "drop_count", *RADIO_COLUMNS)
 
 
 def radio_identity_link(signalling: DataFrame, measurements: DataFrame, sites: DataFrame) -> DataFrame:
