@@ -162,28 +162,31 @@ def final_windows(rows: DataFrame, event_time: Column, window_seconds: int, late
     table the same call returns the windows of all rows, whatever their order,
     from which such windows can be corrected.
 
-    Each row opens a session from its arrival to the time its window closes, so all
-    rows of a window share one session, which ends then.  Rows are first summed per
-    identity, so a cell with a large share of all rows is spread over tasks, and then
-    per cell.
+    Windows are grouped by the time at which they become final.  Two watermarks hold over
+    a stream, one on that time and one on the arrival; Spark goes by the earlier one
+    (``spark.sql.streaming.multipleWatermarkPolicy`` must be ``min``, its default), which is
+    always that of the arrival.  Rows are first summed per identity, so a cell with a large
+    share of all rows is spread over tasks, and then per cell.
     """
-    arrival = epoch_seconds(arrival_hour("ds", "hs"))
+    arrival = F.timestamp_seconds(epoch_seconds(arrival_hour("ds", "hs")))
     start = F.floor(epoch_seconds(event_time) / window_seconds) * window_seconds
+    open_seconds = window_seconds + lateness_seconds + 1
+    disorder = f"{disorder_hours} hours"
     shaped = rows.select(
-        "eci", start.alias("start"), F.timestamp_seconds(arrival).alias("arrival"),
-        (start + window_seconds + lateness_seconds - arrival).alias("left"),
-        value.cast("bigint").alias("value"), ident.alias("ident"),
-        F.coalesce(F.lit(True) if keep is None else keep, F.lit(False)).alias("keep"))
-    # One condition that can't be split: parts without the arrival would be applied
+        "eci", arrival.alias("arrival"), F.greatest(arrival, F.timestamp_seconds(start + open_seconds)).alias("final"),
+        value.cast("bigint").alias("value"), ident.alias("ident"), (F.lit(True) if keep is None else keep).alias("keep"))
+    # One condition that can't be split: a part without the final time would be applied
     # before the watermark, and rows that aren't counted would no longer move it.
-    counted = shaped.withWatermark("arrival", f"{disorder_hours} hours").where(
-        "coalesce(arrival IS NOT NULL AND left >= 0 AND keep, false)")
-    open_for = F.concat((F.col("left") + 1).cast("string"), F.lit(" seconds"))
-    per_ident = counted.groupBy("eci", "start", "ident", F.session_window("arrival", open_for).alias("open")).agg(
-        F.count("*").alias("rows"), F.sum("value").alias("total"))
-    return per_ident.groupBy("eci", "start", F.window(F.window_time("open"), "1 second")).agg(
+    counted = shaped.withWatermark("final", disorder).where("coalesce(final > arrival AND keep, false)")
+    if rows.isStreaming:
+        # Adds no rows, only the watermark of the arrival.
+        clock = shaped.select("arrival", F.col("arrival").alias("final")).withWatermark("final", disorder)
+        counted = counted.unionByName(clock.where("final < arrival"), allowMissingColumns=True)
+    per_ident = counted.groupBy("eci", "final", "ident").agg(F.count("*").alias("rows"), F.sum("value").alias("total"))
+    return per_ident.groupBy("eci", "final").agg(
         F.sum("rows").alias("rows"), F.sum("total").alias("total"), F.count("ident").alias("ids"),
-    ).select("eci", ntz_from_epoch_seconds(F.col("start")).alias("window_start"), "rows", "total", "ids")
+    ).select("eci", ntz_from_epoch_seconds(epoch_seconds("final") - open_seconds).alias("window_start"),
+             "rows", "total", "ids")
 
 
 def rows_after_close(query: StreamingQuery) -> int:

@@ -54,3 +54,19 @@ def test_rows_read_after_their_window_closed_are_reported(spark):
     query = jobs.cell_volume_windows_stream(stream, f"{folder}/out2", f"{folder}/state2", disorder_hours=400)
     query.awaitTermination()
     assert jobs.rows_after_close(query) == 0
+
+
+def test_open_windows_need_little_state(spark):
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    empty = [F.lit(None).cast(f.dataType).alias(f.name) for f in SCHEMAS["http_records"].fields]
+    for hour in ("12", "13"):
+        made_up = {"eci": (F.col("id") % 100).cast("string"), "msisdn": F.concat(F.lit(hour), F.col("id").cast("string")),
+                   "starttime": F.lit(dt.datetime(2018, 3, 1, 12, 0)).cast("timestamp_ntz"), "data_dl": F.lit(1).cast("bigint"),
+                   "ds": F.lit("20180301"), "hs": F.lit(hour)}
+        spark.range(50_000).select("id", *empty).withColumns(made_up).drop("id").coalesce(1).write.parquet(f"{folder}/in/{hour}")
+    stream = jobs.read_stream(spark, f"{folder}/in/*", "http_records")
+    query = jobs.cell_volume_windows_stream(stream, f"{folder}/out", f"{folder}/state")
+    query.awaitTermination()
+    rows, size = max((op.numRowsTotal, op.memoryUsedBytes) for p in query.recentProgress for op in p.stateOperators)
+    assert rows == 100_000
+    assert size / rows < 500
